@@ -85,15 +85,16 @@ def kmodes_round(wv: DataFrame, current: dict, previous: dict | None, etype: str
         prev = F.col("near.c")
     flat = df.select("model", F.col("near.c").alias("cluster"), prev.alias("prev"), "w",
                      F.col("near.d").alias("d"), F.posexplode("features").alias("attr", "value"))
-    level1 = (flat.groupBy("model", "cluster", "prev", "attr", "value")
+    first = F.col("attr") == 0
+    level1 = (flat.groupBy("model", "cluster", "attr", "value")
               .agg(F.sum("w").alias("n"),
-                   F.sum(F.when(F.col("attr") == 0, F.col("w") * F.col("d"))).alias("cost")))
+                   F.sum(F.when(first, F.col("w") * F.col("d"))).alias("cost"),
+                   F.sum(F.when(first & (F.col("cluster") != F.col("prev")), F.col("w"))).alias("moves")))
     level2 = (level1.groupBy("model", "cluster", "attr")
               .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("best"),
                    F.sum("n").alias("size"),
                    F.sum("cost").alias("cost"),
-                   F.sum(F.when((F.col("attr") == 0) & (F.col("cluster") != F.col("prev")), F.col("n")))
-                   .alias("moves")))
+                   F.sum("moves").alias("moves")))
     out: dict = {}
     for r in level2.select("model", "cluster", "attr", F.col("best.v").alias("v"), "size",
                            "cost", "moves").collect():

@@ -198,3 +198,9 @@ OBSERVED_ROUTE_CTE = """oroute(step, poi, score, seen) AS (
 BEST_ROUTE_OBSERVED_SQL = with_ctes(CLEAN_SWIPES_CTE, SEQUENCE_CTE, EDGES_CTE, OBSERVED_ROUTE_CTE,
                                     body="SELECT CAST(step AS INTEGER) AS step, poi, score FROM oroute",
                                     recursive=True)
+
+SWIPE_TABLE_LOAD_SQL = with_ctes(*BASE, body="SELECT card_id, datetime, poi FROM clean")
+CARD_POI_FLAGS_SQL = with_ctes(*BASE, """v AS (SELECT list(DISTINCT poi ORDER BY poi) AS pois FROM clean)""",
+                               body="""SELECT c.card_id,
+  list_transform(any_value(v.pois), lambda p: CAST(list_contains(list(c.poi), p) AS INTEGER)) AS features
+FROM clean c CROSS JOIN v GROUP BY c.card_id""")
