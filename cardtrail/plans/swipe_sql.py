@@ -204,3 +204,14 @@ CARD_POI_FLAGS_SQL = with_ctes(*BASE, """v AS (SELECT list(DISTINCT poi ORDER BY
                                body="""SELECT c.card_id,
   list_transform(any_value(v.pois), lambda p: CAST(list_contains(list(c.poi), p) AS INTEGER)) AS features
 FROM clean c CROSS JOIN v GROUP BY c.card_id""")
+
+STREAMING_HOURLY_OCCUPANCY_SQL = HOURLY_POI_OCCUPANCY_SQL
+STREAMING_DAILY_USAGE_SQL = CARD_USAGE_REPORT_SQL
+STREAMING_TRANSITION_COUNTS_SQL = TRANSITION_COUNT_EXPORT_SQL
+INCREMENTAL_SWIPE_UPSERT_SQL = SWIPE_TABLE_LOAD_SQL
+STREAMING_DEVIATION_COUNTS_SQL = with_ctes(*SEQ, TOURS_CTE, TOUR_DEV_CTE, """trows AS (
+  SELECT d.route_id, date_trunc('hour', s.datetime) AS deviation_timeslot,
+         coalesce(t.stops[s.pos + 1], 'END') AS deviation_original, s.poi AS deviation_poi
+  FROM tdev d JOIN seq s ON s.card_id = d.card_id AND s.pos = d.i JOIN tours t ON t.route_id = d.route_id)""",
+                                           body="""SELECT deviation_timeslot, deviation_original, deviation_poi,
+  count(*) AS deviation_count FROM trows WHERE route_id = 101 GROUP BY 1, 2, 3""")

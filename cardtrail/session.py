@@ -63,11 +63,39 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/cardtrail-{name}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df):
-    """Cut lineage by writing ``df`` to the shared checkpoint folder.
+def reliable_checkpoint(df, name: str = "checkpoint"):
+    """Cut lineage by writing ``df`` as a parquet table in the shared checkpoint folder.
 
-    Unlike a local checkpoint the data survives the loss of the executor that
-    computed it, so iterative jobs can resume without recomputing the input.
+    The data survives the loss of the executor that computed it, so iterative
+    jobs resume from the table instead of recomputing the input; the read-back
+    plan is a plain scan with column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Needed by the pandas-based stateful functions; harmless where the package
+    is installed on every executor.  Done once per Spark context.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_cardtrail_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="cardtrail-pkg-")
+    archive = os.path.join(out_dir, "cardtrail.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._cardtrail_shipped = True

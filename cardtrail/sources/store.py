@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cardtrail.sources.swipes import clean_swipes
 
-BATCH_COLUMNS = ["source_file", "loaded_at"]
 
 
 class SwipeStore:
@@ -36,31 +35,35 @@ class SwipeStore:
 
     def loaded_batches(self) -> DataFrame:
         if not self._exists(self.manifest_path):
-            return self.spark.createDataFrame([], "source_file string, loaded_at timestamp_ntz")
+            return self.spark.createDataFrame([], "batch string")
         return self.spark.read.parquet(self.manifest_path)
 
-    def load(self, swipes: DataFrame) -> list:
-        """Load every batch of ``swipes`` not yet in the manifest; returns the new batches."""
-        batches = swipes.select(*BATCH_COLUMNS).distinct()
-        new = batches.join(self.loaded_batches(), BATCH_COLUMNS, "left_anti").collect()
-        if not new:
-            return []
-        names = [r["source_file"] for r in new]
-        rows = (swipes.where(F.col("source_file").isin(names))
-                .where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull() & F.col("poi").isNotNull())
-                .select("card_id", "datetime", "poi", "loaded_at", "source_file").distinct())
-        (rows.repartition("source_file").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(self.data_path))
-        (self.spark.createDataFrame([(r["source_file"], r["loaded_at"]) for r in new],
-                                    "source_file string, loaded_at timestamp_ntz")
+    def _write(self, rows: DataFrame, names: list[str]) -> None:
+        rows = (rows.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull()
+                           & F.col("poi").isNotNull())
+                .select("card_id", "datetime", "poi", "loaded_at", "batch").distinct())
+        (rows.repartition("batch").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.data_path))
+        (self.spark.createDataFrame([(n,) for n in names], "batch string")
          .write.mode("append").parquet(self.manifest_path))
+
+    def load(self, swipes: DataFrame) -> list:
+        """Load every batch (processed source file) of ``swipes`` not yet in the manifest."""
+        batches = swipes.select(F.col("source_file").alias("batch")).distinct()
+        new = [r["batch"] for r in batches.join(self.loaded_batches(), "batch", "left_anti").collect()]
+        if new:
+            self._write(swipes.where(F.col("source_file").isin(new))
+                        .withColumn("batch", F.col("source_file")), new)
         return new
 
+    def load_batch(self, rows: DataFrame, name: str) -> None:
+        """Load ``rows`` as one named batch, replacing any earlier attempt of it."""
+        self._write(rows.withColumn("batch", F.lit(name)), [name])
+
     def table(self) -> DataFrame:
         """The stored swipes: one row per ``(card_id, datetime)``."""
         if not self._exists(self.data_path):
             return self.spark.createDataFrame([], "card_id string, datetime timestamp_ntz, poi string")
         rows = self.spark.read.parquet(self.data_path)
-        committed = self.loaded_batches().select("source_file", F.col("loaded_at").alias("_committed"))
-        rows = rows.join(committed, "source_file", "left_semi")
+        rows = rows.join(self.loaded_batches().distinct(), "batch", "left_semi")
         return clean_swipes(rows)

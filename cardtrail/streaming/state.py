@@ -1,0 +1,171 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function merges the rows of one key group into its state with the
+store's rule (per ``(card_id, datetime)`` the latest load wins, ties to the
+greatest POI) and emits *delta rows*: +1 for a contribution that appears, -1
+for one that disappears.  Views are sums of deltas, so any arrival order,
+batching or late row gives the same final view, and a row replayed after a
+restart changes no state and emits nothing.
+
+Times travel as int64 nanoseconds of wall-clock time.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pandas as pd
+
+NS_PER_HOUR = 3_600_000_000_000
+
+DELTA_SCHEMA = ("kind string, card_id string, day date, slot timestamp_ntz, a string, b string, "
+                "n long, version long, delta long")
+DAY_STATE_SCHEMA = "ts array<long>, lat array<long>, poi array<string>, version long"
+CARD_DAYS_STATE_SCHEMA = "day array<date>, first array<string>, last array<string>, version array<long>"
+EARLY_STATE_SCHEMA = "ts array<long>, lat array<long>, poi array<string>, rec array<string>, rec_slot long"
+
+DELTA_COLUMNS = ["kind", "card_id", "day", "slot", "a", "b", "n", "version", "delta"]
+
+
+def _rows(rows):
+    if not rows:
+        return pd.DataFrame({c: pd.Series(dtype="object") for c in DELTA_COLUMNS})
+    df = pd.DataFrame(rows, columns=DELTA_COLUMNS)
+    df["slot"] = pd.to_datetime(df["slot"])
+    return df
+
+
+def _merge(cur: dict, pdf: pd.DataFrame):
+    ts = pdf["datetime"].astype("int64").tolist()
+    lat = pdf["loaded_at"].astype("int64").tolist()
+    for t, l, p in zip(ts, lat, pdf["poi"].tolist()):
+        old = cur.get(t)
+        if old is None or (l, p) > old:
+            cur[t] = (l, p)
+
+
+def card_day_updates(key, pdfs, state):
+    """State of one card-day: its clean swipes.  Emits deltas for hourly
+    occupancy (``occ``), the card-day usage histogram (``use``), within-day
+    transitions (``edge``) and a versioned day summary (``day``)."""
+    card_id, day = key
+    if state.exists:
+        ts, lat, poi, version = state.get
+        cur = {t: (l, p) for t, l, p in zip(ts, lat, poi)}
+    else:
+        cur, version = {}, 0
+    old = dict(cur)
+    for pdf in pdfs:
+        _merge(cur, pdf)
+    if cur == old:
+        return
+    out = []
+    for t, (_, p) in cur.items():
+        slot = pd.Timestamp(t - t % NS_PER_HOUR)
+        before = old.get(t)
+        if before is None:
+            out.append(("occ", None, None, slot, p, None, None, None, 1))
+        elif before[1] != p:
+            out.append(("occ", None, None, slot, before[1], None, None, None, -1))
+            out.append(("occ", None, None, slot, p, None, None, None, 1))
+    if len(old) != len(cur):
+        if old:
+            out.append(("use", None, None, None, None, None, len(old), None, -1))
+        out.append(("use", None, None, None, None, None, len(cur), None, 1))
+    path_old = [old[t][1] for t in sorted(old)]
+    path_new = [cur[t][1] for t in sorted(cur)]
+    e_old, e_new = Counter(zip(path_old, path_old[1:])), Counter(zip(path_new, path_new[1:]))
+    for (src, dst) in set(e_old) | set(e_new):
+        d = e_new[(src, dst)] - e_old[(src, dst)]
+        if d:
+            out.append(("edge", None, None, None, src, dst, None, None, d))
+    if not path_old or (path_old[0], path_old[-1]) != (path_new[0], path_new[-1]):
+        version += 1
+        out.append(("day", card_id, day, None, path_new[0], path_new[-1], None, version, 0))
+    keys = sorted(cur)
+    state.update((keys, [cur[t][0] for t in keys], [cur[t][1] for t in keys], version))
+    yield _rows(out)
+
+
+def cross_day_updates(key, pdfs, state):
+    """State of one card: first and last POI of each active day.  Emits the
+    deltas of transitions that cross from one active day to the next."""
+    (card_id,) = key
+    if state.exists:
+        days, firsts, lasts, versions = state.get
+        cur = {d: (v, f, l) for d, f, l, v in zip(days, firsts, lasts, versions)}
+    else:
+        cur = {}
+    old = dict(cur)
+    for pdf in pdfs:
+        for d, f, l, v in zip(pdf["day"].tolist(), pdf["a"].tolist(), pdf["b"].tolist(), pdf["version"].tolist()):
+            if d not in cur or v > cur[d][0]:
+                cur[d] = (v, f, l)
+    if cur == old:
+        return
+
+    def edges(m):
+        ds = sorted(m)
+        return Counter((m[a][2], m[b][1]) for a, b in zip(ds, ds[1:]))
+
+    e_old, e_new = edges(old), edges(cur)
+    out = []
+    for (src, dst) in set(e_old) | set(e_new):
+        d = e_new[(src, dst)] - e_old[(src, dst)]
+        if d:
+            out.append(("edge", None, None, None, src, dst, None, None, d))
+    ds = sorted(cur)
+    state.update((ds, [cur[d][1] for d in ds], [cur[d][2] for d in ds], [cur[d][0] for d in ds]))
+    if out:
+        yield _rows(out)
+
+
+def first_deviation_updates(route: list[str], end: str = "END"):
+    """A state function keyed by card: the card's earliest ``len(route) + 1``
+    clean swipes, enough to find its first deviation from ``route`` (position
+    ``len(route)`` always deviates against ``end``).  Emits -1/+1 for the
+    card's deviation record ``(hour slot, expected, visited)`` when it changes."""
+    keep = len(route) + 1
+
+    def expected(i):
+        return route[i] if i < len(route) else end
+
+    def record(cur):
+        for i, t in enumerate(sorted(cur)):
+            p = cur[t][1]
+            if p != expected(i):
+                return (expected(i), p), t - t % NS_PER_HOUR
+        return None, None
+
+    def fn(key, pdfs, state):
+        if state.exists:
+            ts, lat, poi, rec, rec_slot = state.get
+            cur = {t: (l, p) for t, l, p in zip(ts, lat, poi)}
+            old_rec = (tuple(rec), rec_slot) if rec else (None, None)
+        else:
+            cur, old_rec = {}, (None, None)
+        for pdf in pdfs:
+            pdf = pdf.sort_values("datetime")
+            for t, l, p in zip(pdf["datetime"].astype("int64").tolist(), pdf["loaded_at"].astype("int64").tolist(),
+                               pdf["poi"].tolist()):
+                if t in cur:
+                    if (l, p) > cur[t]:
+                        cur[t] = (l, p)
+                elif len(cur) < keep or t < max(cur):
+                    cur[t] = (l, p)
+                    if len(cur) > keep:
+                        del cur[max(cur)]
+        new_rec = record(cur)
+        keys = sorted(cur)
+        state.update((keys, [cur[t][0] for t in keys], [cur[t][1] for t in keys],
+                      list(new_rec[0]) if new_rec[0] else None, new_rec[1]))
+        if new_rec == old_rec:
+            return
+        out = []
+        if old_rec[0]:
+            out.append(("dev", None, None, pd.Timestamp(old_rec[1]), old_rec[0][0], old_rec[0][1], None, None, -1))
+        if new_rec[0]:
+            out.append(("dev", None, None, pd.Timestamp(new_rec[1]), new_rec[0][0], new_rec[0][1], None, None, 1))
+        yield _rows(out)
+
+    return fn
