@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtrail.functions.matching import json_literal
 from cardtrail.functions.timefmt import clock_label, hour_floor
 
 END = "END"
@@ -25,9 +26,7 @@ MAX_ROUTE_LITERAL = 100_000
 def route_literal(route: list[str]) -> Column:
     if len(route) > MAX_ROUTE_LITERAL:
         raise ValueError(f"route of {len(route)} stops is too long for a literal")
-    if not route:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(p) for p in route])
+    return json_literal(list(route), "array<string>")
 
 
 def expected_at(route: list[str], pos: Column) -> Column:

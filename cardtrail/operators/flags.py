@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtrail.functions.matching import json_literal
+
 
 def card_poi_flags(clean: DataFrame, vocab: list[str]) -> DataFrame:
     """``(card_id, features)``: one 0/1 flag per POI of ``vocab`` (sorted by the caller).
@@ -14,7 +16,7 @@ def card_poi_flags(clean: DataFrame, vocab: list[str]) -> DataFrame:
     """
     if not vocab:
         return clean.sparkSession.createDataFrame([], "card_id string, features array<int>")
-    v = F.array(*[F.lit(p) for p in vocab])
+    v = json_literal(list(vocab), "array<string>")
     return (clean.groupBy("card_id").agg(F.collect_set("poi").alias("seen"))
             .select("card_id", F.transform(v, lambda p: F.array_contains(F.col("seen"), p).cast("int"))
                     .alias("features")))

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtrail.functions.matching import centroids_literal, matching_distance, nearest_centroid
+from cardtrail.functions.matching import (centroid_map_literal, centroids_literal, matching_distance,
+                                          nearest_centroid)
 
 # Centroid sets with at most this many values enter plans as literals; larger
 # sets are joined as a table on ``model`` and Spark sizes that join itself.
@@ -48,10 +49,8 @@ def attach_centroids(df: DataFrame, centroids: dict, etype: str, name: str) -> D
         if len(centroids) == 1:
             (key, cents), = centroids.items()
             return df.withColumn(name, centroids_literal(cents, etype))
-        pairs = []
-        for key, cents in sorted(centroids.items()):
-            pairs += [F.lit(key).cast("long"), centroids_literal(cents, etype)]
-        return df.withColumn(name, F.element_at(F.create_map(*pairs), F.col("model")))
+        lookup = centroid_map_literal(centroids, etype)
+        return df.withColumn(name, F.element_at(lookup, F.col("model").cast("string")))
     schema = T.StructType([T.StructField("model", T.LongType()),
                            T.StructField(name, T.ArrayType(T.ArrayType(T.StringType() if etype == "string"
                                                                        else T.IntegerType())))])

@@ -22,15 +22,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sequence_from_swipes(swipes: DataFrame) -> DataFrame:
+    """``sequence_swipes`` of the clean swipes, straight from loaded rows.
+
+    Exact copies collapse first in a hash aggregation with map-side combine;
+    the winning row of each ``(card_id, datetime)`` (latest load, then greatest
+    POI) is then picked inside the card-day window's own sort, so cleaning and
+    ordering share one shuffle and one sort.
+    """
+    rows = (swipes.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull() & F.col("poi").isNotNull())
+            .select("card_id", "datetime", "poi", "loaded_at").distinct())
+    rank = Window.partitionBy("card_id", "day").orderBy(F.col("datetime"), F.desc("loaded_at"), F.desc("poi"))
+    winners = (rows.withColumn("day", F.to_date("datetime"))
+               .withColumn("_prev_time", F.lag("datetime").over(rank))
+               .where(F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col("datetime")))
+               .select("card_id", "datetime", "poi", "day"))
+    return _sequence(winners)
+
+
 def sequence_swipes(clean: DataFrame) -> DataFrame:
     """Clean swipes with ``day``, ``pos``, ``prev_poi`` and ``next_poi``.
 
     ``pos`` is the 0-based index in the card's time-ordered path; ``prev_poi``
     is null at the first stop and ``next_poi`` at the last.
     """
+    return _sequence(clean.select("card_id", "datetime", "poi", F.to_date("datetime").alias("day")))
+
+
+def _sequence(clean: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("card_id", "day").orderBy("datetime")
     whole_day = Window.partitionBy("card_id", "day")
-    per_swipe = (clean.select("card_id", "datetime", "poi", F.to_date("datetime").alias("day"))
+    per_swipe = (clean
                  .select("*",
                          (F.row_number().over(in_day) - 1).alias("i_day"),
                          F.lag("poi").over(in_day).alias("prev_in_day"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtrail.functions.matching import json_literal
 from cardtrail.functions.timefmt import hour_floor
 from cardtrail.operators.deviations import END
 
@@ -31,10 +32,8 @@ def collect_tours(routes: DataFrame, max_stops: int = MAX_TOUR_STOPS) -> dict[in
 
 
 def tours_literal(tours: dict[int, list[str]]) -> Column:
-    items = [F.struct(F.lit(rid).cast("long").alias("route_id"),
-                      F.array(*[F.lit(p) for p in stops]).cast("array<string>").alias("stops"))
-             for rid, stops in sorted(tours.items())]
-    return F.array(*items)
+    items = [{"route_id": int(rid), "stops": list(stops)} for rid, stops in sorted(tours.items())]
+    return json_literal(items, "array<struct<route_id:bigint,stops:array<string>>>")
 
 
 def _against_tours(seq: DataFrame, routes: DataFrame) -> DataFrame:

@@ -68,29 +68,61 @@ def _walk_spark(start: str, edges: DataFrame, vocab: DataFrame, observed_only: b
     return route
 
 
+def route_inputs(seq: DataFrame) -> DataFrame:
+    """Everything the walk needs, from one pass over the sequenced swipes.
+
+    Each swipe contributes up to three items: ``f`` (it is a card's first
+    stop), ``e`` (the edge to the card's next stop) and ``v`` (its POI, for the
+    vocabulary).  One hash aggregation with map-side combine counts them, so
+    at most P² + 2P rows leave the executors.
+    """
+    item = lambda kind, a, b: F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"))
+    none = F.lit(None).cast("string")
+    items = F.array(F.when(F.col("pos") == 0, item("f", F.col("poi"), none)),
+                    F.when(F.col("next_poi").isNotNull(), item("e", F.col("poi"), F.col("next_poi"))),
+                    item("v", F.col("poi"), none))
+    return (seq.select(F.explode(items).alias("it")).where(F.col("it").isNotNull())
+            .groupBy(F.col("it.kind").alias("kind"), F.col("it.a").alias("a"), F.col("it.b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def dense_matrix_size(pois: list[str], counts: dict) -> int:
+    """Rows of the dense matrix built from the vocabulary and the observed edges:
+    every ordered vocabulary pair, plus any observed edge outside it."""
+    vocab = set(pois)
+    outside = sum(1 for (a, b) in counts if a not in vocab or b not in vocab)
+    return len(vocab) ** 2 + outside
+
+
 def greedy_route(clean: DataFrame, seq: DataFrame, observed_only: bool = False,
-                 local_edge_limit: int = DEFAULT_EDGE_LIMIT) -> list[tuple]:
-    """The route as a list of ``(step, poi, score)``; empty when there are no swipes."""
+                 local_edge_limit: int = DEFAULT_EDGE_LIMIT, check_matrix: bool = False) -> list[tuple]:
+    """The route as a list of ``(step, poi, score)``; empty when there are no swipes.
+
+    With ``check_matrix`` the dense transition matrix must hold exactly P²
+    pairs, or the walk is refused.
+    """
+    rows = route_inputs(seq).limit(local_edge_limit + 1).collect()
+    if len(rows) <= local_edge_limit:
+        firsts = {r["a"]: int(r["n"]) for r in rows if r["kind"] == "f"}
+        counts = {(r["a"], r["b"]): int(r["n"]) for r in rows if r["kind"] == "e"}
+        pois = [r["a"] for r in rows if r["kind"] == "v"]
+        n_matrix = dense_matrix_size(pois, counts)
+        if check_matrix and n_matrix != len(pois) ** 2:
+            raise RuntimeError(f"transition matrix has {n_matrix} rows for {len(pois)} POIs")
+        if not firsts:
+            return []
+        start = min(firsts, key=lambda p: (-firsts[p], p))
+        return _walk_local(start, pois, counts, observed_only)
     top = best_first_poi(seq).collect()
     if not top:
         return []
-    start = top[0]["first_poi"]
-    edges = edge_counts(seq)
-    vocab = distinct_pois(clean)
-    edges = edges.persist()
+    edges = edge_counts(seq).persist()
+    vocab = distinct_pois(clean).persist()
     try:
-        n_edges = edges.count()
-        if n_edges <= local_edge_limit:
-            counts = {(r["src"], r["dst"]): int(r["cnt"]) for r in edges.collect()}
-            pois = [r["poi"] for r in vocab.collect()]
-            return _walk_local(start, pois, counts, observed_only)
-        vocab = vocab.persist()
-        try:
-            return _walk_spark(start, edges, vocab, observed_only)
-        finally:
-            vocab.unpersist()
+        return _walk_spark(top[0]["first_poi"], edges, vocab, observed_only)
     finally:
         edges.unpersist()
+        vocab.unpersist()
 
 
 def route_frame(spark: SparkSession, route: list[tuple]) -> DataFrame:

@@ -68,7 +68,7 @@ def poi_cluster_sets(spark, data_dir):
     few batch rounds over all distinct flag vectors refine the merged modes.
     """
     clean, vocab, fl = _flags(spark, data_dir)
-    rows = fl.select(F.col("card_id").alias("row_id"), "features")
+    rows = reliable_checkpoint(fl.select(F.col("card_id").alias("row_id"), "features"), "flags")
     ens = EnsembleKModes(k=K, max_iter=MAX_ITER, n_shards=N_SHARDS, seed=SEED).fit(rows)
     cents = [list(c) for c in ens.centroids]
     while len(cents) < K:
@@ -79,13 +79,23 @@ def poi_cluster_sets(spark, data_dir):
     return refined, subsets, clean, vocab
 
 
+def sets_separated(centroids: list) -> bool:
+    """No POI flagged in more than one centroid (computed on the k x P centroids)."""
+    return all(sum(c[j] == 1 for c in centroids) <= 1 for j in range(len(centroids[0]))) if centroids else True
+
+
+def sets_complete(centroids: list) -> bool:
+    """Every POI flagged in some centroid."""
+    return all(any(c[j] == 1 for c in centroids) for j in range(len(centroids[0]))) if centroids else True
+
+
 def poi_cluster_report(spark, data_dir):
     """The sets of POIs visited together, with separation and completeness checked.
 
-    The two checks are attached to the returned DataFrame as ``separated``
-    and ``complete`` attributes.
+    The two checks are read off the fitted centroids (k x P values) and are
+    attached to the returned DataFrame as ``separated`` and ``complete``.
     """
     refined, subsets, clean, vocab = poi_cluster_sets(spark, data_dir)
-    subsets.separated = flags.clusters_separated(subsets).collect()[0]["separated"]
-    subsets.complete = flags.clusters_complete(subsets, clean.select("poi").distinct()).collect()[0]["complete"]
+    subsets.separated = sets_separated(refined.centroids)
+    subsets.complete = sets_complete(refined.centroids)
     return subsets

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtrail.functions.matching import centroids_literal, matching_distance, nearest_centroid, vector_literal
+from cardtrail.functions.matching import json_literal, matching_distance, nearest_centroid
 from cardtrail.operators import kmodes as km
 from cardtrail.plans.ensemble import EnsembleKModes, shard_rows
 from cardtrail.plans.kmodes import KModes, KModesModel, cao_seeds, fit_models, huang_seeds, random_seeds
@@ -45,9 +45,8 @@ def _centroid_rows(spark, centroids, etype="string", **extra) -> DataFrame:
 
 
 def _sets_literal(sets: dict) -> F.Column:
-    return F.array(*[F.struct(F.lit(m).cast("long").alias("mode_set"),
-                              centroids_literal(c, "string").alias("cents"))
-                     for m, c in sorted(sets.items())])
+    items = [{"mode_set": int(m), "cents": [list(v) for v in c]} for m, c in sorted(sets.items())]
+    return json_literal(items, "array<struct<mode_set:bigint,cents:array<array<string>>>>")
 
 
 # ---- frequencies and seeding ------------------------------------------------
@@ -85,9 +84,9 @@ def random_seeds_job(spark, data_dir, k: int = 3):
 
 def matching_distances(spark, data_dir):
     sets = load_mode_sets(spark, data_dir)
-    modes = F.array(*[F.struct(F.lit(m).cast("long").alias("mode_set"), F.lit(c).cast("int").alias("cluster"),
-                               vector_literal(v, "string").alias("centroid"))
-                      for m, cs in sorted(sets.items()) for c, v in enumerate(cs)])
+    modes = json_literal([{"mode_set": int(m), "cluster": c, "centroid": list(v)}
+                          for m, cs in sorted(sets.items()) for c, v in enumerate(cs)],
+                         "array<struct<mode_set:bigint,cluster:int,centroid:array<string>>>")
     return (load_rows(spark, data_dir).select("row_id", "features", F.explode(modes).alias("m"))
             .select(F.col("m.mode_set").alias("mode_set"), "row_id", F.col("m.cluster").alias("cluster"),
                     matching_distance(F.col("features"), F.col("m.centroid")).cast("int").alias("distance")))

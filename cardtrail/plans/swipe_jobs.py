@@ -17,8 +17,9 @@ from cardtrail.operators import deviations as dev
 from cardtrail.operators import graph as graph_ops
 from cardtrail.operators import paths as path_ops
 from cardtrail.operators import usage as usage_ops
-from cardtrail.operators.sequence import sequence_swipes
+from cardtrail.operators.sequence import sequence_from_swipes
 from cardtrail.plans.best_route import greedy_route, route_frame, route_pois
+from cardtrail.session import reliable_checkpoint
 from cardtrail.sources.swipes import clean_keys, clean_swipes
 from cardtrail.sources.tables import read_table
 
@@ -33,8 +34,9 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seq(spark, data_dir):
-    clean = load_clean(spark, data_dir)
-    return clean, sequence_swipes(clean)
+    """Clean swipes and their sequence; the sequence cleans the loaded rows itself."""
+    swipes = read_table(spark, data_dir, "swipes")
+    return clean_swipes(swipes), sequence_from_swipes(swipes)
 
 
 def best_route(spark: SparkSession, data_dir: str) -> list[str]:
@@ -104,13 +106,13 @@ def complete_poi_pairs(spark, data_dir):
 
 
 def transition_matrix(spark, data_dir):
-    clean, seq = _seq(spark, data_dir)
-    return path_ops.transition_matrix(seq, usage_ops.distinct_pois(clean))
+    _, seq = _seq(spark, data_dir)
+    return path_ops.transition_matrix(seq, usage_ops.distinct_pois(seq))
 
 
 def transition_matrix_check(spark, data_dir):
-    clean, seq = _seq(spark, data_dir)
-    vocab = usage_ops.distinct_pois(clean)
+    _, seq = _seq(spark, data_dir)
+    vocab = usage_ops.distinct_pois(seq)
     return path_ops.matrix_check(path_ops.transition_matrix(seq, vocab), vocab)
 
 
@@ -137,11 +139,7 @@ def best_exits(spark, data_dir):
 def best_route_report(spark, data_dir):
     """The greedy route through every POI, after checking the matrix has P² pairs."""
     clean, seq = _seq(spark, data_dir)
-    vocab = usage_ops.distinct_pois(clean)
-    check = path_ops.matrix_check(path_ops.transition_matrix(seq, vocab), vocab).collect()[0]
-    if not check["ok"]:
-        raise RuntimeError(f"transition matrix has {check['n_edges']} rows for {check['n_pois']} POIs")
-    return route_frame(spark, greedy_route(clean, seq))
+    return route_frame(spark, greedy_route(clean, seq, check_matrix=True))
 
 
 def best_route_observed(spark, data_dir):
@@ -163,7 +161,14 @@ def transition_count_export(spark, data_dir, output_dir: str | None = None):
 # ---- deviations -------------------------------------------------------------
 
 def _route_and_seq(spark, data_dir):
-    clean, seq = _seq(spark, data_dir)
+    """Clean swipes, their sequence and the best route.
+
+    The sequence feeds both the route and the analysis that follows, so it is
+    written once to the shared checkpoint folder and read twice, instead of
+    cleaning and ordering the swipes twice.
+    """
+    seq = reliable_checkpoint(sequence_from_swipes(read_table(spark, data_dir, "swipes")), "sequence")
+    clean = seq.select("card_id", "datetime", "poi")
     return clean, seq, route_pois(greedy_route(clean, seq))
 
 
@@ -276,8 +281,8 @@ def heavy_edges(spark, data_dir):
 
 
 def poi_neighbourhood(spark, data_dir):
-    clean, seq = _seq(spark, data_dir)
-    return graph_ops.neighbourhood(path_ops.edge_counts(seq), usage_ops.distinct_pois(clean))
+    _, seq = _seq(spark, data_dir)
+    return graph_ops.neighbourhood(path_ops.edge_counts(seq), usage_ops.distinct_pois(seq))
 
 
 def node_property_filter(spark, data_dir):
