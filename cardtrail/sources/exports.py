@@ -41,7 +41,7 @@ def raw_dir_scan(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read as one text value and split into numbered lines, so a
     single export file (not the folder) is the unit of one task.
     """
-    files = (spark.read.option("wholetext", True).text(folder)
+    files = (spark.read.text(folder, wholetext=True)
              .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
              .where(~F.col("file_name").startswith(PROCESSED_PREFIX)))
     lines = files.select("file_name", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("i", "line"))
