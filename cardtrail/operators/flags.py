@@ -8,18 +8,36 @@ from pyspark.sql import functions as F
 from cardtrail.functions.matching import json_literal
 
 
-def card_poi_flags(clean: DataFrame, vocab: list[str]) -> DataFrame:
-    """``(card_id, features)``: one 0/1 flag per POI of ``vocab`` (sorted by the caller).
+def visited_sets(clean: DataFrame) -> DataFrame:
+    """``(card_id, seen)``: the set of POIs each card visited.
 
-    The set of POIs a card visited has at most P entries whatever the card's
-    activity, so even the busiest card's set stays small.
+    A set has at most P entries whatever the card's activity, and it is built
+    with partial aggregation, so even the busiest card stays small.
     """
+    return clean.groupBy("card_id").agg(F.collect_set("poi").alias("seen"))
+
+
+def vocabulary_of(sets: DataFrame) -> list[str]:
+    """The sorted POI names found in visited sets (P values)."""
+    return [r["poi"] for r in sets.select(F.explode("seen").alias("poi")).distinct().orderBy("poi").collect()]
+
+
+def flags_from_sets(sets: DataFrame, vocab: list[str], wide: bool = False) -> DataFrame:
+    """``(card_id, features)`` with one 0/1 flag per POI of ``vocab``; with
+    ``wide``, one integer column per POI instead of the array."""
     if not vocab:
-        return clean.sparkSession.createDataFrame([], "card_id string, features array<int>")
+        return sets.sparkSession.createDataFrame([], "card_id string, features array<int>")
     v = json_literal(list(vocab), "array<string>")
-    return (clean.groupBy("card_id").agg(F.collect_set("poi").alias("seen"))
-            .select("card_id", F.transform(v, lambda p: F.array_contains(F.col("seen"), p).cast("int"))
-                    .alias("features")))
+    out = sets.select("card_id", F.transform(v, lambda p: F.array_contains(F.col("seen"), p).cast("int"))
+                      .alias("features"))
+    if wide:
+        out = out.select("card_id", *[F.col("features")[j].alias(p) for j, p in enumerate(vocab)])
+    return out
+
+
+def card_poi_flags(clean: DataFrame, vocab: list[str], wide: bool = False) -> DataFrame:
+    """``(card_id, features)``: one 0/1 flag per POI of ``vocab`` (sorted by the caller)."""
+    return flags_from_sets(visited_sets(clean), vocab, wide)
 
 
 def cluster_subsets(spark, centroids: list, vocab: list[str]) -> DataFrame:

@@ -94,12 +94,18 @@ def outgoing_edges(edges: DataFrame, poi) -> DataFrame:
     return edges.where(F.col("src") == F.lit(poi))
 
 
-def best_exit(edges: DataFrame) -> DataFrame:
-    """For every source, the heaviest edge to another POI; ties to the smallest name.
+def best_exit(edges: DataFrame, poi: str | None = None, visited: DataFrame | None = None) -> DataFrame:
+    """For every source (or only ``poi``), the heaviest edge to another POI; ties to the smallest name.
 
-    Self-loops are never chosen.  The arg-max is a partial aggregation, so a
-    source with many edges does not need one task to hold them all.
+    Self-loops are never chosen; with ``visited`` (a DataFrame with column
+    ``poi``) edges into those POIs are excluded first.  The arg-max is a
+    partial aggregation, so a source with many edges does not need one task
+    to hold them all.
     """
+    if visited is not None:
+        edges = drop_inbound_edges(edges, visited)
+    if poi is not None:
+        edges = outgoing_edges(edges, poi)
     best = (edges.where(F.col("src") != F.col("dst"))
             .groupBy("src")
             .agg(F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("dst").alias("d"))).alias("b")))

@@ -25,9 +25,12 @@ def sorted_vocabulary(clean) -> list[str]:
 
 
 def _flags(spark, data_dir):
+    """Clean swipes, the sorted vocabulary and the flags, from one pass over the swipes:
+    the visited sets are written once and both the vocabulary and the flags read them."""
     clean = load_clean(spark, data_dir)
-    vocab = sorted_vocabulary(clean)
-    return clean, vocab, flags.card_poi_flags(clean, vocab)
+    sets = reliable_checkpoint(flags.visited_sets(clean), "visited")
+    vocab = flags.vocabulary_of(sets)
+    return clean, vocab, flags.flags_from_sets(sets, vocab)
 
 
 def card_poi_flags(spark, data_dir):
@@ -68,7 +71,7 @@ def poi_cluster_sets(spark, data_dir):
     few batch rounds over all distinct flag vectors refine the merged modes.
     """
     clean, vocab, fl = _flags(spark, data_dir)
-    rows = reliable_checkpoint(fl.select(F.col("card_id").alias("row_id"), "features"), "flags")
+    rows = fl.select(F.col("card_id").alias("row_id"), "features")
     ens = EnsembleKModes(k=K, max_iter=MAX_ITER, n_shards=N_SHARDS, seed=SEED).fit(rows)
     cents = [list(c) for c in ens.centroids]
     while len(cents) < K:

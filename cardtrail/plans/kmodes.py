@@ -243,3 +243,7 @@ class KModes:
         model = KModesModel(best.centroids, etype, best.cost, best.n_iter)
         model.fit_result = best
         return model
+
+    def fit_predict(self, rows: DataFrame) -> DataFrame:
+        """Fit, then label the training rows (adds ``cluster`` and ``cost``)."""
+        return self.fit(rows).transform(rows)

@@ -176,3 +176,32 @@ def test_flag_encoding_and_checks(spark, clean):
     subsets = flags.cluster_subsets(spark, [[1, 1, 0, 0, 0], [0, 0, 1, 1, 0], [0, 0, 0, 0, 0]], vocab)
     assert flags.clusters_separated(subsets).collect()[0]["separated"] is True
     assert flags.clusters_complete(subsets, usage.distinct_pois(clean)).collect()[0]["complete"] is False
+
+
+def test_wide_flags_and_best_exit_from_one_poi(spark, clean, seq):
+    vocab = sorted(r["poi"] for r in usage.distinct_pois(clean).collect())
+    wide = flags.card_poi_flags(clean, vocab, wide=True)
+    assert wide.columns == ["card_id"] + vocab
+    assert rows(wide.where(F.col("card_id") == "c2"), "A", "B", "C", "D", "E") == [(1, 1, 1, 1, 0)]
+    matrix = paths.transition_matrix(seq, usage.distinct_pois(clean))
+    assert rows(paths.best_exit(matrix, poi="A"), "src", "dst", "cnt") == [("A", "B", 3)]
+    visited = spark.createDataFrame([("B",)], "poi string")
+    assert rows(paths.best_exit(matrix, poi="A", visited=visited), "src", "dst", "cnt") == [("A", "C", 1)]
+
+
+def test_processed_files_load_as_one_table(spark, tmp_path):
+    from cardtrail.sources.swipes import multi_file_load
+    for year, line in [(2019, "007,2019-05-01 10:00:00,A"), (2020, "008,2020-05-01 11:00:00,B")]:
+        (tmp_path / f"visits_{year}.csv").write_text("card_id,datetime,poi\n" + line + "\n")
+    df = multi_file_load(spark, [str(tmp_path / "visits_2019.csv"), str(tmp_path / "visits_2020.csv")])
+    assert rows(df, "card_id", "datetime", "poi") == [
+        ("007", dt.datetime(2019, 5, 1, 10), "A"), ("008", dt.datetime(2020, 5, 1, 11), "B")]
+
+
+def test_ml_estimator(spark):
+    from cardtrail.plans.ml import KModesEstimator
+    data = spark.createDataFrame([(i, list(w)) for i, w in enumerate(["aax", "aax", "bbz", "bby"])],
+                                 "row_id long, features array<string>")
+    model = KModesEstimator(k=2, init="cao").fit(data)
+    out = model.transform(data)
+    assert set(out.columns) >= {"cluster", "cost"} and out.count() == 4
