@@ -118,3 +118,19 @@ def vocabulary(clean: DataFrame) -> DataFrame:
 
 def sequenced(clean: DataFrame) -> DataFrame:
     return sequence_swipes(clean)
+
+
+def travel_times(seq: DataFrame) -> DataFrame:
+    """Per observed transition: traversals and the mean and longest time between the two swipes.
+
+    Seconds are summed as integers and divided once, so the mean is exact up
+    to that one division; pairs across midnight count like any other.
+    """
+    secs = (F.unix_seconds(F.col("next_time").cast("timestamp"))
+            - F.unix_seconds(F.col("datetime").cast("timestamp")))
+    return (seq.where(F.col("next_poi").isNotNull())
+            .select(F.col("poi").alias("src"), F.col("next_poi").alias("dst"), secs.alias("s"))
+            .groupBy("src", "dst")
+            .agg(F.count(F.lit(1)).alias("cnt"), F.sum("s").alias("total_s"), F.max("s").alias("max_s"))
+            .select("src", "dst", "cnt", (F.col("total_s") / F.col("cnt") / 60.0).alias("avg_minutes"),
+                    (F.col("max_s") / 60.0).alias("max_minutes")))

@@ -41,10 +41,10 @@ def sequence_from_swipes(swipes: DataFrame) -> DataFrame:
 
 
 def sequence_swipes(clean: DataFrame) -> DataFrame:
-    """Clean swipes with ``day``, ``pos``, ``prev_poi`` and ``next_poi``.
+    """Clean swipes with ``day``, ``pos``, ``prev_poi``, ``next_poi`` and ``next_time``.
 
     ``pos`` is the 0-based index in the card's time-ordered path; ``prev_poi``
-    is null at the first stop and ``next_poi`` at the last.
+    is null at the first stop, ``next_poi`` and ``next_time`` at the last.
     """
     return _sequence(clean.select("card_id", "datetime", "poi", F.to_date("datetime").alias("day")))
 
@@ -57,9 +57,12 @@ def _sequence(clean: DataFrame) -> DataFrame:
                          (F.row_number().over(in_day) - 1).alias("i_day"),
                          F.lag("poi").over(in_day).alias("prev_in_day"),
                          F.lead("poi").over(in_day).alias("next_in_day"),
+                         F.lead("datetime").over(in_day).alias("next_time_in_day"),
                          F.count(F.lit(1)).over(whole_day).alias("n_day"),
                          F.first("poi").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
-                         .alias("first_in_day")))
+                         .alias("first_in_day"),
+                         F.first("datetime").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+                         .alias("first_time_in_day")))
 
     by_day = Window.partitionBy("card_id").orderBy("day")
     days = (per_swipe.where(F.col("next_in_day").isNull())
@@ -67,10 +70,12 @@ def _sequence(clean: DataFrame) -> DataFrame:
                     F.coalesce(F.sum("n_day").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
                                F.lit(0)).alias("offset"),
                     F.lag("poi").over(by_day).alias("prev_day_last"),
-                    F.lead("first_in_day").over(by_day).alias("next_day_first")))
+                    F.lead("first_in_day").over(by_day).alias("next_day_first"),
+                    F.lead("first_time_in_day").over(by_day).alias("next_day_first_time")))
 
     return (per_swipe.join(days, ["card_id", "day"])
             .select("card_id", "datetime", "poi", "day",
                     (F.col("offset") + F.col("i_day")).cast("int").alias("pos"),
                     F.coalesce("prev_in_day", "prev_day_last").alias("prev_poi"),
-                    F.coalesce("next_in_day", "next_day_first").alias("next_poi")))
+                    F.coalesce("next_in_day", "next_day_first").alias("next_poi"),
+                    F.coalesce("next_time_in_day", "next_day_first_time").alias("next_time")))

@@ -46,3 +46,17 @@ def usage_histogram(clean: DataFrame) -> DataFrame:
     return (per_day.groupBy("visited_pois_count")
             .agg(F.count(F.lit(1)).alias("cards_count"))
             .orderBy("visited_pois_count"))
+
+
+def hour_of_day_profile(clean: DataFrame) -> DataFrame:
+    """Per POI and hour of the day: swipes, days with any swipe then, and swipes per such day.
+
+    Swipes are first counted per ``(poi, hour, date)`` with map-side combine,
+    so a busy POI never gathers its rows in one task.
+    """
+    per_day = (clean.groupBy("poi", F.hour("datetime").alias("hour"), F.to_date("datetime").alias("d"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    return (per_day.groupBy("poi", "hour")
+            .agg(F.sum("n").alias("swipes"), F.count(F.lit(1)).alias("active_days"))
+            .select("poi", "hour", "swipes", "active_days",
+                    (F.col("swipes") / F.col("active_days")).alias("per_active_day")))

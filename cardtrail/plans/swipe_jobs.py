@@ -70,6 +70,11 @@ def daily_card_visits(spark, data_dir):
     return usage_ops.daily_visits(clean_keys(read_table(spark, data_dir, "swipes")))
 
 
+def poi_hour_of_day_profile(spark, data_dir):
+    """When each POI is busy: swipes per hour of the day, over the days it was visited then."""
+    return usage_ops.hour_of_day_profile(load_clean(spark, data_dir))
+
+
 def card_usage_report(spark, data_dir):
     """Histogram of card-days by number of swipes, built on the per-day counts."""
     return usage_ops.usage_histogram(clean_keys(read_table(spark, data_dir, "swipes")))
@@ -147,6 +152,11 @@ def best_route_observed(spark, data_dir):
     return route_frame(spark, greedy_route(clean, seq, observed_only=True))
 
 
+def transition_travel_times(spark, data_dir):
+    """How long moves between POIs take: mean and longest minutes per observed transition."""
+    return path_ops.travel_times(_seq(spark, data_dir)[1])
+
+
 def transition_count_export(spark, data_dir, output_dir: str | None = None):
     """Observed transition counts; with ``output_dir``, also written as result files."""
     clean, seq = _seq(spark, data_dir)

@@ -19,7 +19,7 @@ CLEAN_SWIPES_CTE = """clean AS (
 SEQUENCE_CTE = """seq AS (
   SELECT card_id, datetime, poi,
          CAST(row_number() OVER w - 1 AS INTEGER) AS pos,
-         lag(poi) OVER w AS prev_poi, lead(poi) OVER w AS next_poi
+         lag(poi) OVER w AS prev_poi, lead(poi) OVER w AS next_poi, lead(datetime) OVER w AS next_time
   FROM clean WINDOW w AS (PARTITION BY card_id ORDER BY datetime))"""
 
 EDGES_CTE = """edges AS (
@@ -215,3 +215,12 @@ STREAMING_DEVIATION_COUNTS_SQL = with_ctes(*SEQ, TOURS_CTE, TOUR_DEV_CTE, """tro
   FROM tdev d JOIN seq s ON s.card_id = d.card_id AND s.pos = d.i JOIN tours t ON t.route_id = d.route_id)""",
                                            body="""SELECT deviation_timeslot, deviation_original, deviation_poi,
   count(*) AS deviation_count FROM trows WHERE route_id = 101 GROUP BY 1, 2, 3""")
+
+TRANSITION_TRAVEL_TIMES_SQL = with_ctes(*SEQ, body="""SELECT poi AS src, next_poi AS dst, count(*) AS cnt,
+  sum(epoch(next_time) - epoch(datetime)) / count(*) / 60.0 AS avg_minutes,
+  max(epoch(next_time) - epoch(datetime)) / 60.0 AS max_minutes
+FROM seq WHERE next_poi IS NOT NULL GROUP BY 1, 2""")
+POI_HOUR_OF_DAY_PROFILE_SQL = with_ctes(*BASE, body="""SELECT poi, CAST(hour(datetime) AS INTEGER) AS hour,
+  count(*) AS swipes, count(DISTINCT CAST(datetime AS DATE)) AS active_days,
+  count(*) / count(DISTINCT CAST(datetime AS DATE)) AS per_active_day
+FROM clean GROUP BY 1, 2""")
