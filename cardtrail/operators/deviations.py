@@ -110,10 +110,17 @@ def timeslot_label(deltas: DataFrame) -> DataFrame:
     return deltas.withColumn("hour", clock_label("deviation_timeslot"))
 
 
-def conforming_cards(seq: DataFrame, route: list[str], paths: DataFrame) -> DataFrame:
-    """Cards that never leave the route, with their itineraries."""
+def conforming_cards(seq: DataFrame, route: list[str]) -> DataFrame:
+    """Cards that never leave the route, with their itineraries.
+
+    A conforming itinerary is a prefix of the route, so only those cards'
+    swipes are gathered and no array is longer than the route.
+    """
     ok = deviation_index(seq, route).where(F.col("deviation_index") == -1).select("card_id")
-    return paths.join(ok, "card_id", "left_semi")
+    stops = seq.join(ok, "card_id", "left_semi")
+    return (stops.groupBy("card_id")
+            .agg(F.array_sort(F.collect_list(F.struct("pos", "poi"))).alias("p"))
+            .select("card_id", F.col("p.poi").alias("pois")))
 
 
 def deviation_steps(seq: DataFrame, route: list[str]) -> DataFrame:

@@ -222,7 +222,7 @@ def deviation_hour_labels(spark, data_dir):
 
 def conforming_cards(spark, data_dir):
     clean, seq, route = _route_and_seq(spark, data_dir)
-    return dev.conforming_cards(seq, route, path_ops.card_paths(clean))
+    return dev.conforming_cards(seq, route)
 
 
 def deviation_steps(spark, data_dir):

@@ -10,7 +10,7 @@ only built-in expressions, zone-free, so they run inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,17 +38,24 @@ def raw_dir_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every export line of a folder with ``file_name`` and 1-based ``line_no``.
 
     Files whose name starts with ``processed`` are skipped before reading.
-    Each file is read as one text value and split into numbered lines, so a
-    single export file (not the folder) is the unit of one task.
+    The read is splittable, so a large file spreads over many tasks.  Line
+    numbers are exact: within a split, rows keep file order, so a line's index
+    in its split plus the number of lines in the file's earlier splits gives
+    its number.  Only one row per split travels through the per-file window.
     """
-    files = (spark.read.text(folder, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    lines = (spark.read.text(folder)
+             .select(F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("rid"), F.col("value").alias("line"))
              .where(~F.col("file_name").startswith(PROCESSED_PREFIX)))
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("i", "line"))
-    lines = lines.where(F.length("line") > 0)
+    lines = lines.withColumn("i", F.col("rid") - F.min("rid").over(Window.partitionBy("file_name", "block")))
+    blocks = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"))
+    by_file = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "block", F.coalesce(F.sum("n").over(by_file), F.lit(0)).alias("offset"))
+    numbered = lines.join(offsets, ["file_name", "block"]).where(F.length("line") > 0)
     parsed = F.from_csv(F.col("line"), RAW_SCHEMA.simpleString())
-    return lines.select("file_name", (F.col("i") + 1).cast("long").alias("line_no"),
-                        *[parsed[f].alias(f) for f in RAW_FIELDS])
+    return numbered.select("file_name", (F.col("offset") + F.col("i") + 1).cast("long").alias("line_no"),
+                           *[parsed[f].alias(f) for f in RAW_FIELDS])
 
 
 def skip_processed(lines: DataFrame) -> DataFrame:
@@ -130,14 +137,16 @@ def passing_lines(lines: DataFrame) -> DataFrame:
     return clean_exports(skip_processed(lines).where(ok))
 
 
-def processed_csv_sink(records: DataFrame, path: str) -> None:
-    """One processed CSV per source file (header ``card_id,datetime,poi``).
+def processed_csv_sink(records: DataFrame, path: str, lines_per_part: int = 1_000_000) -> None:
+    """One processed output per source file (header ``card_id,datetime,poi``).
 
-    Output folders are named ``processed_<source file>``; each source file is
-    written by one task, so it becomes a single part file.
+    Each source file gets its own folder, ``processed_file=processed_<name>``,
+    holding its lines in order as part files of at most ``lines_per_part``
+    lines, so a very large source is written by many tasks, not one.
     """
-    out = records.withColumn("processed_file", F.concat(F.lit(PROCESSED_PREFIX + "_"), F.col("file_name")))
-    (out.repartition("processed_file").sortWithinPartitions("processed_file", "line_no")
+    out = (records.withColumn("processed_file", F.concat(F.lit(PROCESSED_PREFIX + "_"), F.col("file_name")))
+           .withColumn("chunk", F.floor((F.col("line_no") - 1) / F.lit(lines_per_part))))
+    (out.repartition("processed_file", "chunk").sortWithinPartitions("processed_file", "line_no")
      .select("processed_file", "card_id",
              F.date_format("datetime", "yyyy-MM-dd HH:mm:ss").alias("datetime"), "poi")
      .write.mode("errorifexists").partitionBy("processed_file").option("header", True).csv(path))

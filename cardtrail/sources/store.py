@@ -42,7 +42,7 @@ class SwipeStore:
         rows = (rows.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull()
                            & F.col("poi").isNotNull())
                 .select("card_id", "datetime", "poi", "loaded_at", "batch").distinct())
-        (rows.repartition("batch").write.mode("overwrite")
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.data_path))
         (self.spark.createDataFrame([(n,) for n in names], "batch string")
          .write.mode("append").parquet(self.manifest_path))
