@@ -66,7 +66,11 @@ def complete_graph(vocab: DataFrame) -> DataFrame:
 
 def transition_matrix(seq: DataFrame, vocab: DataFrame) -> DataFrame:
     """Dense matrix: every ordered pair with its traversal count, 0 where unseen."""
-    counts = edge_counts(seq)
+    return dense_matrix(edge_counts(seq), vocab)
+
+
+def dense_matrix(counts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Every ordered vocabulary pair with its count from ``counts`` (0 where absent)."""
     return (complete_graph(vocab).drop("cnt")
             .join(counts, ["src", "dst"], "left")
             .select("src", "dst", F.coalesce("cnt", F.lit(0)).cast("long").alias("cnt")))

@@ -57,7 +57,8 @@ class EnsembleKModes:
         votes = spark.createDataFrame([(s * 1000 + c, v) for s, c, v in modes], f"row_id long, features {vt}")
         distinct = votes.select("features").distinct().count()
         k = min(self.k, distinct)
-        fitted = KModes(k=k, init=self.merge_init, max_iter=self.max_iter, seed=self.seed).fit(votes)
+        fitted = KModes(k=k, init=self.merge_init, max_iter=self.max_iter, seed=self.seed,
+                        cut_lineage=False).fit(votes)
         cost = int(fitted.cost)
         return fitted.centroids, cost, cost / max(len(modes), 1)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from cardtrail.operators.paths import edge_counts
 from cardtrail.operators.sequence import sequence_swipes
-from cardtrail.session import scratch_path
+from pyspark.sql import functions as F
+
+from cardtrail.session import reliable_checkpoint, scratch_path
 from cardtrail.sources import exports
 from cardtrail.sources.results import EDGE_SCHEMA, result_csv_scan, result_csv_sink
 from cardtrail.sources.store import SwipeStore
@@ -18,7 +20,7 @@ def export_cleaning(spark, data_dir, output_dir: str | None = None, strict: bool
     one processed CSV per source file under ``output_dir`` (a new scratch
     folder when not given)."""
     lines = read_table(spark, data_dir, "swipe_exports")
-    records = exports.clean_exports(lines, strict=strict)
+    records = reliable_checkpoint(exports.clean_exports(lines, strict=strict), "processed-records")
     exports.processed_csv_sink(records, output_dir or scratch_path(spark, "processed"))
     return records
 
@@ -28,10 +30,12 @@ def export_validation(spark, data_dir, output_dir: str | None = None):
     passing lines to processed files under ``output_dir``."""
     lines = read_table(spark, data_dir, "swipe_exports")
     out = output_dir or scratch_path(spark, "validation")
-    failures = exports.validation_reasons(lines)
+    checked = reliable_checkpoint(exports.checked_lines(lines), "checked-lines")
+    failures = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     exports.quarantine_sink(failures, f"{out}/quarantine")
-    exports.processed_csv_sink(exports.passing_lines(lines), f"{out}/processed")
-    return failures
+    exports.processed_csv_sink(checked.where(F.col("reason").isNull())
+                               .select("file_name", "line_no", "card_id", "datetime", "poi"), f"{out}/processed")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def swipe_table_load(spark, data_dir, store_path: str | None = None):

@@ -99,7 +99,7 @@ def fit_models(wv: DataFrame, init: dict, etype: str, max_iter: int = 100, seed:
 
 # ---- seeding ----------------------------------------------------------------
 
-def cao_seeds(wv: DataFrame, k: int, etype: str, model=0) -> list:
+def cao_seeds(wv: DataFrame, k: int, etype: str, model=0, cut_lineage: bool = True) -> list:
     """Cao et al. seeding on one model's weighted vectors.
 
     The first seed is the densest vector; each next one maximises density ×
@@ -109,7 +109,8 @@ def cao_seeds(wv: DataFrame, k: int, etype: str, model=0) -> list:
     vec = wv.where(F.col("model") == model).select("features", "w")
     freqs = km.attribute_frequencies(vec, F.col("w"))
     dens = km.density_numerators(vec, freqs, ["features"])
-    dens = reliable_checkpoint(dens)
+    if cut_lineage:
+        dens = reliable_checkpoint(dens)
     if dens.limit(k).count() < k:
         raise ValueError(f"fewer than k={k} distinct vectors")
     seeds = [dens.orderBy(F.desc("dens"), F.asc("features")).limit(1).collect()[0]["features"]]
@@ -212,12 +213,16 @@ class KModes:
     """Batch k-modes with Cao, Huang, random or explicit seeding."""
 
     def __init__(self, k: int = 8, init: str | list = "cao", n_init: int = 1, max_iter: int = 100,
-                 seed: int = 0):
+                 seed: int = 0, cut_lineage: bool = True):
+        """``cut_lineage=False`` skips writing intermediate tables; meant for small
+        inputs built on the driver (such as a set of shard modes)."""
         self.k, self.init, self.n_init, self.max_iter, self.seed = k, init, n_init, max_iter, seed
+        self.cut_lineage = cut_lineage
 
     def fit(self, rows: DataFrame) -> KModesModel:
         etype = km.element_type_of(rows)
-        wv = reliable_checkpoint(km.weighted_vectors(rows))
+        wv = km.weighted_vectors(rows)
+        wv = reliable_checkpoint(wv) if self.cut_lineage else wv
         if isinstance(self.init, (list, tuple)):
             init = {0: [list(v) for v in self.init]}
             widths = {len(v) for v in init[0]}
@@ -227,7 +232,8 @@ class KModes:
             results = fit_models(wv, init, etype, self.max_iter, self.seed)
             best = results[0]
         elif self.init == "cao":
-            best = fit_models(wv, {0: cao_seeds(wv, self.k, etype)}, etype, self.max_iter, self.seed)[0]
+            seeds = cao_seeds(wv, self.k, etype, cut_lineage=self.cut_lineage)
+            best = fit_models(wv, {0: seeds}, etype, self.max_iter, self.seed)[0]
         else:
             _check_distinct(wv, 0, self.k)
             if self.init == "huang":
@@ -235,7 +241,7 @@ class KModes:
             else:
                 seeds = {run: random_seeds(wv, self.k, self.seed + run)[0] for run in range(self.n_init)}
             multi = km.models_for_all(wv, sorted(seeds))
-            multi = reliable_checkpoint(multi)
+            multi = reliable_checkpoint(multi) if self.cut_lineage else multi
             results = fit_models(multi, seeds, etype, self.max_iter, self.seed)
             run = min(results, key=lambda m: (results[m].cost, m))
             best = results[run]

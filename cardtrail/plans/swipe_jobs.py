@@ -18,7 +18,7 @@ from cardtrail.operators import graph as graph_ops
 from cardtrail.operators import paths as path_ops
 from cardtrail.operators import usage as usage_ops
 from cardtrail.operators.sequence import sequence_from_swipes
-from cardtrail.plans.best_route import greedy_route, route_frame, route_pois
+from cardtrail.plans.best_route import greedy_route, route_frame, route_inputs, route_pois
 from cardtrail.session import reliable_checkpoint
 from cardtrail.sources.swipes import clean_keys, clean_swipes
 from cardtrail.sources.tables import read_table
@@ -110,15 +110,27 @@ def complete_poi_pairs(spark, data_dir):
     return path_ops.complete_graph(usage_ops.distinct_pois(load_clean(spark, data_dir)))
 
 
+def _graph_counts(spark, data_dir):
+    """Observed edges and the vocabulary, cut from one aggregate of the sequence.
+
+    Both come from the same aggregation, so Spark computes the sequence once
+    and reuses its exchange for the two parts.
+    """
+    counts = route_inputs(_seq(spark, data_dir)[1])
+    edges = counts.where(F.col("kind") == "e").select(F.col("a").alias("src"), F.col("b").alias("dst"),
+                                                       F.col("n").alias("cnt"))
+    vocab = counts.where(F.col("kind") == "v").select(F.col("a").alias("poi"))
+    return edges, vocab
+
+
 def transition_matrix(spark, data_dir):
-    _, seq = _seq(spark, data_dir)
-    return path_ops.transition_matrix(seq, usage_ops.distinct_pois(seq))
+    edges, vocab = _graph_counts(spark, data_dir)
+    return path_ops.dense_matrix(edges, vocab)
 
 
 def transition_matrix_check(spark, data_dir):
-    _, seq = _seq(spark, data_dir)
-    vocab = usage_ops.distinct_pois(seq)
-    return path_ops.matrix_check(path_ops.transition_matrix(seq, vocab), vocab)
+    edges, vocab = _graph_counts(spark, data_dir)
+    return path_ops.matrix_check(path_ops.dense_matrix(edges, vocab), vocab)
 
 
 def _route_stops(spark, data_dir, route_id: int) -> DataFrame:
@@ -291,8 +303,8 @@ def heavy_edges(spark, data_dir):
 
 
 def poi_neighbourhood(spark, data_dir):
-    _, seq = _seq(spark, data_dir)
-    return graph_ops.neighbourhood(path_ops.edge_counts(seq), usage_ops.distinct_pois(seq))
+    edges, vocab = _graph_counts(spark, data_dir)
+    return graph_ops.neighbourhood(edges, vocab)
 
 
 def node_property_filter(spark, data_dir):

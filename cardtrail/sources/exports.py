@@ -120,17 +120,26 @@ def blank(c: Column) -> Column:
     return c.isNull() | c.rlike(r"^\s*$")
 
 
+def _reason() -> Column:
+    return (F.when(blank(F.col("card_id")), "missing_card")
+            .when(blank(F.col("poi")), "missing_poi")
+            .when(~valid_date(F.col("date")), "bad_date")
+            .when(~valid_time(F.col("time")), "bad_time"))
+
+
 def validation_reasons(lines: DataFrame) -> DataFrame:
     """Every failing line with the first failing check, in order:
     ``missing_card``, ``missing_poi``, ``bad_date``, ``bad_time``."""
-    reason = (F.when(blank(F.col("card_id")), "missing_card")
-              .when(blank(F.col("poi")), "missing_poi")
-              .when(~valid_date(F.col("date")), "bad_date")
-              .when(~valid_time(F.col("time")), "bad_time"))
-    return (skip_processed(lines).select("file_name", "line_no", reason.alias("reason"))
+    return (skip_processed(lines).select("file_name", "line_no", _reason().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every non-processed line as a processed record plus ``reason`` (null when it passes)."""
+    return (normalize_datetime(skip_processed(lines))
+            .select("file_name", "line_no", "card_id", "datetime", "poi", _reason().alias("reason")))
+
+
 def passing_lines(lines: DataFrame) -> DataFrame:
     ok = (~blank(F.col("card_id")) & ~blank(F.col("poi")) & valid_date(F.col("date"))
           & valid_time(F.col("time")))
