@@ -7,10 +7,11 @@ POIs), so the swipes are first reduced to two bounded aggregates:
 * ``per_minute``: swipes per ``(poi, minute)``;
 * ``per_instant``: swipes per ``(poi, exact datetime)``.
 
-Each distinct probe window is split into the whole minutes it covers, which
-join ``per_minute`` on ``(poi, minute)`` with at most one match each, and the
-at most two partial minutes at its edges, which join ``per_instant`` on
-``(poi, minute)`` and apply the exact bounds.  Both are equi-joins whose fan-out
+Each distinct probe window is split into the whole clock hours it covers
+(joined with swipes per ``(poi, hour)``), the loose whole minutes around them
+(joined with ``per_minute``), each with at most one match, and the at most two
+partial minutes at its edges, which join ``per_instant`` on ``(poi, minute)``
+and apply the exact bounds.  Both are equi-joins whose fan-out
 does not grow with the number of swipes, and a probe answered once serves
 every probe row that repeats it.
 """
@@ -25,8 +26,18 @@ from cardtrail.functions.timefmt import clock_label, minute_floor, minute_index,
 PROBE_KEY = ["poi", "probe_time", "radius_minutes"]
 
 
+def _span(a, b):
+    """The integers ``a..b`` as an array; empty when ``a > b``."""
+    return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<long>"))
+
+
 def _window_counts(keys: DataFrame, clean: DataFrame) -> DataFrame:
-    """``keys`` (distinct, non-null ``poi, probe_time, radius_minutes``) with ``people``."""
+    """``keys`` (distinct, non-null ``poi, probe_time, radius_minutes``) with ``people``.
+
+    The whole minutes of a window split into at most 118 loose minutes at its
+    two ends and the whole clock hours between them, so a probe touches
+    O(118 + r/30) aggregate rows whatever its radius ``r``.
+    """
     win = keys.select(*PROBE_KEY,
                       plus_minutes("probe_time", -F.col("radius_minutes")).alias("lo"),
                       plus_minutes("probe_time", F.col("radius_minutes")).alias("hi"))
@@ -34,25 +45,33 @@ def _window_counts(keys: DataFrame, clean: DataFrame) -> DataFrame:
                      (minute_floor("lo") == F.col("lo")).alias("lo_whole"))
     first_full = F.when(F.col("lo_whole"), F.col("m_lo")).otherwise(F.col("m_lo") + 1)
     last_full = F.col("m_hi") - 1
-    full_minutes = F.when(first_full <= last_full, F.sequence(first_full, last_full)) \
-        .otherwise(F.array().cast("array<long>"))
+    h1 = -F.floor(-first_full / 60)
+    h2 = F.floor((last_full + 1) / 60)
+    has_hours = h1 < h2
+    loose = F.when(has_hours, F.concat(_span(first_full, h1 * 60 - 1), _span(h2 * 60, last_full))) \
+        .otherwise(_span(first_full, last_full))
+    hours = F.when(has_hours, _span(h1, h2 - 1)).otherwise(F.array().cast("array<long>"))
     edge_minutes = F.when(~F.col("lo_whole") & (F.col("m_lo") < F.col("m_hi")),
                           F.array(F.col("m_lo"), F.col("m_hi"))).otherwise(F.array(F.col("m_hi")))
 
     per_minute = (clean.groupBy("poi", minute_index("datetime").alias("m"))
                   .agg(F.count(F.lit(1)).alias("n")))
+    per_hour = (per_minute.groupBy("poi", F.floor(F.col("m") / 60).alias("h"))
+                .agg(F.sum("n").alias("n")))
     per_instant = (clean.groupBy("poi", F.col("datetime").alias("ts"))
                    .agg(F.count(F.lit(1)).alias("n"))
                    .withColumn("m", minute_index("ts")))
 
-    full = (win.select(*PROBE_KEY, F.explode(full_minutes).alias("m"))
-            .join(per_minute, ["poi", "m"])
-            .select(*PROBE_KEY, "n"))
+    minutes = (win.select(*PROBE_KEY, F.explode(loose).alias("m"))
+               .join(per_minute, ["poi", "m"]).select(*PROBE_KEY, "n"))
+    whole_hours = (win.select(*PROBE_KEY, F.explode(hours).alias("h"))
+                   .join(per_hour, ["poi", "h"]).select(*PROBE_KEY, "n"))
     edge = (win.select(*PROBE_KEY, "lo", "hi", F.explode(edge_minutes).alias("m"))
             .join(per_instant, ["poi", "m"])
             .where(F.col("ts").between(F.col("lo"), F.col("hi")))
             .select(*PROBE_KEY, "n"))
-    return full.unionByName(edge).groupBy(*PROBE_KEY).agg(F.sum("n").cast("long").alias("people"))
+    return (minutes.unionByName(whole_hours).unionByName(edge)
+            .groupBy(*PROBE_KEY).agg(F.sum("n").cast("long").alias("people")))
 
 
 def crowd_in_window(probes: DataFrame, clean: DataFrame) -> DataFrame:

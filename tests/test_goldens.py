@@ -134,6 +134,9 @@ def test_crowd_window_edges(spark, clean):
         (4, "Q", _ts("09:30"), 30),
         (4, "A", None, 30),
         (5, "A", _ts("09:30") + dt.timedelta(seconds=30), 30),
+        (6, "A", _ts("10:17"), 200),    # spans whole clock hours
+        (7, "C", _ts("+00:00"), 24 * 60),
+        (8, "D", _ts("+09:00") + dt.timedelta(seconds=1), 24 * 60),
     ], "probe_id long, poi string, probe_time timestamp_ntz, radius_minutes int")
     got = rows(crowd.crowd_in_window(probes, clean), "probe_id", "poi", "people")
     brute = {}
@@ -205,3 +208,19 @@ def test_ml_estimator(spark):
     model = KModesEstimator(k=2, init="cao").fit(data)
     out = model.transform(data)
     assert set(out.columns) >= {"cluster", "cost"} and out.count() == 4
+
+
+def test_crowd_long_radii_match_sql(spark):
+    import os
+    from cardtrail.plans.swipe_sql import CROWD_IN_WINDOW_SQL
+    from tests.compare import duck
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    probes = (spark.read.parquet(f"{data_dir}/crowd_probes.parquet")
+              .withColumn("radius_minutes", (F.col("radius_minutes") * (F.col("probe_id") % 41)).cast("int"))
+              .withColumn("probe_time", F.col("probe_time") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
+                                                                                (F.col("probe_id") % 7) * 9.5)))
+    got = crowd.crowd_in_window(probes, clean_swipes(spark.read.parquet(f"{data_dir}/swipes.parquet")))
+    con = duck(data_dir)
+    con.register("crowd_probes_long", probes.toPandas())
+    want = con.execute(CROWD_IN_WINDOW_SQL.replace("FROM crowd_probes p", "FROM crowd_probes_long p")).fetchall()
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want), key=repr)
