@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for export cleaning and validation.
+"""SQL (DuckDB dialect) that states what export cleaning and validation return.
 
 Table ``swipe_exports(file_name, line_no, date, time, poi, u1, card_id,
 activation, u2, u3, duration)`` holds the lines of one export folder.

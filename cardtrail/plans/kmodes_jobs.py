@@ -18,7 +18,7 @@ from cardtrail.sources.tables import read_table
 SEED = 42
 N_SHARDS = 32
 PREDICT_MODE_SET = 3
-# Explicit seed sets are a small reference table read on the driver.
+# Explicit seed sets are a small lookup table read on the driver.
 MAX_SEED_ROWS = 100_000
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic k-modes steps.
+"""SQL (DuckDB dialect) that states what the deterministic k-modes steps return.
 
 Tables: ``category_rows(row_id, features)`` and ``start_modes(mode_set,
 cluster, centroid)``.  Null is its own category (``IS DISTINCT FROM``); mode

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what the swipe jobs compute.
+"""SQL (DuckDB dialect) that states what the swipe jobs compute.
 
 Each constant is a complete query over tables registered under their own
 names (``swipes``, ``crowd_probes``, ``tour_routes``).  Tests run them in

@@ -1,4 +1,4 @@
-"""Queries without reference SQL: flag clustering against plain Python, approximate
+"""Queries without SQL of their result: flag clustering against plain Python, approximate
 statistics against their error bounds, and the one-scan run against the single jobs."""
 
 import math
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardtrail.plans import analysis, approx_jobs, flag_jobs, swipe_jobs, swipe_sql
-from tests import kmodes_reference as ref
+from tests import kmodes_plain as ref
 from tests.compare import duck, spark_rows
 
 

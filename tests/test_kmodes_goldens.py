@@ -9,7 +9,7 @@ from cardtrail.operators import kmodes as km
 from cardtrail.plans import kmodes_jobs
 from cardtrail.plans.ensemble import EnsembleKModes, shard_rows
 from cardtrail.plans.kmodes import KModes, KModesModel, _reseed, cao_seeds, fit_models, huang_seeds, random_seeds
-from tests import kmodes_reference as ref
+from tests import kmodes_plain as ref
 
 FLAGS = ["11000", "11000", "11000", "11100", "10000", "00110", "00110", "00111", "00010"]
 WORDS = ["aax", "aax", "aay", "abx", "bbz", "bcz", "cbz", "bby"]

@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals that SQL in DuckDB, on two data folders."""
+"""Every job that has SQL stating its result equals that SQL in DuckDB, on two data folders."""
 
 import os
 
