@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 from cardtrail.operators import deviations as dev
 from cardtrail.operators import flags
 from cardtrail.operators import usage
-from cardtrail.operators.sequence import sequence_swipes
+from cardtrail.operators.sequence import sequence_from_swipes
 from cardtrail.plans.best_route import greedy_route, route_frame, route_pois
 from cardtrail.plans.kmodes import KModes
 from cardtrail.session import reliable_checkpoint
-from cardtrail.sources.swipes import clean_swipes
 from cardtrail.sources.tables import read_table
 
 
 def run_all(spark, swipes, k: int = 3, max_iter: int = 10) -> dict:
     """All four analyses over one swipe DataFrame; returns their result DataFrames."""
-    seq = reliable_checkpoint(sequence_swipes(clean_swipes(swipes)))
+    seq = reliable_checkpoint(sequence_from_swipes(swipes), "sequence")
     clean = seq.select("card_id", "datetime", "poi")
     results = {"usage_histogram": usage.usage_histogram(clean)}
     vocab = [r["poi"] for r in clean.select("poi").distinct().orderBy("poi").collect()]

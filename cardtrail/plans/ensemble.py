@@ -42,7 +42,7 @@ class EnsembleKModes:
     def fit_shards(self, rows: DataFrame):
         etype = km.element_type_of(rows)
         sharded = shard_rows(rows, self.n_shards, self.id_col)
-        wv = reliable_checkpoint(km.weighted_vectors(sharded, "shard"))
+        wv = reliable_checkpoint(km.weighted_vectors(sharded, "shard"), "shard-vectors", spread=True)
         seeds = random_seeds(wv, self.k, self.seed)
         results = fit_models(wv, seeds, etype, self.max_iter, self.seed)
         modes = [(int(s), c, list(v)) for s, res in sorted(results.items())

@@ -76,7 +76,7 @@ def poi_cluster_sets(spark, data_dir):
     cents = [list(c) for c in ens.centroids]
     while len(cents) < K:
         cents.append([0] * len(vocab))
-    wv = reliable_checkpoint(km.weighted_vectors(rows))
+    wv = reliable_checkpoint(km.weighted_vectors(rows), "flag-vectors", spread=True)
     refined = fit_models(wv, {0: cents}, "int", MAX_ITER, SEED)[0]
     subsets = flags.cluster_subsets(spark, refined.centroids, vocab)
     return refined, subsets, clean, vocab

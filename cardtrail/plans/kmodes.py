@@ -110,7 +110,7 @@ def cao_seeds(wv: DataFrame, k: int, etype: str, model=0, cut_lineage: bool = Tr
     freqs = km.attribute_frequencies(vec, F.col("w"))
     dens = km.density_numerators(vec, freqs, ["features"])
     if cut_lineage:
-        dens = reliable_checkpoint(dens)
+        dens = reliable_checkpoint(dens, "densities", spread=True)
     if dens.limit(k).count() < k:
         raise ValueError(f"fewer than k={k} distinct vectors")
     seeds = [dens.orderBy(F.desc("dens"), F.asc("features")).limit(1).collect()[0]["features"]]
@@ -222,7 +222,7 @@ class KModes:
     def fit(self, rows: DataFrame) -> KModesModel:
         etype = km.element_type_of(rows)
         wv = km.weighted_vectors(rows)
-        wv = reliable_checkpoint(wv) if self.cut_lineage else wv
+        wv = reliable_checkpoint(wv, "vectors", spread=True) if self.cut_lineage else wv
         if isinstance(self.init, (list, tuple)):
             init = {0: [list(v) for v in self.init]}
             widths = {len(v) for v in init[0]}
@@ -241,7 +241,7 @@ class KModes:
             else:
                 seeds = {run: random_seeds(wv, self.k, self.seed + run)[0] for run in range(self.n_init)}
             multi = km.models_for_all(wv, sorted(seeds))
-            multi = reliable_checkpoint(multi) if self.cut_lineage else multi
+            multi = reliable_checkpoint(multi, "vectors", spread=True) if self.cut_lineage else multi
             results = fit_models(multi, seeds, etype, self.max_iter, self.seed)
             run = min(results, key=lambda m: (results[m].cost, m))
             best = results[run]

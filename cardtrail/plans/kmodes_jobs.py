@@ -69,7 +69,7 @@ def cao_densities(spark, data_dir):
 
 
 def _wv(spark, data_dir):
-    return reliable_checkpoint(km.weighted_vectors(load_rows(spark, data_dir)))
+    return reliable_checkpoint(km.weighted_vectors(load_rows(spark, data_dir)), "vectors", spread=True)
 
 
 def cao_seeds_job(spark, data_dir, k: int = 3):
@@ -133,7 +133,7 @@ def clustering_cost(spark, data_dir):
 
 def _shared_wv(spark, data_dir, sets):
     wv = _wv(spark, data_dir)
-    return reliable_checkpoint(km.models_for_all(wv, sorted(sets)))
+    return reliable_checkpoint(km.models_for_all(wv, sorted(sets)), "set-vectors", spread=True)
 
 
 def kmodes_single_pass(spark, data_dir):

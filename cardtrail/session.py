@@ -63,15 +63,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/cardtrail-{name}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df, name: str = "checkpoint"):
+def reliable_checkpoint(df, name: str = "checkpoint", spread: bool = False):
     """Cut lineage by writing ``df`` as a parquet table in the shared checkpoint folder.
 
     The data survives the loss of the executor that computed it, so iterative
     jobs resume from the table instead of recomputing the input; the read-back
-    plan is a plain scan with column pruning and filter pushdown.
+    plan is a plain scan with column pruning and filter pushdown.  With
+    ``spread`` the table is written as at least one file per default task
+    slot, so that every later pass over it (an iterative fit reads it once
+    per round) runs on all cores.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if spread:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
