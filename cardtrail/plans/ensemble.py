@@ -40,6 +40,10 @@ class EnsembleKModes:
         self.merge_init, self.id_col = merge_init, id_col
 
     def fit_shards(self, rows: DataFrame):
+        modes, etype, _ = self._fit_shards(rows)
+        return modes, etype
+
+    def _fit_shards(self, rows: DataFrame):
         etype = km.element_type_of(rows)
         sharded = shard_rows(rows, self.n_shards, self.id_col)
         wv = reliable_checkpoint(km.weighted_vectors(sharded, "shard"), "shard-vectors", spread=True)
@@ -47,7 +51,7 @@ class EnsembleKModes:
         results = fit_models(wv, seeds, etype, self.max_iter, self.seed)
         modes = [(int(s), c, list(v)) for s, res in sorted(results.items())
                  for c, v in enumerate(res.centroids)]
-        return modes, etype
+        return modes, etype, wv
 
     def merge(self, spark, modes, etype):
         """Cluster the shard modes; returns (centroids, merge_cost, avg_cost)."""
@@ -63,6 +67,10 @@ class EnsembleKModes:
         return fitted.centroids, cost, cost / max(len(modes), 1)
 
     def fit(self, rows: DataFrame) -> EnsembleKModesModel:
-        modes, etype = self.fit_shards(rows)
+        """Fit both levels; the model keeps its final modes and the mean cost over all rows."""
+        modes, etype, wv = self._fit_shards(rows)
         centroids, merge_cost, avg_cost = self.merge(rows.sparkSession, modes, etype)
-        return EnsembleKModesModel(centroids, etype, modes, merge_cost, avg_cost)
+        scored = km.assign_rows(wv, centroids, etype)
+        total, n = scored.agg(F.sum(F.col("cost") * F.col("w")), F.sum("w")).collect()[0]
+        mean_cost = float(total) / n if n else None
+        return EnsembleKModesModel(centroids, etype, modes, merge_cost, avg_cost, mean_cost)

@@ -208,6 +208,21 @@ class KModesModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.transform(rows)
 
+    def save(self, spark, path: str) -> None:
+        """Write the centroids and costs as one JSON line (fails if ``path`` exists)."""
+        import json
+        doc = {"centroids": self.centroids, "element_type": self.element_type, "cost": self.cost,
+               "n_iter": self.n_iter, "mean_cost": getattr(self, "mean_cost", None)}
+        spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.text(path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> "KModesModel":
+        import json
+        doc = json.loads(spark.read.text(path).collect()[0]["value"])
+        model = cls(doc["centroids"], doc["element_type"], doc["cost"], doc["n_iter"])
+        model.mean_cost = doc.get("mean_cost")
+        return model
+
 
 class KModes:
     """Batch k-modes with Cao, Huang, random or explicit seeding."""

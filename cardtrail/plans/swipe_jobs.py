@@ -19,7 +19,7 @@ from cardtrail.operators import paths as path_ops
 from cardtrail.operators import usage as usage_ops
 from cardtrail.operators.sequence import sequence_from_swipes
 from cardtrail.plans.best_route import greedy_route, route_frame, route_inputs, route_pois
-from cardtrail.session import reliable_checkpoint
+from cardtrail.session import reliable_checkpoint, scratch_path
 from cardtrail.sources.swipes import clean_keys, clean_swipes
 from cardtrail.sources.tables import read_table
 
@@ -170,13 +170,18 @@ def transition_travel_times(spark, data_dir):
 
 
 def transition_count_export(spark, data_dir, output_dir: str | None = None):
-    """Observed transition counts; with ``output_dir``, also written as result files."""
-    clean, seq = _seq(spark, data_dir)
+    """Observed transition counts, also written as headerless result files.
+
+    ``output_dir/edges`` gets the edges and ``output_dir/first_stops`` the
+    first-stop counts, most common first; a new scratch folder is used when no
+    folder is given, and an existing output path makes the write fail.
+    """
+    from cardtrail.sources.results import result_csv_sink
+    seq = reliable_checkpoint(_seq(spark, data_dir)[1], "sequence")
     edges = path_ops.edge_counts(seq)
-    if output_dir:
-        from cardtrail.sources.results import result_csv_sink
-        result_csv_sink(edges, f"{output_dir}/edges")
-        result_csv_sink(path_ops.first_poi_counts(seq), f"{output_dir}/first_stops")
+    out = output_dir or scratch_path(spark, "transition-export")
+    result_csv_sink(edges, f"{out}/edges")
+    result_csv_sink(path_ops.first_poi_counts(seq).coalesce(1), f"{out}/first_stops")
     return edges
 
 
@@ -253,11 +258,13 @@ def crowd_in_window(spark, data_dir):
 
 def crowd_difference_report(spark, data_dir, output_path: str | None = None):
     """Per deviating card, crowd at the skipped POI minus crowd where it went."""
+    from cardtrail.sources.results import result_csv_sink
     clean, seq, route = _route_and_seq(spark, data_dir)
-    out = crowd_ops.crowd_difference(dev.deviation_steps(seq, route), dev.first_arrival(clean), clean)
-    if output_path:
-        from cardtrail.sources.results import result_csv_sink
-        result_csv_sink(out.select("from_poi", "dest", "time", "difference"), output_path)
+    out = reliable_checkpoint(
+        crowd_ops.crowd_difference(dev.deviation_steps(seq, route), dev.first_arrival(clean), clean),
+        "crowd-difference")
+    result_csv_sink(out.select("from_poi", "dest", "time", "difference"),
+                    output_path or scratch_path(spark, "crowd-difference-csv"))
     return out
 
 
@@ -284,9 +291,19 @@ def tour_deviation_deltas(spark, data_dir):
 
 # ---- graph view -------------------------------------------------------------
 
-def graph_view_tables(spark, data_dir):
+def graph_view_tables(spark, data_dir, results_dir: str | None = None):
+    """Edges of the graph view, flagged when they lie on the best route.
+
+    The edges are read back from the saved transition-count result files,
+    every part file of the folder (written first when no folder is given).
+    """
+    from cardtrail.sources.results import EDGE_SCHEMA, result_csv_scan, result_csv_sink
     clean, seq, route = _route_and_seq(spark, data_dir)
-    return graph_ops.flag_route_edges(path_ops.edge_counts(seq), route)
+    if results_dir is None:
+        results_dir = scratch_path(spark, "graph-results")
+        result_csv_sink(path_ops.edge_counts(seq), f"{results_dir}/edges")
+    edges = result_csv_scan(spark, f"{results_dir}/edges", EDGE_SCHEMA)
+    return graph_ops.flag_route_edges(edges, route)
 
 
 def graph_nodes(spark, data_dir):

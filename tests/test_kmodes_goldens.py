@@ -130,6 +130,13 @@ def test_restarts_and_ensemble_are_near_the_deterministic_fit(spark, category):
     assert en.count() == len(rows)
     mean = en.agg(F.avg("cost")).collect()[0][0]
     assert mean <= 1.10 * cost3 / len(rows)
+    model = EnsembleKModes(k=3, max_iter=10, n_shards=32, seed=42).fit(kmodes_jobs.load_rows(spark, data_dir))
+    assert abs(model.mean_cost - mean) < 1e-9
+    import tempfile
+    path = tempfile.mkdtemp(prefix="model-") + "/model"
+    model.save(spark, path)
+    again = KModesModel.load(spark, path)
+    assert again.centroids == model.centroids and abs(again.mean_cost - mean) < 1e-9
     one = EnsembleKModes(k=3, n_shards=1, seed=1).fit(kmodes_jobs.load_rows(spark, data_dir))
     assert len(one.centroids) == 3 and one.merge_cost == 0
 
