@@ -51,14 +51,12 @@ def sequence_swipes(clean: DataFrame) -> DataFrame:
 
 def _sequence(clean: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("card_id", "day").orderBy("datetime")
-    whole_day = Window.partitionBy("card_id", "day")
     per_swipe = (clean
                  .select("*",
                          (F.row_number().over(in_day) - 1).alias("i_day"),
                          F.lag("poi").over(in_day).alias("prev_in_day"),
                          F.lead("poi").over(in_day).alias("next_in_day"),
                          F.lead("datetime").over(in_day).alias("next_time_in_day"),
-                         F.count(F.lit(1)).over(whole_day).alias("n_day"),
                          F.first("poi").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
                          .alias("first_in_day"),
                          F.first("datetime").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
@@ -67,7 +65,7 @@ def _sequence(clean: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("card_id").orderBy("day")
     days = (per_swipe.where(F.col("next_in_day").isNull())
             .select("card_id", "day",
-                    F.coalesce(F.sum("n_day").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+                    F.coalesce(F.sum(F.col("i_day") + 1).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
                                F.lit(0)).alias("offset"),
                     F.lag("poi").over(by_day).alias("prev_day_last"),
                     F.lead("first_in_day").over(by_day).alias("next_day_first"),

@@ -153,7 +153,7 @@ def huang_seeds(wv: DataFrame, k: int, etype: str, seed: int, runs: int = 1, mod
     draws = [(run, i, j, rng.random() * total) for run in range(runs) for i in range(k) for j in range(width)]
     spark = wv.sparkSession
     dr = spark.createDataFrame(draws, "run int, draft int, attr int, u double")
-    picked = (dr.join(F.broadcast(spans), "attr")
+    picked = (dr.join(spans, "attr")
               .where((F.col("u") >= F.col("lo")) & (F.col("u") < F.col("hi")))
               .select("run", "draft", "attr", "value").collect())
     drafts: dict = {}
