@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 
 NS_PER_HOUR = 3_600_000_000_000
@@ -27,12 +28,17 @@ EARLY_STATE_SCHEMA = "ts array<long>, lat array<long>, poi array<string>, rec ar
 DELTA_COLUMNS = ["kind", "card_id", "day", "slot", "a", "b", "n", "version", "delta"]
 
 
+NAT = -(2 ** 63)
+
+
 def _rows(rows):
+    """Delta rows as a DataFrame; ``slot`` values are int64 nanoseconds or None."""
     if not rows:
         return pd.DataFrame({c: pd.Series(dtype="object") for c in DELTA_COLUMNS})
-    df = pd.DataFrame(rows, columns=DELTA_COLUMNS)
-    df["slot"] = pd.to_datetime(df["slot"])
-    return df
+    cols = list(zip(*rows))
+    data = {c: np.array(v, dtype=object) for c, v in zip(DELTA_COLUMNS, cols)}
+    data["slot"] = np.array([NAT if v is None else v for v in cols[3]], dtype="int64").view("datetime64[ns]")
+    return pd.DataFrame(data, copy=False)
 
 
 def _merge(cur: dict, pdf: pd.DataFrame):
@@ -61,7 +67,7 @@ def card_day_updates(key, pdfs, state):
         return
     out = []
     for t, (_, p) in cur.items():
-        slot = pd.Timestamp(t - t % NS_PER_HOUR)
+        slot = t - t % NS_PER_HOUR
         before = old.get(t)
         if before is None:
             out.append(("occ", None, None, slot, p, None, None, None, 1))
@@ -163,9 +169,9 @@ def first_deviation_updates(route: list[str], end: str = "END"):
             return
         out = []
         if old_rec[0]:
-            out.append(("dev", None, None, pd.Timestamp(old_rec[1]), old_rec[0][0], old_rec[0][1], None, None, -1))
+            out.append(("dev", None, None, old_rec[1], old_rec[0][0], old_rec[0][1], None, None, -1))
         if new_rec[0]:
-            out.append(("dev", None, None, pd.Timestamp(new_rec[1]), new_rec[0][0], new_rec[0][1], None, None, 1))
+            out.append(("dev", None, None, new_rec[1], new_rec[0][0], new_rec[0][1], None, None, 1))
         yield _rows(out)
 
     return fn
