@@ -9,6 +9,11 @@ POI, over manifest batches only.
 Loading is idempotent and resumable: a batch already in the manifest is
 skipped; a batch whose write was interrupted before its manifest entry is
 written again and replaces its own partition, so nothing is lost or doubled.
+
+Compaction keeps reads from growing with the number of loads: the resolved
+table (with each row's load time) is written as one new batch, and a single
+manifest append marks every earlier batch as superseded by it.  If the run
+stops before that append, the earlier batches simply stay in force.
 """
 
 from __future__ import annotations
@@ -33,18 +38,30 @@ class SwipeStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
-    def loaded_batches(self) -> DataFrame:
+    def _manifest(self) -> DataFrame:
         if not self._exists(self.manifest_path):
-            return self.spark.createDataFrame([], "batch string")
-        return self.spark.read.parquet(self.manifest_path)
+            return self.spark.createDataFrame([], "batch string, superseded_by string")
+        return self.spark.read.schema("batch string, superseded_by string").parquet(self.manifest_path)
+
+    def loaded_batches(self) -> DataFrame:
+        """Every batch ever loaded (compacted ones included)."""
+        return self._manifest().select("batch").distinct()
+
+    def active_batches(self) -> DataFrame:
+        """Batches whose rows are read: loaded and not superseded by a compaction."""
+        m = self._manifest()
+        gone = m.where(F.col("superseded_by").isNotNull()).select("batch")
+        return m.select("batch").distinct().join(gone, "batch", "left_anti")
 
     def _write(self, rows: DataFrame, names: list[str]) -> None:
         rows = (rows.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull()
                            & F.col("poi").isNotNull())
                 .select("card_id", "datetime", "poi", "loaded_at", "batch").distinct())
-        (rows.write.mode("overwrite")
+        # Rebalancing by batch gives each batch few files, while adaptive
+        # execution splits a batch too large for one task.
+        (rows.hint("rebalance", "batch").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.data_path))
-        (self.spark.createDataFrame([(n,) for n in names], "batch string")
+        (self.spark.createDataFrame([(n, None) for n in names], "batch string, superseded_by string")
          .write.mode("append").parquet(self.manifest_path))
 
     def load(self, swipes: DataFrame) -> list:
@@ -60,10 +77,32 @@ class SwipeStore:
         """Load ``rows`` as one named batch, replacing any earlier attempt of it."""
         self._write(rows.withColumn("batch", F.lit(name)), [name])
 
+    def _active_rows(self) -> DataFrame:
+        rows = self.spark.read.parquet(self.data_path)
+        return rows.join(self.active_batches(), "batch", "left_semi")
+
     def table(self) -> DataFrame:
         """The stored swipes: one row per ``(card_id, datetime)``."""
         if not self._exists(self.data_path):
             return self.spark.createDataFrame([], "card_id string, datetime timestamp_ntz, poi string")
-        rows = self.spark.read.parquet(self.data_path)
-        rows = rows.join(self.loaded_batches().distinct(), "batch", "left_semi")
-        return clean_swipes(rows)
+        return clean_swipes(self._active_rows())
+
+    def compact(self) -> str | None:
+        """Rewrite the active batches as one resolved batch; returns its name."""
+        import uuid
+        if not self._exists(self.data_path):
+            return None
+        active = [r["batch"] for r in self.active_batches().collect()]
+        if len(active) <= 1:
+            return None
+        rows = self._active_rows()
+        resolved = (rows.groupBy("card_id", "datetime")
+                    .agg(F.max(F.struct("loaded_at", "poi")).alias("w"))
+                    .select("card_id", "datetime", F.col("w.poi").alias("poi"), F.col("w.loaded_at").alias("loaded_at")))
+        name = f"compact-{uuid.uuid4().hex}"
+        (resolved.withColumn("batch", F.lit(name)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.data_path))
+        entries = [(name, None)] + [(b, name) for b in active]
+        (self.spark.createDataFrame(entries, "batch string, superseded_by string")
+         .write.mode("append").parquet(self.manifest_path))
+        return name

@@ -90,3 +90,21 @@ def test_store_resumes_without_doubling(spark):
     assert store.load(first.unionByName(second)) == []
     got = sorted((r["card_id"], r["poi"]) for r in store.table().collect())
     assert got == [("c1", "Z"), ("c2", "B")]
+
+
+def test_store_compaction_keeps_the_table(spark):
+    t = dt.datetime(2020, 1, 1, 9)
+    store = SwipeStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.load(_swipes(spark, [("c1", t, "A", "f1", dt.datetime(2021, 1, 1)),
+                               ("c2", t, "B", "f1", dt.datetime(2021, 1, 1))]))
+    store.load(_swipes(spark, [("c1", t, "Z", "f2", dt.datetime(2022, 1, 1))]))
+    before = sorted(map(tuple, store.table().collect()))
+    name = store.compact()
+    assert name and sorted(map(tuple, store.table().collect())) == before
+    assert [r["batch"] for r in store.active_batches().collect()] == [name]
+    # An older load of a key arriving after compaction still loses to the newer row.
+    store.load(_swipes(spark, [("c1", t, "Q", "f0", dt.datetime(2020, 1, 1)),
+                               ("c3", t, "C", "f0", dt.datetime(2020, 1, 1))]))
+    got = sorted((r["card_id"], r["poi"]) for r in store.table().collect())
+    assert got == [("c1", "Z"), ("c2", "B"), ("c3", "C")]
+    assert store.load(_swipes(spark, [("c1", t, "A", "f1", dt.datetime(2021, 1, 1))])) == []
