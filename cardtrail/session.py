@@ -85,7 +85,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would).
 
     Needed by the pandas-based stateful functions; harmless where the package
-    is installed on every executor.  Done once per Spark context.
+    is installed on every executor.  Done once per Spark context.  The archive
+    is built on the driver and handed to ``addPyFile``, which serves it to the
+    executors itself; no executor reads the driver's folder.
     """
     import os
     import zipfile
