@@ -194,7 +194,8 @@ def _route_and_seq(spark, data_dir):
     written once to the shared checkpoint folder and read twice, instead of
     cleaning and ordering the swipes twice.
     """
-    seq = reliable_checkpoint(sequence_from_swipes(read_table(spark, data_dir, "swipes")), "sequence")
+    seq = reliable_checkpoint(sequence_from_swipes(read_table(spark, data_dir, "swipes"))
+                              .select("card_id", "datetime", "poi", "pos", "prev_poi", "next_poi"), "sequence")
     clean = seq.select("card_id", "datetime", "poi")
     return clean, seq, route_pois(greedy_route(clean, seq))
 
