@@ -22,7 +22,8 @@ from cardtrail.sources.tables import read_table
 
 def run_all(spark, swipes, k: int = 3, max_iter: int = 10) -> dict:
     """All four analyses over one swipe DataFrame; returns their result DataFrames."""
-    seq = reliable_checkpoint(sequence_from_swipes(swipes), "sequence")
+    seq = reliable_checkpoint(sequence_from_swipes(swipes)
+                              .select("card_id", "datetime", "poi", "pos", "prev_poi", "next_poi"), "sequence")
     clean = seq.select("card_id", "datetime", "poi")
     results = {"usage_histogram": usage.usage_histogram(clean)}
     vocab = [r["poi"] for r in clean.select("poi").distinct().orderBy("poi").collect()]
