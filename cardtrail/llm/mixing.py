@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from cardtrail.llm.shared import saved, word_count
 from cardtrail.sources.tables import read_table
 
-GROUP_ROWS = 20_000  # documents that one task rounds together
+GROUP_ROWS = 2_000  # documents that one task rounds together
 
 
 def source_targets(units: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
