@@ -42,6 +42,8 @@ def grouped_positions(term: np.ndarray, doc: np.ndarray, n_terms: int) -> tuple[
 def added_up(rows: DataFrame, weigh: Callable[[], Callable[[pa.RecordBatch], np.ndarray]]) -> DataFrame:
     """``chunk, docs, sums`` for rows of ``chunk, docs`` and what ``weigh`` reads.
 
+    A column ``times`` says in one byte how often each position counts.
+
     ``weigh()`` is called once for each task and returns a function that gives
     the weight of each row of a batch.
     """
@@ -72,7 +74,10 @@ def added_up(rows: DataFrame, weigh: Callable[[], Callable[[pa.RecordBatch], np.
             lengths = np.array([len(x) // 2 for x in docs])
             chunk = np.array([place[x] for x in b["chunk"].to_pylist()], dtype=np.int64)
             at = (np.repeat(chunk, lengths) << 16) | np.frombuffer(b"".join(docs), dtype="<u2")
-            held.append(pd.Series(np.repeat(weights, lengths), index=at).groupby(level=0, sort=False).sum())
+            amount = np.repeat(weights, lengths)
+            if "times" in b.schema.names:
+                amount = amount * np.frombuffer(b"".join(b["times"].to_pylist()), dtype=np.uint8)
+            held.append(pd.Series(amount, index=at).groupby(level=0, sort=False).sum())
             size += len(held[-1])
             if size > FLUSH:
                 held = [pd.concat(held).groupby(level=0, sort=False).sum()]

@@ -35,6 +35,7 @@ SLICE = 4_000_000  # bytes handled at once
 MERGE_BYTES = 2_000_000  # samples merged at once, unless one anchor has more
 SHARDS = 4
 HOT = 50_000  # an anchor with more samples is too much for one task; its strings are compared by hash instead
+COPY = -1  # stands for the hashes of an anchor known to be a copy
 END, LAST = 0xFF, 0xFE  # never occur in UTF-8
 
 
@@ -106,9 +107,16 @@ def _anchor_rows(length: int):
                 high = np.minimum(ends[text], at + length)
                 around = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(low.tolist(), high.tolist())), dtype=np.uint64, count=len(at))
                 sides = _sides(data, at, low, high, length)
+                key, around, doc, place = key.view(np.int64), around.view(np.int64), ids[first:last][text], (low - begin) * 256 + high - low
+                # A copy of something earlier in this slice needs no comparison any more: it is dealt out by its place.
+                order = np.lexsort((place, doc, around, key))
+                k, a, d, p = key[order], around[order], doc[order], place[order]
+                new = np.concatenate([[True], (k[1:] != k[:-1]) | (a[1:] != a[:-1])])[:len(k)]
+                base = np.maximum.accumulate(np.where(new, np.arange(len(k)), 0)) if len(k) else order
+                copy = order[(d != d[base]) | (p != p[base])]
+                sides[copy], key[copy] = COPY, place[copy] * 1_000_003 + doc[copy]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids[first:last][text]), pa.array((low - begin) * 256 + high - low),
-                     pa.array(sides)], names=["anchor", "around", "doc", "place", "sides"])
+                    [pa.array(key), pa.array(around), pa.array(doc), pa.array(place), pa.array(sides)], names=["anchor", "around", "doc", "place", "sides"])
                 first = last
     return run
 
@@ -120,7 +128,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
         new = new_anchor | np.concatenate([[True], around[1:] != around[:-1]])
         first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        later = (doc != doc[first]) | (place != place[first])
+        later = (doc != doc[first]) | (place != place[first]) | (sides == COPY)
         group = np.cumsum(new_anchor) - 1
         kinds = np.zeros(len(rows), dtype=np.int64)
         firsts = np.flatnonzero(new)
