@@ -27,7 +27,7 @@ TRUSTED_DOCS = 20_000  # trusted documents the model learns from, at most, chose
 QUANTILE = 0.995  # of trusted texts' surprise, by language
 MARGIN = 0.05  # nats a character above that quantile that are still fine
 PRIOR = 200  # characters of average text that stand beside every text, so that short ones aren't judged by chance
-SLICE = 6_000_000  # characters handled at once
+SLICE = 2_500_000  # characters handled at once
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:

@@ -12,7 +12,7 @@ import unicodedata
 
 import numpy as np
 
-MOST_WORDS = 300_000  # remembered words; the memory is emptied beyond that, results stay the same
+MOST_WORDS = 150_000  # remembered words; the memory is emptied beyond that, results stay the same
 # Python splits at these control characters, tokenizers do not.
 CONTROLS = re.compile("[\x1c-\x1f]")
 MARKS = frozenset(".,!?;:")
