@@ -48,26 +48,33 @@ def _sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(x[:len(x) - (width - step)], x[width - step:]) if width > step else x
 
 
+def marked(small: np.ndarray, ends: np.ndarray, length: int, span: int) -> np.ndarray:
+    """Positions whose number (from 1) is the smallest of some ``span`` neighbours in one text.
+
+    ``ends`` says where texts end that lie end to end; a run of ``span`` numbers
+    stands for ``length`` items of text, all of which must be inside.
+    """
+    least = _sliding(small, span, np.minimum)
+    starts = np.concatenate([[0], ends[:-1]])
+    inside = np.zeros(int(ends[-1]) + 1, dtype=np.int32)
+    long = ends - starts >= length
+    np.add.at(inside, starts[long], 1)
+    np.add.at(inside, ends[long] - length + 1, -1)
+    least[np.cumsum(inside)[:len(least)] == 0] = 0
+    none = np.zeros(span - 1, dtype=small.dtype)
+    return np.flatnonzero(_sliding(np.concatenate([none, least, none]), span, np.maximum)[:len(small)] == small)
+
+
 def anchors(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of texts that lie end to end in ``data``."""
-    span = length - ANCHOR + 1  # anchors that fit a string
     if len(data) < length:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-    at = lambda k, n: np.ndarray((n,), dtype="<u8", buffer=data, strides=(1,), offset=k)
     n = len(data) - ANCHOR + 1
-    whole = at(0, n) * np.uint64(0x9E3779B97F4A7C15) + at(8, n) * np.uint64(0xC2B2AE3D27D4EB4F)
+    at = lambda k: np.ndarray((n,), dtype="<u8", buffer=data, strides=(1,), offset=k)
+    whole = at(0) * np.uint64(0x9E3779B97F4A7C15) + at(8) * np.uint64(0xC2B2AE3D27D4EB4F)
     whole ^= whole >> np.uint64(29)
     whole *= np.uint64(0xBF58476D1CE4E5B9)
-    small = (whole >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    least = _sliding(small, span, np.minimum)
-    starts = np.concatenate([[0], ends[:-1]])
-    inside = np.zeros(len(data) + 1, dtype=np.int32)  # strings that do not leave their text
-    long = ends - starts >= length
-    np.add.at(inside, starts[long], 1)
-    np.add.at(inside, ends[long] - length + 1, -1)
-    least[np.cumsum(inside)[:len(least)] == 0] = 0
-    padded = np.concatenate([np.zeros(span - 1, dtype=np.uint32), least, np.zeros(span - 1, dtype=np.uint32)])
-    found = np.flatnonzero(_sliding(padded, span, np.maximum)[:n] == small)
+    found = marked((whole >> np.uint64(32)).astype(np.uint32) | np.uint32(1), ends, length, length - ANCHOR + 1)
     return found, whole[found]
 
 
