@@ -19,13 +19,9 @@ from cardtrail.functions.timefmt import clock_label, hour_floor
 
 END = "END"
 START = "start"
-# Routes are array literals in the plan; longer lists belong in a table.
-MAX_ROUTE_LITERAL = 100_000
 
 
 def route_literal(route: list[str]) -> Column:
-    if len(route) > MAX_ROUTE_LITERAL:
-        raise ValueError(f"route of {len(route)} stops is too long for a literal")
     return json_literal(list(route), "array<string>")
 
 

@@ -17,16 +17,9 @@ def visited_sets(clean: DataFrame) -> DataFrame:
     return clean.groupBy("card_id").agg(F.collect_set("poi").alias("seen"))
 
 
-# Flags are one column per POI; vocabularies beyond this size are refused.
-MAX_POIS = 100_000
-
-
 def vocabulary_of(sets: DataFrame) -> list[str]:
-    """The sorted POI names found in visited sets (P values, at most ``MAX_POIS``)."""
-    pois = (sets.select(F.explode("seen").alias("poi")).distinct().orderBy("poi")
-            .limit(MAX_POIS + 1).collect())
-    if len(pois) > MAX_POIS:
-        raise ValueError(f"more than {MAX_POIS} distinct POIs; per-card flags would be too wide")
+    """The sorted POI names found in visited sets (P values)."""
+    pois = (sets.select(F.explode("seen").alias("poi")).distinct().orderBy("poi").collect())
     return [r["poi"] for r in pois]
 
 

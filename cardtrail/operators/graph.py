@@ -41,20 +41,14 @@ def route_list_pairs(route: list[str]) -> list[tuple[str, str]]:
     return sorted({(a, b) for a, b in zip(route, route[1:])})
 
 
-# A route of at most this many stops is shipped to every task with the edges.
-MAX_BROADCAST_STOPS = 100_000
-
-
 def flag_route_edges(edges: DataFrame, route: list[str]) -> DataFrame:
     """Every edge with ``on_route``: true when it joins two consecutive route stops.
 
-    The route pairs are a table of at most P rows, broadcast to the edge side.
+    The route pairs are a table of at most P rows.
     """
     spark = edges.sparkSession
     schema = T.StructType([T.StructField("src", T.StringType()), T.StructField("dst", T.StringType())])
     pairs = spark.createDataFrame(route_list_pairs(route), schema).withColumn("on_route", F.lit(True))
-    if len(route) <= MAX_BROADCAST_STOPS:
-        pairs = F.broadcast(pairs)
     return (edges.join(pairs, ["src", "dst"], "left")
             .select("src", "dst", "cnt", F.coalesce("on_route", F.lit(False)).alias("on_route")))
 

@@ -16,15 +16,11 @@ from cardtrail.functions.matching import json_literal
 from cardtrail.functions.timefmt import hour_floor
 from cardtrail.operators.deviations import END
 
-MAX_TOUR_STOPS = 100_000
 
-
-def collect_tours(routes: DataFrame, max_stops: int = MAX_TOUR_STOPS) -> dict[int, list[str]]:
+def collect_tours(routes: DataFrame) -> dict[int, list[str]]:
     """``{route_id: stops in step order}``; repeated rows collapse, gaps in steps are allowed."""
     stops = routes.select("route_id", "step", "poi").distinct()
-    rows = stops.limit(max_stops + 1).collect()
-    if len(rows) > max_stops:
-        raise ValueError(f"more than {max_stops} itinerary stops; keep itineraries in a table join")
+    rows = stops.collect()  # published itineraries: they do not grow with the swipes
     tours: dict[int, list[tuple[int, str]]] = {}
     for r in rows:
         tours.setdefault(r["route_id"], []).append((r["step"], r["poi"]))

@@ -4,9 +4,7 @@ Start at the POI that begins the most itineraries, then repeatedly move to
 the unvisited POI reached most often from the current one.  All work that
 grows with the data (first stops and transition counts) runs on Spark and
 leaves at most P² rows, P being the number of distinct POIs.  The walk itself
-is sequential: below ``local_edge_limit`` observed edges it runs on the
-driver over the collected counts, above it every step is a Spark top-1 query
-over the persisted edge table.
+is sequential: every step is a top-1 query over the written edge counts.
 """
 
 from __future__ import annotations
@@ -15,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtrail.operators.paths import best_first_poi, edge_counts
-from cardtrail.operators.usage import distinct_pois
+from cardtrail.operators.paths import dense_matrix
+from cardtrail.session import reliable_checkpoint
 
 ROUTE_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType(), False),
@@ -24,30 +22,7 @@ ROUTE_SCHEMA = T.StructType([
     T.StructField("score", T.LongType(), True),
 ])
 
-DEFAULT_EDGE_LIMIT = 1_000_000
-
-
-def _walk_local(start: str, pois: list[str], counts: dict, observed_only: bool):
-    route = [(0, start, None)]
-    seen = {start}
-    current = start
-    remaining = sorted(set(pois) - seen)
-    while remaining:
-        best, best_cnt = None, -1
-        for v in remaining:
-            c = counts.get((current, v), 0)
-            if c > best_cnt:
-                best, best_cnt = v, c
-        if observed_only and best_cnt <= 0:
-            break
-        route.append((len(route), best, int(best_cnt)))
-        seen.add(best)
-        remaining.remove(best)
-        current = best
-    return route
-
-
-def _walk_spark(start: str, edges: DataFrame, vocab: DataFrame, observed_only: bool):
+def _walk(start: str, edges: DataFrame, vocab: DataFrame, observed_only: bool):
     route = [(0, start, None)]
     visited = [start]
     current = start
@@ -86,43 +61,27 @@ def route_inputs(seq: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def dense_matrix_size(pois: list[str], counts: dict) -> int:
-    """Rows of the dense matrix built from the vocabulary and the observed edges:
-    every ordered vocabulary pair, plus any observed edge outside it."""
-    vocab = set(pois)
-    outside = sum(1 for (a, b) in counts if a not in vocab or b not in vocab)
-    return len(vocab) ** 2 + outside
+def require_full_matrix(edges: DataFrame, vocab: DataFrame) -> None:
+    """Refuse transition counts whose dense matrix does not hold exactly P² pairs."""
+    n_pairs, n_pois = dense_matrix(edges, vocab).count(), vocab.count()
+    if n_pairs != n_pois ** 2:
+        raise RuntimeError(f"transition matrix has {n_pairs} rows for {n_pois} POIs")
 
 
-def greedy_route(clean: DataFrame, seq: DataFrame, observed_only: bool = False,
-                 local_edge_limit: int = DEFAULT_EDGE_LIMIT, check_matrix: bool = False) -> list[tuple]:
+def greedy_route(clean: DataFrame, seq: DataFrame, observed_only: bool = False, check_matrix: bool = False) -> list[tuple]:
     """The route as a list of ``(step, poi, score)``; empty when there are no swipes.
 
-    With ``check_matrix`` the dense transition matrix must hold exactly P²
-    pairs, or the walk is refused.
+    The counted transitions stay in Spark; each step fetches one row. With
+    ``check_matrix`` the dense transition matrix must hold exactly P² pairs, or
+    the walk is refused.
     """
-    rows = route_inputs(seq).limit(local_edge_limit + 1).collect()
-    if len(rows) <= local_edge_limit:
-        firsts = {r["a"]: int(r["n"]) for r in rows if r["kind"] == "f"}
-        counts = {(r["a"], r["b"]): int(r["n"]) for r in rows if r["kind"] == "e"}
-        pois = [r["a"] for r in rows if r["kind"] == "v"]
-        n_matrix = dense_matrix_size(pois, counts)
-        if check_matrix and n_matrix != len(pois) ** 2:
-            raise RuntimeError(f"transition matrix has {n_matrix} rows for {len(pois)} POIs")
-        if not firsts:
-            return []
-        start = min(firsts, key=lambda p: (-firsts[p], p))
-        return _walk_local(start, pois, counts, observed_only)
-    top = best_first_poi(seq).collect()
-    if not top:
-        return []
-    edges = edge_counts(seq).persist()
-    vocab = distinct_pois(clean).persist()
-    try:
-        return _walk_spark(top[0]["first_poi"], edges, vocab, observed_only)
-    finally:
-        edges.unpersist()
-        vocab.unpersist()
+    counted = reliable_checkpoint(route_inputs(seq), "route-inputs")
+    edges = counted.where("kind = 'e'").select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("n").alias("cnt"))
+    vocab = counted.where("kind = 'v'").select(F.col("a").alias("poi"))
+    if check_matrix:
+        require_full_matrix(edges, vocab)
+    start = counted.where("kind = 'f'").orderBy(F.desc("n"), "a").first()
+    return _walk(start["a"], edges, vocab, observed_only) if start else []
 
 
 def route_frame(spark: SparkSession, route: list[tuple]) -> DataFrame:

@@ -18,8 +18,6 @@ from cardtrail.sources.tables import read_table
 SEED = 42
 N_SHARDS = 32
 PREDICT_MODE_SET = 3
-# Explicit seed sets are a small lookup table read on the driver.
-MAX_SEED_ROWS = 100_000
 
 
 def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +27,7 @@ def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_mode_sets(spark: SparkSession, data_dir: str) -> dict:
     """``{mode_set: [centroid per cluster]}`` from ``start_modes`` (copies collapse)."""
     rows = (read_table(spark, data_dir, "start_modes").select("mode_set", "cluster", "centroid")
-            .dropDuplicates(["mode_set", "cluster"]).limit(MAX_SEED_ROWS + 1).collect())
-    if len(rows) > MAX_SEED_ROWS:
-        raise ValueError(f"more than {MAX_SEED_ROWS} seed centroids; seed sets are meant to be small")
+            .dropDuplicates(["mode_set", "cluster"]).collect())  # starting modes do not grow with the rows
     sets: dict = {}
     for r in rows:
         sets.setdefault(int(r["mode_set"]), {})[int(r["cluster"])] = list(r["centroid"])

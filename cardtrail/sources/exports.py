@@ -22,6 +22,8 @@ PROCESSED_SCHEMA = T.StructType([
     T.StructField("poi", T.StringType()),
 ])
 PROCESSED_PREFIX = "processed"
+# Spark trims values when it writes CSV unless told otherwise.
+EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 DATE_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{2})$"
 TIME_PATTERN = r"^(\d{1,2}):(\d{2}):(\d{2})$"
 # Two-digit years below this value belong to the 2000s, the rest to the 1900s.
@@ -158,7 +160,7 @@ def processed_csv_sink(records: DataFrame, path: str, lines_per_part: int = 1_00
     (out.repartition("processed_file", "chunk").sortWithinPartitions("processed_file", "line_no")
      .select("processed_file", "card_id",
              F.date_format("datetime", "yyyy-MM-dd HH:mm:ss").alias("datetime"), "poi")
-     .write.mode("errorifexists").partitionBy("processed_file").option("header", True).csv(path))
+     .write.mode("errorifexists").partitionBy("processed_file").options(header=True, **EXACT_CSV).csv(path))
 
 
 def quarantine_sink(failures: DataFrame, path: str) -> None:

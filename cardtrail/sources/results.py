@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cardtrail.sources.exports import EXACT_CSV
+
 EDGE_SCHEMA = T.StructType([
     T.StructField("src", T.StringType()),
     T.StructField("dst", T.StringType()),
@@ -15,18 +17,18 @@ FIRST_STOP_SCHEMA = T.StructType([
     T.StructField("count", T.LongType()),
 ])
 
+RESULT_CSV = {**EXACT_CSV, "header": False, "encoding": "UTF-8", "nullValue": "\\N"}
+
 
 def result_csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as headerless CSV; fails if ``path`` already exists.
 
-    Values with commas, quotes or non-ASCII letters are quoted and escaped so
-    that ``result_csv_scan`` returns them unchanged.
+    ``result_csv_scan`` returns all values unchanged: outer blanks, quotes,
+    backslashes, line breaks, empty text and null, which is written as ``\\N``.
     """
-    (df.write.mode("errorifexists").option("header", False).option("escape", '"')
-     .option("encoding", "UTF-8").csv(path))
+    df.write.mode("errorifexists").options(**RESULT_CSV).csv(path)
 
 
 def result_csv_scan(spark: SparkSession, path: str, schema: T.StructType = EDGE_SCHEMA) -> DataFrame:
     """Read every part file of a result folder with a declared schema."""
-    return (spark.read.schema(schema).option("header", False).option("escape", '"')
-            .option("encoding", "UTF-8").option("mode", "FAILFAST").csv(path))
+    return spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **RESULT_CSV).csv(path)

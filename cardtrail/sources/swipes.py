@@ -56,5 +56,5 @@ def upsert_swipes(*batches: DataFrame) -> DataFrame:
 
 def multi_file_load(spark, paths: list[str]) -> DataFrame:
     """Load several processed CSV files (header ``card_id,datetime,poi``) as one table."""
-    from cardtrail.sources.exports import PROCESSED_SCHEMA
-    return spark.read.schema(PROCESSED_SCHEMA).option("header", True).csv(paths)
+    from cardtrail.sources.exports import EXACT_CSV, PROCESSED_SCHEMA
+    return spark.read.schema(PROCESSED_SCHEMA).options(header=True, multiLine=True, **EXACT_CSV).csv(paths)

@@ -127,12 +127,10 @@ def cross_day_updates(key, pdfs, state):
 
 
 def first_deviation_updates(route: list[str], end: str = "END"):
-    """A state function keyed by card: the card's earliest ``len(route) + 1``
-    clean swipes, enough to find its first deviation from ``route`` (position
-    ``len(route)`` always deviates against ``end``).  Emits -1/+1 for the
+    """A state function keyed by card: the card's clean swipes,
+    since a late row or correction can move its first deviation from ``route``
+    anywhere.  Emits -1/+1 for the
     card's deviation record ``(hour slot, expected, visited)`` when it changes."""
-    keep = len(route) + 1
-
     def expected(i):
         return route[i] if i < len(route) else end
 
@@ -157,10 +155,8 @@ def first_deviation_updates(route: list[str], end: str = "END"):
                 if t in cur:
                     if (l, p) > cur[t]:
                         cur[t] = (l, p)
-                elif len(cur) < keep or t < max(cur):
+                else:
                     cur[t] = (l, p)
-                    if len(cur) > keep:
-                        del cur[max(cur)]
         new_rec = record(cur)
         keys = sorted(cur)
         state.update((keys, [cur[t][0] for t in keys], [cur[t][1] for t in keys],

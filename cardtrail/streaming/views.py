@@ -17,6 +17,8 @@ the same folders resumes from the checkpoint without counting anything twice.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -95,11 +97,17 @@ class SwipeViews:
 def upsert_stream(store, stream: DataFrame, checkpoint: str, available_now: bool = True):
     """Upsert a swipe stream into a ``SwipeStore``: each micro-batch is one named batch.
 
-    A micro-batch that is run again after a restart keeps its id and replaces
-    its own partition, so the store never doubles a batch.
+    A micro-batch that is run again after a restart keeps its name and replaces
+    its own partition, so the store never doubles a batch. The name holds the
+    lasting id that Spark gives each checkpoint, so streams never overwrite each
+    other's batches.
     """
+    def load(df: DataFrame, epoch: int) -> None:
+        stream_id = json.loads(df.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        store.load_batch(df, f"stream-{stream_id}-{epoch:012d}")
+
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: store.load_batch(df, f"epoch-{epoch:012d}")))
+              .foreachBatch(load))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -87,9 +87,6 @@ def test_dense_matrix(clean, seq):
 def test_routes(clean, seq):
     assert greedy_route(clean, seq) == [(0, "A", None), (1, "B", 3), (2, "C", 2), (3, "D", 1), (4, "E", 0)]
     assert route_pois(greedy_route(clean, seq, observed_only=True)) == ["A", "B", "C", "D"]
-    assert greedy_route(clean, seq, local_edge_limit=0) == greedy_route(clean, seq)
-    assert greedy_route(clean, seq, observed_only=True, local_edge_limit=0) == \
-        greedy_route(clean, seq, observed_only=True)
 
 
 ROUTE = ["A", "B", "C", "D", "E"]
@@ -224,3 +221,13 @@ def test_crowd_long_radii_match_sql(spark):
     con.register("crowd_probes_long", probes.toPandas())
     want = con.execute(CROWD_IN_WINDOW_SQL.replace("FROM crowd_probes p", "FROM crowd_probes_long p")).fetchall()
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_incomplete_matrix_is_refused(spark):
+    import pytest
+    from cardtrail.plans.best_route import require_full_matrix
+    vocab = spark.createDataFrame([("A",), ("B",)], "poi string")
+    edge = ("A", "B", 3)
+    require_full_matrix(spark.createDataFrame([edge], "src string, dst string, cnt long"), vocab)
+    with pytest.raises(RuntimeError):
+        require_full_matrix(spark.createDataFrame([edge, edge], "src string, dst string, cnt long"), vocab)

@@ -108,3 +108,28 @@ def test_store_compaction_keeps_the_table(spark):
     got = sorted((r["card_id"], r["poi"]) for r in store.table().collect())
     assert got == [("c1", "Z"), ("c2", "B"), ("c3", "C")]
     assert store.load(_swipes(spark, [("c1", t, "A", "f1", dt.datetime(2021, 1, 1))])) == []
+
+
+def test_result_files_keep_odd_names(spark, tmp_path):
+    """Made-up names with blanks, quotes, line breaks and nothing at all."""
+    from cardtrail.sources.results import EDGE_SCHEMA, result_csv_scan, result_csv_sink
+    names = [" A ", "A", "", None, 'say "hi"', "back\\slash", "two\nlines", "a,b", "\\", '"']
+    rows = [(n, names[-1 - i], i) for i, n in enumerate(names)]
+    result_csv_sink(spark.createDataFrame(rows, EDGE_SCHEMA), str(tmp_path / "out"))
+    got = {r["cnt"]: (r["src"], r["dst"]) for r in result_csv_scan(spark, str(tmp_path / "out")).collect()}
+    assert got == {i: (a, b) for a, b, i in rows}
+
+
+def test_two_streams_share_a_store(spark, tmp_path):
+    """A second stream into one store adds its rows, also after compaction."""
+    import datetime as dt
+    from cardtrail.sources.store import SwipeStore
+    from cardtrail.streaming.views import upsert_stream
+    schema = "card_id string, datetime timestamp_ntz, poi string, source_file string, loaded_at timestamp_ntz"
+    store, day = SwipeStore(spark, str(tmp_path / "store")), dt.datetime(2020, 1, 1)
+    for k in range(3):
+        spark.createDataFrame([(f"C{k}", day, "A", "f", day)], schema).write.parquet(str(tmp_path / f"in{k}"))
+        upsert_stream(store, spark.readStream.schema(schema).parquet(str(tmp_path / f"in{k}")), str(tmp_path / f"ckpt{k}")).awaitTermination()
+        if k == 1:
+            store.compact()
+    assert {r["card_id"] for r in store.table().collect()} == {"C0", "C1", "C2"}
