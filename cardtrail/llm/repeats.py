@@ -313,7 +313,7 @@ def _cut(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             kept, removed, spans = [], [], []
-            for text, places in zip(rows["text"], rows["places"]):
+            for text, places in zip(rows["text"], rows["_places"]):
                 data = b"" if text is None else bytes(text)
                 at = np.sort(np.asarray(places if places is not None else [], dtype=np.int64))
                 low, high = at >> 8, np.maximum.accumulate((at >> 8) + at % 256) if len(at) else at
@@ -323,29 +323,35 @@ def _cut(length: int):
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append(int((end - begin).sum()))
                 spans.append(len(begin))
-            yield rows.drop(columns=["places"]).assign(kept=kept, n_removed=removed, n_spans=spans)
+            yield rows.drop(columns=["_places"]).assign(_kept=kept, _removed=removed, _spans=spans)
     return run
 
 
+def _with_cuts(docs: DataFrame, length: int) -> DataFrame:
+    texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
+    places = repeated_places(texts, length).groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("place").alias("_places"))
+    rows = docs.withColumn("text", F.col("text").cast("binary")).join(places, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_places").schema)
+    return rows.mapInPandas(_cut(length), schema + ", _kept binary, _removed long, _spans long")
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``text`` as bytes, and ``kept`` (the bytes that stay), ``n_removed`` and ``n_spans``.
 
     A null text is empty. Rows without a doc_id are left as they are and remove
-    nothing elsewhere; rows that share a doc_id count as one document.
-    ``length`` is a multiple of four from 64 to 128.
+    nothing elsewhere; rows that share a doc_id count as one document. Columns
+    that have the new names already are replaced. ``length`` is a multiple of
+    four from 64 to 128.
     """
-    texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
-    places = repeated_places(texts, length).groupBy("doc").agg(F.collect_set("place").alias("places"))
-    rows = docs.withColumn("text", F.col("text").cast("binary")).join(places, F.col("doc_id") == F.col("doc"), "left").drop("doc")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("places").schema)
-    return rows.mapInPandas(_cut(length), schema + ", kept binary, n_removed long, n_spans long")
+    names = {"_kept": "kept", "_removed": "n_removed", "_spans": "n_spans"}
+    return _with_cuts(docs, length).drop(*names.values()).withColumnsRenamed(names)
 
 
 def deduplicated_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated strings cut out of ``text``; pieces of characters left at a cut go too."""
-    cut = without_repeats(docs, length)
-    text = F.when(F.col("n_removed") > 0, F.replace(F.expr("make_valid_utf8(cast(kept AS string))"), F.lit("\ufffd"), F.lit("")))
-    return cut.withColumn("text", text).select(*docs.columns)
+    valid = F.replace(F.expr("make_valid_utf8(cast(_kept AS string))"), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("_removed") > 0, valid).otherwise(F.col("text").cast("string"))
+    return _with_cuts(docs, length).withColumn("text", text).select(*docs.columns)
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
