@@ -10,12 +10,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cardtrail.plans import analysis, approx_jobs, flag_jobs, ingest_jobs, kmodes_jobs, swipe_jobs
+from cardtrail.plans import analysis, approx_jobs, flag_jobs, ingest_jobs, kmodes_jobs, swipe_jobs, visitor_jobs
 from cardtrail.streaming import jobs as streaming_jobs
 
-MODULES = [swipe_jobs, flag_jobs, kmodes_jobs, ingest_jobs, approx_jobs, analysis, streaming_jobs]
+MODULES = [swipe_jobs, flag_jobs, kmodes_jobs, ingest_jobs, approx_jobs, analysis, visitor_jobs, streaming_jobs]
 HELPERS = {"load_clean", "best_route", "load_rows", "load_mode_sets", "fit_category_rows", "fit_flag_clusters",
-           "poi_cluster_sets", "sorted_vocabulary", "sets_separated", "sets_complete", "run_all"}
+           "run_all", "delivered"}
 
 
 def jobs() -> dict:

@@ -38,10 +38,6 @@ def nearest_centroid(features: Column, centroids: Column) -> Column:
         lambda cen, i: F.named_struct(F.lit("d"), matching_distance(features, cen), F.lit("c"), i)))
 
 
-def vector_literal(values, element_type: str) -> Column:
-    return json_literal(list(values), f"array<{element_type}>")
-
-
 def centroids_literal(centroids, element_type: str) -> Column:
     """An ``array<array<T>>`` literal of k vectors."""
     return json_literal([list(c) for c in centroids], f"array<array<{element_type}>>")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtrail.operators.sequence import sequence_swipes
 from cardtrail.operators.usage import distinct_pois
 
 
@@ -120,8 +119,12 @@ def vocabulary(clean: DataFrame) -> DataFrame:
     return distinct_pois(clean)
 
 
-def sequenced(clean: DataFrame) -> DataFrame:
-    return sequence_swipes(clean)
+def _moves(seq: DataFrame) -> DataFrame:
+    """Every traversal as ``src, dst, s``, with its seconds."""
+    secs = (F.unix_seconds(F.col("next_time").cast("timestamp"))
+            - F.unix_seconds(F.col("datetime").cast("timestamp")))
+    return (seq.where(F.col("next_poi").isNotNull())
+            .select(F.col("poi").alias("src"), F.col("next_poi").alias("dst"), secs.alias("s")))
 
 
 def travel_times(seq: DataFrame) -> DataFrame:
@@ -130,11 +133,18 @@ def travel_times(seq: DataFrame) -> DataFrame:
     Seconds are summed as integers and divided once, so the mean is exact up
     to that one division; pairs across midnight count like any other.
     """
-    secs = (F.unix_seconds(F.col("next_time").cast("timestamp"))
-            - F.unix_seconds(F.col("datetime").cast("timestamp")))
-    return (seq.where(F.col("next_poi").isNotNull())
-            .select(F.col("poi").alias("src"), F.col("next_poi").alias("dst"), secs.alias("s"))
-            .groupBy("src", "dst")
+    return (_moves(seq).groupBy("src", "dst")
             .agg(F.count(F.lit(1)).alias("cnt"), F.sum("s").alias("total_s"), F.max("s").alias("max_s"))
             .select("src", "dst", "cnt", (F.col("total_s") / F.col("cnt") / 60.0).alias("avg_minutes"),
                     (F.col("max_s") / 60.0).alias("max_minutes")))
+
+
+def travel_time_quantiles(seq: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per observed transition: traversals, and the median and 90th percentile of their minutes.
+
+    Quantiles come from mergeable sketches, so no transition's times are
+    gathered; their rank is off by at most one in ``accuracy`` traversals.
+    """
+    return (_moves(seq).groupBy("src", "dst")
+            .agg(F.count(F.lit(1)).alias("traversals"), F.percentile_approx("s", [0.5, 0.9], accuracy).alias("q"))
+            .select("src", "dst", "traversals", (F.col("q")[0] / 60.0).alias("p50_minutes"), (F.col("q")[1] / 60.0).alias("p90_minutes")))

@@ -50,6 +50,8 @@ def sequence_swipes(clean: DataFrame) -> DataFrame:
 
 
 def _sequence(clean: DataFrame) -> DataFrame:
+    # The join below implies this filter for one of its sides; stated for both, they share one shuffle.
+    clean = clean.where(F.col("day").isNotNull())
     in_day = Window.partitionBy("card_id", "day").orderBy("datetime")
     per_swipe = (clean
                  .select("*",

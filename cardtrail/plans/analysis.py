@@ -16,7 +16,7 @@ from cardtrail.operators import usage
 from cardtrail.operators.sequence import sequence_from_swipes
 from cardtrail.plans.best_route import greedy_route, route_frame, route_pois
 from cardtrail.plans.kmodes import KModes
-from cardtrail.session import reliable_checkpoint
+from cardtrail.session import reliable_checkpoint, scratch_path
 from cardtrail.sources.tables import read_table
 
 
@@ -38,9 +38,36 @@ def run_all(spark, swipes, k: int = 3, max_iter: int = 10) -> dict:
     return results
 
 
-def full_analysis_run(spark, data_dir):
-    """Runs every analysis and reports how many rows each produced."""
+def delivered(spark, data_dir, output_dir: str | None = None) -> dict:
+    """The results of ``run_all`` as tables of their own, ``output_dir/<name>``, read back."""
+    out = output_dir or scratch_path(spark, "analyses")
     results = run_all(spark, read_table(spark, data_dir, "swipes"))
-    rows = [(name, df.count()) for name, df in results.items()]
-    return spark.createDataFrame(rows, "analysis string, result_rows long").withColumn(
-        "result_rows", F.col("result_rows").cast("long"))
+    for name, df in results.items():
+        df.write.parquet(f"{out}/{name}")
+    return {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in results.items()}
+
+
+def full_analysis_run(spark, data_dir, output_dir: str | None = None):
+    """Runs every analysis, stores each result and reports how many rows it has."""
+    rows = [(name, df.count()) for name, df in delivered(spark, data_dir, output_dir).items()]
+    return spark.createDataFrame(rows, "analysis string, result_rows long")
+
+
+def combined_run_results(spark, data_dir, output_dir: str | None = None):
+    """Usage, POI clusters, best route and route deviations of one run, in one table.
+
+    ``analysis`` says which result a row belongs to; columns it does not use are
+    null. Each result is stored as a table of its own as well.
+    """
+    results = delivered(spark, data_dir, output_dir)
+    columns = {"slot": "timestamp_ntz", "poi": "string", "other_poi": "string", "number": "long", "value": "long"}
+
+    def rows(analysis: str, table: str, **source: str):
+        return results[table].select(F.lit(analysis).alias("analysis"), *[
+            (F.col(source[c]) if c in source else F.lit(None)).cast(t).alias(c) for c, t in columns.items()])
+
+    return (rows("usage", "usage_histogram", number="visited_pois_count", value="cards_count")
+            .unionByName(rows("clusters", "poi_clusters", number="cluster", poi="poi"))
+            .unionByName(rows("route", "best_route", number="step", poi="poi", value="score"))
+            .unionByName(rows("deviations", "route_deviations", slot="deviation_timeslot", poi="deviation_original",
+                              other_poi="deviation_poi", number="deviation_count", value="delta")))

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from cardtrail.operators import flags
 from cardtrail.operators.kmodes import assign_rows
-from cardtrail.plans.ensemble import EnsembleKModes
-from cardtrail.plans.kmodes import KModes, fit_models
-from cardtrail.operators import kmodes as km
+from cardtrail.plans.kmodes import KModes
 from cardtrail.plans.swipe_jobs import load_clean
-from cardtrail.session import reliable_checkpoint
+from cardtrail.session import reliable_checkpoint, scratch_path
 
 # Parameters of the POI clustering: three sets, at most ten rounds.
 K = 3
 MAX_ITER = 10
 SEED = 42
-N_SHARDS = 32
-
-
-def sorted_vocabulary(clean) -> list[str]:
-    """The distinct POIs in binary string order (P values, gathered on the driver)."""
-    return [r["poi"] for r in clean.select("poi").distinct().orderBy("poi").collect()]
 
 
 def _flags(spark, data_dir):
@@ -64,41 +54,15 @@ def clusters_complete(spark, data_dir):
     return flags.clusters_complete(subsets, clean.select("poi").distinct())
 
 
-def poi_cluster_sets(spark, data_dir):
-    """Ensemble k-modes over card flags, refined on all cards; returns the model and its sets.
-
-    Level one fits every shard of cards, level two merges their modes, and a
-    few batch rounds over all distinct flag vectors refine the merged modes.
-    """
-    clean, vocab, fl = _flags(spark, data_dir)
-    rows = fl.select(F.col("card_id").alias("row_id"), "features")
-    ens = EnsembleKModes(k=K, max_iter=MAX_ITER, n_shards=N_SHARDS, seed=SEED).fit(rows)
-    cents = [list(c) for c in ens.centroids]
-    while len(cents) < K:
-        cents.append([0] * len(vocab))
-    wv = reliable_checkpoint(km.weighted_vectors(rows), "flag-vectors", spread=True)
-    refined = fit_models(wv, {0: cents}, "int", MAX_ITER, SEED)[0]
-    subsets = flags.cluster_subsets(spark, refined.centroids, vocab)
-    return refined, subsets, clean, vocab
-
-
-def sets_separated(centroids: list) -> bool:
-    """No POI flagged in more than one centroid (computed on the k x P centroids)."""
-    return all(sum(c[j] == 1 for c in centroids) <= 1 for j in range(len(centroids[0]))) if centroids else True
-
-
-def sets_complete(centroids: list) -> bool:
-    """Every POI flagged in some centroid."""
-    return all(any(c[j] == 1 for c in centroids) for j in range(len(centroids[0]))) if centroids else True
-
-
-def poi_cluster_report(spark, data_dir):
+def poi_cluster_report(spark, data_dir, checks_path: str | None = None):
     """The sets of POIs visited together, with separation and completeness checked.
 
-    The two checks are read off the fitted centroids (k x P values) and are
-    attached to the returned DataFrame as ``separated`` and ``complete``.
+    Whether no POI is in two sets and every POI is in one is written as a table
+    of one row, ``separated, complete``, to ``checks_path`` (a new scratch
+    folder when not given).
     """
-    refined, subsets, clean, vocab = poi_cluster_sets(spark, data_dir)
-    subsets.separated = sets_separated(refined.centroids)
-    subsets.complete = sets_complete(refined.centroids)
-    return subsets
+    _, vocab, _, model = fit_flag_clusters(spark, data_dir)
+    per_poi = [sum(flags_of_poi) for flags_of_poi in zip(*model.centroids)]
+    (spark.createDataFrame([(all(n <= 1 for n in per_poi), all(n >= 1 for n in per_poi))], "separated boolean, complete boolean")
+     .write.parquet(checks_path or scratch_path(spark, "cluster-checks")))
+    return flags.cluster_subsets(spark, model.centroids, vocab)

@@ -3,10 +3,13 @@ and the round trip of result files."""
 
 from __future__ import annotations
 
-from cardtrail.operators.paths import edge_counts
-from cardtrail.operators.sequence import sequence_swipes
+from datetime import datetime
+
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardtrail.operators.paths import edge_counts
+from cardtrail.operators.sequence import sequence_swipes
 from cardtrail.session import reliable_checkpoint, scratch_path
 from cardtrail.sources import exports
 from cardtrail.sources.results import EDGE_SCHEMA, result_csv_scan, result_csv_sink
@@ -38,6 +41,27 @@ def export_validation(spark, data_dir, output_dir: str | None = None):
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def export_to_store(spark, data_dir, output_dir: str | None = None):
+    """From raw export lines to the keyed swipe store in one job.
+
+    Lines that cannot become a swipe go to ``output_dir/quarantine`` with their
+    reason; every file's other lines are one batch of ``output_dir/store``.
+    Files count as loaded in the order of their names, so a later file replaces
+    an earlier one. Files that are in the store already are left out.
+    """
+    out = output_dir or scratch_path(spark, "export-store")
+    checked = reliable_checkpoint(exports.checked_lines(read_table(spark, data_dir, "swipe_exports")), "checked-lines")
+    (checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    place = F.row_number().over(Window.orderBy("file_name"))  # one row for each file
+    files = checked.select("file_name").distinct().select(
+        "file_name", (F.lit(datetime.now()).cast("timestamp_ntz") + F.make_dt_interval(secs=place / 1_000_000)).alias("loaded_at"))
+    store = SwipeStore(spark, f"{out}/store")
+    store.load(checked.where(F.col("reason").isNull()).join(files, "file_name")
+               .select("card_id", "datetime", "poi", "loaded_at", F.col("file_name").alias("source_file")))
+    return store.table()
+
+
 def swipe_table_load(spark, data_dir, store_path: str | None = None):
     """Load every swipe batch into a keyed store and read the stored table back."""
     store = SwipeStore(spark, store_path or scratch_path(spark, "store"))

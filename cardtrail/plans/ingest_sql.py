@@ -29,3 +29,9 @@ r AS (SELECT file_name, line_no,
        WHEN NOT dok THEN 'bad_date'
        WHEN NOT tok THEN 'bad_time' END AS reason FROM v)
 SELECT file_name, line_no, reason FROM r WHERE reason IS NOT NULL"""
+
+EXPORT_TO_STORE_SQL = "WITH " + PARSED_LINES_CTE + r""",
+ok AS (SELECT file_name, card_id, make_timestamp(y, m, d, hh, mi, ss) AS datetime, poi FROM v
+  WHERE dok AND tok AND NOT regexp_full_match(card_id, '\s*') AND NOT regexp_full_match(poi, '\s*'))
+SELECT card_id, datetime, poi FROM ok
+QUALIFY row_number() OVER (PARTITION BY card_id, datetime ORDER BY file_name DESC, poi DESC) = 1"""

@@ -255,9 +255,7 @@ class KModes:
                 seeds = huang_seeds(wv, self.k, etype, self.seed, runs=self.n_init)
             else:
                 seeds = {run: random_seeds(wv, self.k, self.seed + run)[0] for run in range(self.n_init)}
-            multi = km.models_for_all(wv, sorted(seeds))
-            multi = reliable_checkpoint(multi, "vectors", spread=True) if self.cut_lineage else multi
-            results = fit_models(multi, seeds, etype, self.max_iter, self.seed)
+            results = fit_models(km.models_for_all(wv, sorted(seeds)), seeds, etype, self.max_iter, self.seed)
             run = min(results, key=lambda m: (results[m].cost, m))
             best = results[run]
             best.run = run

@@ -128,8 +128,8 @@ def clustering_cost(spark, data_dir):
 
 
 def _shared_wv(spark, data_dir, sets):
-    wv = _wv(spark, data_dir)
-    return reliable_checkpoint(km.models_for_all(wv, sorted(sets)), "set-vectors", spread=True)
+    """One stored copy of the weighted vectors, attached to every seed set when read."""
+    return km.models_for_all(_wv(spark, data_dir), sorted(sets))
 
 
 def kmodes_single_pass(spark, data_dir):

@@ -50,8 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="cardtrail-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The setting is fixed once a context runs; the context itself remembers the folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardtrail-ckpt-"))
+        return spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root

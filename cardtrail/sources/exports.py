@@ -142,12 +142,6 @@ def checked_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "card_id", "datetime", "poi", _reason().alias("reason")))
 
 
-def passing_lines(lines: DataFrame) -> DataFrame:
-    ok = (~blank(F.col("card_id")) & ~blank(F.col("poi")) & valid_date(F.col("date"))
-          & valid_time(F.col("time")))
-    return clean_exports(skip_processed(lines).where(ok))
-
-
 def processed_csv_sink(records: DataFrame, path: str, lines_per_part: int = 1_000_000) -> None:
     """One processed output per source file (header ``card_id,datetime,poi``).
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["swipes", "swipe_exports", "crowd_probes", "category_rows", "tour_routes", "start_modes"]
+TABLES = ["swipes", "swipe_exports", "crowd_probes", "category_rows", "tour_routes", "start_modes", "passes"]
 
 
 def data_root() -> str:

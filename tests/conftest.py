@@ -14,7 +14,7 @@ def spark():
     from cardtrail.session import build_session
     session = build_session("local[8]", 8, app_name="cardtrail-tests")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardtrail-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardtrail-test-ckpt-"))
     yield session
     session.stop()
 

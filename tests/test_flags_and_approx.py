@@ -42,9 +42,9 @@ def test_flag_sets_labels_and_checks(spark, data_dir, fitted):
     assert flag_jobs.clusters_complete(spark, data_dir).collect()[0][0] == all(n >= 1 for n in per_poi)
 
 
-def test_poi_cluster_report_is_near_the_deterministic_fit(spark, data_dir, fitted):
+def test_poi_cluster_report_is_near_the_deterministic_fit(spark, data_dir, fitted, tmp_path):
     vocab, rows, model = fitted
-    sets = flag_jobs.poi_cluster_report(spark, data_dir)
+    sets = flag_jobs.poi_cluster_report(spark, data_dir, f"{tmp_path}/checks")
     got = sets.collect()
     assert len(got) == len({(r["cluster"], r["poi"]) for r in got})
     modes = {c: [0] * len(vocab) for c in range(3)}
@@ -52,7 +52,9 @@ def test_poi_cluster_report_is_near_the_deterministic_fit(spark, data_dir, fitte
         modes[r["cluster"]][vocab.index(r["poi"])] = 1
     cost = sum(ref.nearest(v, [modes[c] for c in range(3)])[0] for v in rows)
     assert cost <= 1.05 * model.cost
-    assert isinstance(sets.separated, bool) and isinstance(sets.complete, bool)
+    per_poi = [sum(modes[c][j] for c in modes) for j in range(len(vocab))]
+    checks = spark.read.parquet(f"{tmp_path}/checks").collect()
+    assert [tuple(r) for r in checks] == [(max(per_poi) <= 1, min(per_poi) >= 1)]
 
 
 def test_approximate_statistics_within_bounds(spark, data_dir):
@@ -90,4 +92,10 @@ def test_one_scan_run_equals_single_jobs(spark, data_dir):
     assert spark_rows(results["deviation_totals"]) == spark_rows(swipe_jobs.deviation_totals(spark, data_dir))
     assert spark_rows(results["poi_clusters"]) == spark_rows(flag_jobs.card_flag_clusters(spark, data_dir))
     summary = analysis.full_analysis_run(spark, data_dir).collect()
-    assert {r["analysis"] for r in summary} == set(results)
+    assert {r["analysis"]: r["result_rows"] for r in summary} == {name: df.count() for name, df in results.items()}
+    combined = analysis.combined_run_results(spark, data_dir)
+    route = combined.where("analysis = 'route'").selectExpr("cast(number as int)", "poi", "value")
+    assert spark_rows(route) == spark_rows(results["best_route"])
+    lost = combined.where("analysis = 'deviations'").select("slot", "poi", "other_poi", "number", "value")
+    assert spark_rows(lost) == spark_rows(results["route_deviations"].select(
+        "deviation_timeslot", "deviation_original", "deviation_poi", "deviation_count", "delta"))

@@ -5,16 +5,16 @@ import os
 import pytest
 
 from cardtrail.plans import (analysis, approx_jobs, flag_jobs, ingest_jobs, ingest_sql, kmodes_jobs, kmodes_sql,
-                             swipe_jobs, swipe_sql)
+                             swipe_jobs, swipe_sql, visitor_jobs, visitor_sql)
 from cardtrail.streaming import jobs as streaming_jobs
 from tests.compare import assert_same, duck
 
-JOB_MODULES = [swipe_jobs, kmodes_jobs, flag_jobs, ingest_jobs, approx_jobs, analysis, streaming_jobs]
+JOB_MODULES = [swipe_jobs, kmodes_jobs, flag_jobs, ingest_jobs, approx_jobs, analysis, visitor_jobs, streaming_jobs]
 
 
 def _pairs():
     out = []
-    for mod in (swipe_sql, kmodes_sql, ingest_sql):
+    for mod in (swipe_sql, kmodes_sql, ingest_sql, visitor_sql):
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.endswith("_CTE"):
                 name = attr[:-4].lower()
