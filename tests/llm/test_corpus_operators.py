@@ -202,6 +202,17 @@ def test_changed_passages_are_found(spark):
     assert found == {(2 * i + 1, 2 * i) for i in range(20)}
 
 
+@pytest.mark.parametrize("others", [2, 30])
+def test_passages_of_frequent_halves_are_found(spark, others):
+    rng = random.Random(2)
+    some = lambda n: [f"w{rng.randrange(100_000)}" for _ in range(n)]
+    one, two = some(25), some(25)
+    halves = [some(30) + half + some(30) for _ in range(others) for half in (one, two)]
+    texts = [*halves[:others], some(20) + one + two + some(20), *halves[others:], some(40) + one + two + some(10)]
+    found = passages.recurring_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert [tuple(r)[:6] for r in found] == [(2 * others + 1, 40, 50, others, 20, 50)]
+
+
 OPERATORS = {
     "mix": mixing.mixed_documents,
     "pack": lambda d: packing.packed_documents(d, tokenizer("word_bpe_49k.json")),
