@@ -213,6 +213,19 @@ def test_passages_of_frequent_halves_are_found(spark, others):
     assert [tuple(r)[:6] for r in found] == [(2 * others + 1, 40, 50, others, 20, 50)]
 
 
+@pytest.mark.parametrize("changed", [(12, 47), range(9, 60, 10), (2, 30, 57)])
+def test_passages_with_changes_near_their_ends_are_found(spark, changed):
+    rng = random.Random(3)
+    some = lambda n: [f"w{rng.randrange(100_000)}" for _ in range(n)]
+    rows = []
+    for i in range(100):
+        one = some(60)
+        two = ["changed" if k in changed else w for k, w in enumerate(one)]
+        rows += [(2 * i, " ".join(some(30) + one + some(30))), (2 * i + 1, " ".join(some(40) + two + some(20)))]
+    found = {(r["doc_id"], r["source_id"]) for r in passages.recurring_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(2 * i + 1, 2 * i) for i in range(100)}
+
+
 OPERATORS = {
     "mix": mixing.mixed_documents,
     "pack": lambda d: packing.packed_documents(d, tokenizer("word_bpe_49k.json")),
