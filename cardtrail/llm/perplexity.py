@@ -23,7 +23,6 @@ from cardtrail.llm.shared import saved
 from cardtrail.sources.tables import read_table
 
 ORDER = 3  # characters in an n-gram
-TRUSTED_DOCS = 20_000  # trusted documents the model learns from, at most, chosen by a hash of their id
 QUANTILE = 0.995  # of trusted texts' surprise, by language
 MARGIN = 0.05  # nats a character above that quantile that are still fine
 PRIOR = 200  # characters of average text that stand beside every text, so that short ones aren't judged by chance
@@ -137,8 +136,7 @@ def classify(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     null and is kept. A language without trusted texts, null included, is held
     to the highest bound of the others. Without any trusted text all are kept.
     """
-    ids = trusted.select(F.col("doc_id").cast("long")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCS)
-    ids = F.broadcast(saved(ids, "trusted"))  # at most TRUSTED_DOCS rows
+    ids = saved(trusted.select(F.col("doc_id").cast("long")).distinct(), "trusted")
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     counts = saved(docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(_gram_counts, "gram string, c long")
                    .groupBy("gram").agg(F.sum("c").alias("c")), "counts")

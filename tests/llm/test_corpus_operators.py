@@ -136,6 +136,14 @@ def test_classifier_tells_noise_from_prose(spark, rows):
     assert sum(kept[i] for i, *_ in good) > 0.95 * len(good)
 
 
+def test_bounds_come_from_all_trusted_texts(spark):
+    docs = spark.range(40_000).selectExpr("id as doc_id", "sha2(string(id), 256) as text", "if(id < 200, string(id % 10), 'en') as lang")
+    rare = perplexity.classify(docs, docs.select("doc_id")).join(docs.filter("lang != 'en'").select("doc_id", "lang"), "doc_id")
+    bounds = rare.groupBy("lang").agg(F.max("score").alias("highest"), F.max("most").alias("most")).collect()
+    assert len(bounds) == 10
+    assert all(r["most"] == pytest.approx(r["highest"] + perplexity.MARGIN) for r in bounds)
+
+
 def test_model_probabilities_sum_to_one(spark):
     """``q`` stands for every character that was never seen."""
     text = "abracadabra abra cadabra"
