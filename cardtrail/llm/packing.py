@@ -14,7 +14,6 @@ of documents, so they fit the driver at every scale.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,17 +27,16 @@ from cardtrail.sources.tables import read_table
 
 SEQUENCE = 4096
 END_ID = 2
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int = END_ID,
-                 keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Tokens of every document, cut into pieces of at most ``sequence``.
 
     A document's tokens are those of the ``tokenizers`` file ``tokenizer``
     without added special tokens, then ``end_id``; a null text has only that
-    one. Returns ``doc_id, start, length, ids_crc32, doc_tokens``, and with
-    ``keep_ids`` the ids themselves as little-endian 32-bit integers.
+    one. Returns ``doc_id, start, length, ids, doc_tokens``, the ids as
+    little-endian 32-bit integers.
     """
     with open(tokenizer, encoding="utf-8") as f:  # sent along: executors need not have the file
         model = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -53,13 +51,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_
                 n = len(ids) // 4
                 for start in range(0, n, sequence):
                     part = ids[4 * start:4 * (start + sequence)]
-                    rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), n, *([part] if keep_ids else [])))
-            columns = list(zip(*rows)) or [()] * (5 + keep_ids)
-            types = [pa.int64()] * 5 + [pa.binary()] * keep_ids
-            names = [x.split()[0] for x in PIECES.split(", ")] + ["ids"] * keep_ids
+                    rows.append((doc_id, start, len(part) // 4, part, n))
+            columns = list(zip(*rows)) or [()] * 5
+            types = [pa.int64()] * 3 + [pa.binary(), pa.int64()]
+            names = [x.split()[0] for x in PIECES.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids binary" * keep_ids)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def packing_patterns(counts: np.ndarray) -> pd.DataFrame:
@@ -135,7 +133,7 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFrame:
-    """Where every token of ``docs`` goes: one row for each piece, with its sequence and offset."""
+    """The tokens of ``docs``: one row for each piece, with its ids, sequence and offset."""
     return pack(saved(token_pieces(docs, tokenizer, sequence), "pieces"), sequence)
 
 
@@ -145,4 +143,5 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     Returns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_documents(read_table(spark, data_dir, "documents"), tokenizer)
+    return packed_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents that go on,
-with the same columns; the last returns where each piece of text is packed.
+with the same columns; the last returns the tokens, and where each piece of them is packed.
 Between stages the documents are written to the shared checkpoint folder.
 """
 
@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequence and offset of every piece of every document."""
+    """Token ids, sequence and offset of every piece of every document."""
     return packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

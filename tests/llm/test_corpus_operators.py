@@ -83,7 +83,7 @@ def test_near_vectors_equal_all_pairs(spark):
 def test_packing_keeps_every_token(docs, rows):
     from tokenizers import Tokenizer
     file = tokenizer("word_bpe_49k.json")
-    pieces = packing.pack(packing.token_pieces(docs, file, sequence=64, keep_ids=True), 64).collect()
+    pieces = packing.pack(packing.token_pieces(docs, file, sequence=64), 64).collect()
     own = Tokenizer.from_file(file)
     for doc_id, text, *_ in rows:
         mine = sorted((p["start"], bytes(p["ids"])) for p in pieces if p["doc_id"] == doc_id)

@@ -16,3 +16,4 @@ def test_stages_pass_documents_on(spark):
         assert docs.filter("text is null or text = ''").count() <= first.count() / 20
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert packed.agg({"length": "sum"}).first()[0] > docs.count() * 100
+    assert packed.filter("ids is null or length(ids) != 4 * length").count() == 0
