@@ -33,6 +33,7 @@ INPUT = PATH + WORDS + SIZES
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SKIPPED = frozenset("head script style template noscript svg iframe object select textarea button title".split())
+IN_HEAD = frozenset("base head link meta noscript script style template title".split())  # anything else ends the head
 CONTENT = frozenset(("article", "main"))
 AROUND = frozenset("nav header footer aside form dialog menu".split())
 # Class and id words of parts that are not the article.
@@ -61,7 +62,15 @@ class Blocks(HTMLParser):
             self.blocks.append((tuple(part for tag, part in self.open if tag not in INLINE), text, self.linked))
         self.text, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """The end tag of the head may be left out."""
+        at = next((k for k, (tag, _) in enumerate(self.open) if tag == "head"), None)
+        if at is not None:
+            self.pop(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             if self.open and self.open[-1][0] == tag and tag in ("p", "li", "tr", "td", "option"):
@@ -87,6 +96,8 @@ class Blocks(HTMLParser):
                 return None
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.skipped:
             self.text.append(data)
             if any(tag == "a" for tag, _ in self.open[-3:]):
@@ -122,14 +133,32 @@ def features(blocks: list[tuple[tuple[str, ...], str, int]], hidden: float = 0.0
 
 
 def markup_labels(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
-    """Which blocks belong to the article by the page's own markup, or by their prose if it has none."""
+    """Which blocks belong to the article by the page's own markup, or by their prose if it has none.
+
+    Prose is judged with its neighbours: blocks that follow each other in one
+    part of the page stay or go together, so headings and list items stay.
+    """
     marked = any(part.split()[0] in CONTENT for path, _, _ in blocks for part in path)
-    out = []
-    for path, text, linked in blocks:
+    out, run, size, before = [], [], 0, None  # blocks not settled yet, characters in the part so far
+    for k, (path, text, linked) in enumerate(blocks):
         tags = [part.split()[0] for part in path]
-        first = next((k for k, t in enumerate(tags) if t in CONTENT), 0)
+        first = next((j for j, t in enumerate(tags) if t in CONTENT), 0)
         odd = any(t in AROUND for t in tags[first:]) or any(NOTICES.search(part.partition(" ")[2]) for part in path[first:])
-        out.append(not odd and (any(t in CONTENT for t in tags) if marked else len(text) > 80 and linked < len(text) / 3))
+        out.append(marked and not odd and any(t in CONTENT for t in tags))
+        if marked or odd or linked >= len(text) / 3:
+            run, size, before = [], 0, None
+            continue
+        part = path[:-1]
+        if before is None or part[:len(before)] != before and before[:len(part)] != part:
+            run, size, before = [], 0, part
+        outer = min(before, part, key=len)
+        before = outer if len(outer) > 2 else part  # html and body hold everything
+        run.append(k)
+        size += len(text)
+        if size > 80:
+            for j in run:
+                out[j] = True
+            run = []
     return np.array(out, dtype=np.float32)
 
 

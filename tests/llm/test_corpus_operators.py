@@ -166,6 +166,18 @@ def test_main_text_of_pages(spark):
     assert got[60] == got[61] == got[62] == ""
 
 
+def test_pages_without_an_end_of_head():
+    for page in ("<html><head><title>t</title><body><p>One</p>", "<head><meta charset=x><title>t</title><p>One", "<head><title>t</title>One"):
+        assert [text for _, text, _ in page_text.page_blocks(page)] == ["One"]
+
+
+def test_short_blocks_beside_prose_are_article():
+    prose = "This is a long enough sentence about nothing in particular, made up for a test of pages."
+    page = (f"<html><body><div class=menu><p>Start</p></div><div class=x><h1>Head</h1><p>{prose}</p><p>Short.</p><ul><li>One</li><li>Two</li></ul><p>{prose}</p><ul><li>Three</li></ul><ol><li>Four</li></ol><p>End.</p></div>"
+            "<div><p>Imprint</p></div></body>")
+    assert page_text.markup_labels(page_text.page_blocks(page)).tolist() == [0, 1, 1, 1, 1, 1, 1, 1, 1, 1, 0]
+
+
 def test_rule_counts(docs, rows):
     got = {r["doc_id"]: r for r in quality_rules.quality_cascade(docs).collect()}
     for doc_id, text, *_ in rows:
