@@ -309,7 +309,8 @@ def repeated_places(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return found.unionByName(later.select("doc", "place"))
 
 
-def _cut(length: int):
+def _cut(whole: bool):
+    """Cuts the repeated places out; with ``whole``, also what is left of characters at their edges."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             kept, removed, spans = [], [], []
@@ -320,6 +321,9 @@ def _cut(length: int):
                 new = np.concatenate([[True], low[1:] > high[:-1]]) if len(at) else np.zeros(0, dtype=bool)
                 begin, end = low[new], high[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(at) - 1]])] if len(at) else high
                 edges = [0, *np.stack([begin, end], axis=1).ravel().tolist(), len(data)]
+                for k in range(1, len(edges) - 1) if whole else ():
+                    while 0 < edges[k] < len(data) and data[edges[k]] & 0xC0 == 0x80:  # inside a character
+                        edges[k] += -1 if k % 2 else 1
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append(int((end - begin).sum()))
                 spans.append(len(begin))
@@ -327,12 +331,12 @@ def _cut(length: int):
     return run
 
 
-def _with_cuts(docs: DataFrame, length: int) -> DataFrame:
+def _with_cuts(docs: DataFrame, length: int, whole: bool = False) -> DataFrame:
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
     places = repeated_places(texts, length).groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("place").alias("_places"))
     rows = docs.withColumn("text", F.col("text").cast("binary")).join(places, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_places").schema)
-    return rows.mapInPandas(_cut(length), schema + ", _kept binary, _removed long, _spans long")
+    return rows.mapInPandas(_cut(whole), schema + ", _kept binary, _removed long, _spans long")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -349,9 +353,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def deduplicated_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated strings cut out of ``text``; pieces of characters left at a cut go too."""
-    valid = F.replace(F.expr("make_valid_utf8(cast(_kept AS string))"), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("_removed") > 0, valid).otherwise(F.col("text").cast("string"))
-    return _with_cuts(docs, length).withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col("_removed") > 0, F.col("_kept")).otherwise(F.col("text")).cast("string")
+    return _with_cuts(docs, length, whole=True).withColumn("text", text).select(*docs.columns)
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:

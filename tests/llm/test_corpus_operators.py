@@ -178,6 +178,15 @@ def test_short_blocks_beside_prose_are_article():
     assert page_text.markup_labels(page_text.page_blocks(page)).tolist() == [0, 1, 1, 1, 1, 1, 1, 1, 1, 1, 0]
 
 
+def test_replacement_characters_outlast_cuts(spark):
+    """The corrupted text is made up."""
+    again = "é" + "".join(random.Random(4).choices("abcdefgh", k=150)) + "é"
+    docs = spark.createDataFrame([(1, f"first {again} end"), (2, f"a \ufffd b {again.replace('é', 'è')} c \ufffd")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in repeats.deduplicated_texts(docs).collect()}
+    assert got[1] == f"first {again} end"
+    assert got[2].startswith("a \ufffd b ") and got[2].endswith(" c \ufffd") and len(got[2]) < 20
+
+
 def test_rule_counts(docs, rows):
     got = {r["doc_id"]: r for r in quality_rules.quality_cascade(docs).collect()}
     for doc_id, text, *_ in rows:
