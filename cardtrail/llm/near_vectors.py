@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardtrail.llm.components import connected, labels
 from cardtrail.llm.shared import ranked, saved
+from cardtrail.session import ship_package
 from cardtrail.sources.tables import read_table
 
 PROJECTIONS = 16
@@ -65,6 +66,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     is the smallest vec_id reachable over them. Vectors that are null, zero,
     hold null or non-finite numbers, or differ in length from most link with nothing.
     """
+    ship_package(vectors.sparkSession)
     size = vectors.groupBy(F.size("embedding").alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()
     if size is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardtrail.llm.shared import ranked, saved
 from cardtrail.llm.word_ids import WordIds
+from cardtrail.session import ship_package
 from cardtrail.sources.tables import read_table
 
 SEQUENCE = 4096
@@ -38,6 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_
     one. Returns ``doc_id, start, length, ids, doc_tokens``, the ids as
     little-endian 32-bit integers.
     """
+    ship_package(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as f:  # sent along: executors need not have the file
         model = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -143,5 +145,6 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     Returns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer).withColumn("ids", F.crc32("ids"))
+    return pack(saved(pieces, "pieces")).select(
+        "doc_id", "start", "length", F.col("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardtrail.llm.shared import saved
+from cardtrail.session import ship_package
 from cardtrail.sources.tables import read_table
 
 LENGTH = 100
@@ -289,6 +290,7 @@ def _strings(length: int):
 
 def repeated_places(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc, place`` of repeated bytes for rows of ``doc, text``: first byte times 256, plus how many. Places overlap."""
+    ship_package(docs.sparkSession)
     rows = (docs.mapInArrow(_anchor_rows(length), "anchor long, around long, doc long, place long, sides long")
             .repartition("anchor").sortWithinPartitions("anchor", "around", "doc", "place"))
     judged = saved(rows.mapInArrow(_judge, "anchor long, doc long, place long, n long"), "anchors")

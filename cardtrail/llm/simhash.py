@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardtrail.llm.components import connected, labels
 from cardtrail.llm.shared import saved
+from cardtrail.session import ship_package
 from cardtrail.sources.tables import read_table
 
 GROUP_CODES = 4096  # larger groups are dealt again by further bits
@@ -50,6 +51,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
         for b in batches:
             codes = np.array([text_fingerprint(t.as_py(), shingle) for t in b["text"]], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(codes.view(np.int64))], names=["doc_id", "code"])
+    ship_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, code long")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cardtrail.llm.postings import added_up, by_document, chunk_name, grouped_positions, head
 from cardtrail.llm.shared import saved
 from cardtrail.llm.word_ids import byte_letters
+from cardtrail.session import ship_package
 from cardtrail.sources.tables import read_table
 
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -153,6 +154,7 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
                 vocabulary[b"".join(blank[c] for c in entry).decode()] = 1
             except (UnicodeDecodeError, KeyError):
                 pass  # part of a character: never a whole pre-token
+    ship_package(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     known, model = context.broadcast(vocabulary), context.broadcast(source)
 
