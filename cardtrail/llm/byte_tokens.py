@@ -17,6 +17,7 @@ vocabulary.
 
 from __future__ import annotations
 
+import json
 import os
 from base64 import b64decode
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardtrail.llm.postings import chunk_name
@@ -35,7 +37,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK = 32_000_000  # characters of a chunk; a longer text has one of its own
 SLICE = 1_000_000  # characters whose pre-tokens are listed at once
 MOST_WORDS = 1_000_000  # words whose ids a task remembers; it forgets them all beyond that
-CODED = "chunk long, bucket int, words array<string>, docs array<long>, lengths array<long>, places binary"
+CODED = "chunk long, bucket int, words binary, docs array<long>, lengths array<long>, places binary, buckets binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -62,28 +64,37 @@ def slices(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers in few bytes: all lowest bytes first, then the next ones."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 9)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """What :func:`packed` was given."""
+    return np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _number_words(pattern: str, buckets: int):
     """Rows of ``CODED``: for each chunk one with its documents, and one for each bucket of its words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
         split, schema = regex.compile(pattern).findall, pa.schema(
-            [("chunk", pa.int64()), ("bucket", pa.int32()), ("words", pa.list_(pa.string())),
-             ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("places", pa.binary())])
+            [("chunk", pa.int64()), ("bucket", pa.int32()), ("words", pa.binary()), ("docs", pa.list_(pa.int64())),
+             ("lengths", pa.list_(pa.int64())), ("places", pa.binary()), ("buckets", pa.binary())])
         number, numbers, docs, lengths, parts, size = 0, Numbers(), [], [], [], 0
 
         def chunk() -> Iterator[pa.RecordBatch]:
-            words = np.array(list(numbers), dtype=object)
-            bucket = (pd.util.hash_array(words, categorize=False) % buckets).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            place = np.empty(len(words), dtype="<u4")
-            place[order] = np.arange(len(words))
-            used, starts = np.unique(bucket[order], return_index=True)
-            at = place[np.concatenate(parts)].view(np.uint8).reshape(-1, 4).T.tobytes()  # equal bytes together pack better
+            at = np.concatenate(parts)
+            order = np.argsort(-np.bincount(at, minlength=len(numbers)), kind="stable")  # small numbers for frequent words pack better
+            place = np.empty(len(order), dtype="<u4")
+            place[order] = np.arange(len(order))
+            words = np.array(list(numbers), dtype=object)[order]
+            bucket = (pd.util.hash_array(words, categorize=False) % buckets).astype("<u4")
             name = chunk_name(number)
-            yield pa.RecordBatch.from_pylist([{"chunk": name, "docs": docs, "lengths": lengths, "places": pa.compress(at, "zstd", asbytes=True)}], schema)
-            lists = pa.ListArray.from_arrays(pa.array([*starts, len(words)], pa.int32()), pa.array(words[order], pa.string()))
-            none = [pa.nulls(len(used), schema.field(k).type) for k in ("docs", "lengths", "places")]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), name)), pa.array(used), lists, *none], schema=schema)
+            rows = [{"chunk": name, "docs": docs, "lengths": lengths, "places": packed(place[at]), "buckets": packed(bucket)}]
+            for b, part in pd.Series(words).groupby(bucket):
+                rows.append({"chunk": name, "bucket": b, "words": zstandard.compress(json.dumps(part.tolist(), ensure_ascii=False).encode())})
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -112,43 +123,40 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     spark = docs.sparkSession
     ship_package(spark)
     table = spark.sparkContext.broadcast(ranks)  # as long as the vocabulary
-    # More buckets than tasks, so that tasks get nearly equal shares.
-    buckets = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def word_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
         # The words are pre-tokens already: each is merged as it stands.
         merge = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table.value, special_tokens={})._encode_single_piece
-        known: dict[str, bytes] = {}
+        known: dict[str, list[int]] = {}
         for batch in batches:
-            lists = batch["words"]
-            found = []
-            for word in lists.flatten().to_pylist():
-                ids = known.get(word)
-                if ids is None:
-                    if len(known) >= MOST_WORDS:
-                        known.clear()
-                    ids = known[word] = np.array(merge(word), dtype="<i4").tobytes()
-                found.append(ids)
-            ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lists.value_lengths())]), pa.int32()), pa.array(found, pa.binary()))
-            yield pa.RecordBatch.from_arrays([batch["chunk"], batch["bucket"], ids], names=["chunk", "bucket", "ids"])
+            out = []
+            for row in batch["words"].to_pylist():
+                words = json.loads(zstandard.decompress(row))
+                if len(known) > MOST_WORDS:
+                    known.clear()
+                for word in words:
+                    if word not in known:
+                        known[word] = merge(word)
+                out.append(zstandard.compress(json.dumps([known[word] for word in words]).encode()))
+            yield pa.RecordBatch.from_arrays([batch["chunk"], batch["bucket"], pa.array(out, pa.binary())], names=["chunk", "bucket", "ids"])
 
     def put_back(rows: pa.Table) -> pa.Table:
-        head = rows.filter(rows["docs"].is_valid()).select(["docs", "lengths", "places"]).to_pylist()[0]
-        words = rows.filter(rows["bucket"].is_valid()).sort_by("bucket")["ids"].combine_chunks().flatten()
-        n = np.concatenate([[0], np.cumsum(head["lengths"])]).astype(np.int64)
-        places = np.frombuffer(pa.decompress(head["places"], 4 * int(n[-1]), "zstd"), dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-        ids, ends = [], [0]
-        for first, last in zip(n[:-1], n[1:]):
-            ids.append(_data(words.take(pa.array(places[first:last]))))
-            ends.append(ends[-1] + len(ids[-1]) // 4)
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
-        return pa.table({"doc_id": pa.array(head["docs"], pa.int64()), "ids": lists})
+        head = rows.filter(rows["docs"].is_valid()).select(["docs", "lengths", "places", "buckets"]).to_pylist()[0]
+        lists = rows.filter(rows["bucket"].is_valid()).sort_by("bucket")["ids"].to_pylist()
+        found = pa.array([ids for row in lists for ids in json.loads(zstandard.decompress(row))], pa.list_(pa.int32()))
+        by_bucket = np.argsort(unpacked(head["buckets"]), kind="stable")
+        words = found.take(pa.array(np.argsort(by_bucket)))
+        each = words.take(pa.array(unpacked(head["places"])))
+        ends = np.concatenate([[0], np.cumsum(head["lengths"])]).astype(np.int64)
+        texts = pa.ListArray.from_arrays(each.offsets.take(pa.array(ends)), each.values)
+        return pa.table({"doc_id": pa.array(head["docs"], pa.int64()), "ids": texts})
 
     coded = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_number_words(pattern, buckets), CODED), "words")
-    ids = (coded.filter("bucket is not null").select("chunk", "bucket", "words").repartition("bucket")
-           .mapInArrow(word_ids, "chunk long, bucket int, ids array<binary>"))
-    texts = coded.filter("bucket is null").select("chunk", "docs", "lengths", "places")
+    ids = (coded.filter("bucket is not null").select("chunk", "bucket", "words").repartitionById(buckets, F.col("bucket"))
+           .mapInArrow(word_ids, "chunk long, bucket int, ids binary"))
+    texts = coded.filter("bucket is null").drop("bucket", "words")
     return ids.unionByName(texts, allowMissingColumns=True).groupBy("chunk").applyInArrow(put_back, "doc_id long, ids array<int>")
 
 
