@@ -1,8 +1,7 @@
 """Zone-free time expressions for wall-clock (``timestamp_ntz``) columns.
 
 ``date_trunc`` returns a zoned timestamp, so floors are rebuilt from their
-fields with ``make_timestamp_ntz``; minute and second indexes come from the
-date and clock fields.  None of these depend on the session time zone.
+fields with ``make_timestamp_ntz``.  None of these depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -10,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_DATE = "1970-01-01"
-
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -24,19 +21,6 @@ def hour_floor(col) -> Column:
                                 F.lit(0), F.lit(0))
 
 
-def minute_floor(col) -> Column:
-    c = _c(col)
-    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
-                                F.minute(c), F.lit(0))
-
-
-def minute_index(col) -> Column:
-    """Whole minutes since 1970-01-01 00:00 (floor), as a long."""
-    c = _c(col)
-    days = F.datediff(F.to_date(c), F.lit(EPOCH_DATE).cast("date")).cast("long")
-    return days * 1440 + F.hour(c).cast("long") * 60 + F.minute(c).cast("long")
-
-
 def clock_label(col) -> Column:
     """Time of day as ``HH:mm:ss`` (24-hour clock, zero padded)."""
     return F.date_format(_c(col), "HH:mm:ss")

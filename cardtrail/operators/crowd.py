@@ -1,92 +1,58 @@
 """How crowded was a POI around a moment: an interval join without a nested loop.
 
 A probe asks for the swipes at one POI within ``[t - r, t + r]`` minutes, both
-ends inclusive.  Keyed on the POI alone this is quadratic (there are few
-POIs), so the swipes are first reduced to two bounded aggregates:
-
-* ``per_minute``: swipes per ``(poi, minute)``;
-* ``per_instant``: swipes per ``(poi, exact datetime)``.
-
-Each distinct probe window is split into the whole clock hours it covers
-(joined with swipes per ``(poi, hour)``), the loose whole minutes around them
-(joined with ``per_minute``), each with at most one match, and the at most two
-partial minutes at its edges, which join ``per_instant`` on ``(poi, minute)``
-and apply the exact bounds.  Both are equi-joins whose fan-out
-does not grow with the number of swipes, and a probe answered once serves
-every probe row that repeats it.
+ends inclusive. That is the difference of two running totals: the swipes up to
+the window's end less those before its start. So every probe is answered by two
+lookups, however long its window is.
+
+A running total is the sum of the days before and of the moments of its own day
+before it. No task orders more than one POI's day, and a day has one row for each
+moment at which something happened or was asked, so a busy POI is spread over
+many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtrail.functions.timefmt import clock_label, minute_floor, minute_index, plus_minutes
-
-PROBE_KEY = ["poi", "probe_time", "radius_minutes"]
+from cardtrail.functions.timefmt import clock_label, plus_minutes
 
+BEFORE, AT, AFTER = 0, 1, 2  # order of what has the same time: a window's start, swipes, a window's end
 
-def _span(a, b):
-    """The integers ``a..b`` as an array; empty when ``a > b``."""
-    return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<long>"))
 
+def running_totals(clean: DataFrame, asked: DataFrame) -> DataFrame:
+    """``poi, at, turn, total`` for the distinct rows of ``asked`` (``poi, at, turn``).
 
-def _window_counts(keys: DataFrame, clean: DataFrame) -> DataFrame:
-    """``keys`` (distinct, non-null ``poi, probe_time, radius_minutes``) with ``people``.
-
-    The whole minutes of a window split into at most 118 loose minutes at its
-    two ends and the whole clock hours between them, so a probe touches
-    O(118 + r/30) aggregate rows whatever its radius ``r``.
+    ``total`` counts the swipes at the POI before ``at`` (``turn`` is ``BEFORE``)
+    or up to and including it (``AFTER``).
     """
-    win = keys.select(*PROBE_KEY,
-                      plus_minutes("probe_time", -F.col("radius_minutes")).alias("lo"),
-                      plus_minutes("probe_time", F.col("radius_minutes")).alias("hi"))
-    win = win.select("*", minute_index("lo").alias("m_lo"), minute_index("hi").alias("m_hi"),
-                     (minute_floor("lo") == F.col("lo")).alias("lo_whole"))
-    first_full = F.when(F.col("lo_whole"), F.col("m_lo")).otherwise(F.col("m_lo") + 1)
-    last_full = F.col("m_hi") - 1
-    h1 = -F.floor(-first_full / 60)
-    h2 = F.floor((last_full + 1) / 60)
-    has_hours = h1 < h2
-    loose = F.when(has_hours, F.concat(_span(first_full, h1 * 60 - 1), _span(h2 * 60, last_full))) \
-        .otherwise(_span(first_full, last_full))
-    hours = F.when(has_hours, _span(h1, h2 - 1)).otherwise(F.array().cast("array<long>"))
-    edge_minutes = F.when(~F.col("lo_whole") & (F.col("m_lo") < F.col("m_hi")),
-                          F.array(F.col("m_lo"), F.col("m_hi"))).otherwise(F.array(F.col("m_hi")))
-
-    per_minute = (clean.groupBy("poi", minute_index("datetime").alias("m"))
-                  .agg(F.count(F.lit(1)).alias("n")))
-    per_hour = (per_minute.groupBy("poi", F.floor(F.col("m") / 60).alias("h"))
-                .agg(F.sum("n").alias("n")))
-    per_instant = (clean.groupBy("poi", F.col("datetime").alias("ts"))
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .withColumn("m", minute_index("ts")))
-
-    minutes = (win.select(*PROBE_KEY, F.explode(loose).alias("m"))
-               .join(per_minute, ["poi", "m"]).select(*PROBE_KEY, "n"))
-    whole_hours = (win.select(*PROBE_KEY, F.explode(hours).alias("h"))
-                   .join(per_hour, ["poi", "h"]).select(*PROBE_KEY, "n"))
-    edge = (win.select(*PROBE_KEY, "lo", "hi", F.explode(edge_minutes).alias("m"))
-            .join(per_instant, ["poi", "m"])
-            .where(F.col("ts").between(F.col("lo"), F.col("hi")))
-            .select(*PROBE_KEY, "n"))
-    return (minutes.unionByName(whole_hours).unionByName(edge)
-            .groupBy(*PROBE_KEY).agg(F.sum("n").cast("long").alias("people")))
+    swipes = clean.select("poi", F.col("datetime").alias("at"), F.lit(AT).alias("turn"), F.lit(1).alias("n"))
+    moments = (swipes.unionByName(asked.select("poi", "at", "turn", F.lit(0).alias("n")))
+               .groupBy("poi", "at", "turn").agg(F.sum("n").alias("n")).withColumn("day", F.to_date("at")))
+    in_day = F.sum("n").over(Window.partitionBy("poi", "day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0))
+    earlier = F.sum("n").over(Window.partitionBy("poi").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    days = moments.groupBy("poi", "day").agg(F.sum("n").alias("n")).select("poi", "day", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    return (moments.withColumn("in_day", in_day).where(F.col("turn") != AT).join(days, ["poi", "day"])
+            .select("poi", "at", "turn", (F.col("earlier") + F.col("in_day")).alias("total")))
 
 
 def crowd_in_window(probes: DataFrame, clean: DataFrame) -> DataFrame:
     """Every probe row with ``people``: swipes at its POI within ``radius_minutes``.
 
-    Probe rows with a null POI or time, or at a POI without swipes, get 0.
-    Other probe columns are copied; repeated probes are answered once.
+    Probe rows with a null POI, time or radius, or at a POI without swipes, get 0.
+    Other probe columns are copied; what several probes ask is counted once.
     """
-    keys = (probes.where(F.col("poi").isNotNull() & F.col("probe_time").isNotNull()
-                         & F.col("radius_minutes").isNotNull())
-            .select(*PROBE_KEY).distinct())
-    counts = _window_counts(keys, clean)
-    return (probes.join(counts, PROBE_KEY, "left")
-            .withColumn("people", F.coalesce("people", F.lit(0)).cast("long"))
-            .select(*probes.columns, "people"))
+    ends = probes.select("*", plus_minutes("probe_time", -F.col("radius_minutes")).alias("_start"),
+                         plus_minutes("probe_time", F.col("radius_minutes")).alias("_end"))
+    end = lambda at, turn: F.struct(F.col(at).alias("at"), F.lit(turn).alias("turn"))
+    asked = (ends.where(F.col("poi").isNotNull() & F.col("_start").isNotNull())
+             .select("poi", F.inline(F.array(end("_start", BEFORE), end("_end", AFTER)))))
+    totals = running_totals(clean, asked)
+    side = lambda turn, at, name: totals.where(F.col("turn") == turn).select("poi", F.col("at").alias(at), F.col("total").alias(name))
+    people = F.greatest(F.col("_until") - F.col("_before"), F.lit(0))
+    return (ends.join(side(BEFORE, "_start", "_before"), ["poi", "_start"], "left").join(side(AFTER, "_end", "_until"), ["poi", "_end"], "left")
+            .select(*probes.columns, F.coalesce(people, F.lit(0)).cast("long").alias("people")))
 
 
 def crowd_difference(steps: DataFrame, arrivals: DataFrame, clean: DataFrame,

@@ -13,8 +13,8 @@ def _days(first: str, last: str):
 def daily_forecast(clean: DataFrame, learn_from: str, first: str, last: str) -> DataFrame:
     """``poi, date, expected, actual`` for every known POI and every day from ``first`` to ``last``.
 
-    Only swipes from ``learn_from`` up to the day before ``first`` are learnt
-    from; a POI is known if it has one. A POI's mean swipes per day in the same
+    A POI is known if it has a swipe before ``first``; numbers are learnt from the
+    days from ``learn_from`` up to the day before ``first``. A POI's mean swipes per day in the same
     calendar month is scaled by how busy that weekday is over all POIs. Days
     without swipes count as 0.
     """
@@ -32,7 +32,7 @@ def daily_forecast(clean: DataFrame, learn_from: str, first: str, last: str) ->
     busy = by_weekday.withColumn("mean", mean).select(
         "weekday", F.when(F.col("mean") > 0, F.col("level") / F.col("mean")).otherwise(F.lit(1.0)).alias("busy"))
 
-    rows = past.select("poi").distinct().select("poi", _days(first, last))
+    rows = per_day.where(F.col("date") < F.lit(first).cast("date")).select("poi").distinct().select("poi", _days(first, last))
     rows = rows.withColumn("month", F.month("date")).withColumn("weekday", F.dayofweek("date"))
     return (rows.join(by_month, ["poi", "month"], "left").join(busy, "weekday").join(per_day, ["poi", "date"], "left")
             .select("poi", "date", (F.coalesce("per_day", F.lit(0.0)) * F.col("busy")).alias("expected"),

@@ -62,17 +62,20 @@ def neighbourhood(edges: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(center, poi, hops)``: each POI with its first- and second-degree neighbours.
 
     Direction is ignored and self-loops add nothing; the nearest degree wins.
+    Two POIs are two hops apart when their sets of neighbours overlap, so no row
+    is made for each way between them. The sets together are as long as the list
+    of observed transitions.
     """
-    fwd = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    adj = fwd.unionByName(fwd.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .where(F.col("a") != F.col("b")).distinct()
-    zero = vocab.select(F.col("poi").alias("center"), F.col("poi"), F.lit(0).alias("hops"))
-    one = adj.select(F.col("a").alias("center"), F.col("b").alias("poi"), F.lit(1).alias("hops"))
-    two = (adj.select(F.col("a").alias("center"), F.col("b").alias("mid"))
-           .join(adj.select(F.col("a").alias("mid"), F.col("b").alias("poi")), "mid")
-           .select("center", "poi", F.lit(2).alias("hops")))
-    return (zero.unionByName(one).unionByName(two)
-            .groupBy("center", "poi").agg(F.min("hops").cast("int").alias("hops")))
+    link = lambda a, b: F.struct(F.col(a).alias("poi"), F.col(b).alias("next"))
+    both = F.inline(F.array(link("src", "dst"), link("dst", "src")))
+    near = edges.where(F.col("src") != F.col("dst")).select(both).groupBy("poi").agg(F.collect_set("next").alias("near"))
+    sets = vocab.join(near, "poi", "left").select("poi", F.coalesce("near", F.array().cast("array<string>")).alias("near"))
+    hops = lambda x: (F.when(x["poi"] == F.col("center"), 0).when(F.array_contains("near", x["poi"]), 1)
+                      .when(F.arrays_overlap("near", x["near"]), 2))
+    every = sets.agg(F.collect_list(F.struct("poi", "near")).alias("every"))
+    return (sets.withColumnRenamed("poi", "center").join(every)
+            .select("center", F.inline(F.transform("every", lambda x: F.struct(x["poi"].alias("poi"), hops(x).alias("hops")))))
+            .where(F.col("hops").isNotNull()))
 
 
 def filter_nodes(nodes: DataFrame, prop: str, values: list[str]) -> DataFrame:

@@ -120,7 +120,9 @@ def density_numerators(vectors: DataFrame, freqs: DataFrame, key_cols: list[str]
     """Per key: the sum over positions of the frequency of the vector's value there.
 
     The join with the frequency table is null-safe on the value, so a missing
-    answer counts with the other missing answers at its position.
+    answer counts with the other missing answers at its position. Pass stored
+    frequencies: Spark knows their size then, looks them up in every task if they
+    are few, and shuffles values only if there are too many different ones.
     """
     exploded = vectors.select(*key_cols, F.posexplode("features").alias("attr", "value"))
     f = freqs.select(F.col("attr").alias("f_attr"), F.col("value").alias("f_value"), F.col("n").alias("f_n"))

@@ -55,10 +55,11 @@ def complete_graph(vocab: DataFrame) -> DataFrame:
     """Every ordered POI pair, diagonal included, with count 0.
 
     The pairs are generated from the vocabulary gathered into one array: the
-    output itself has P² rows, and P is the number of distinct POIs.
+    output itself has P² rows, and P is the number of distinct POIs. The first
+    POIs of the pairs are dealt out to tasks before the second ones are added.
     """
     pois = vocab.agg(F.array_sort(F.collect_set("poi")).alias("v"))
-    return (pois.select(F.explode("v").alias("src"), F.col("v"))
+    return (pois.select(F.explode("v").alias("src"), F.col("v")).repartition("src")
             .select("src", F.explode("v").alias("dst"))
             .select("src", "dst", F.lit(0).cast("long").alias("cnt")))
 

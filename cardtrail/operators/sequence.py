@@ -1,19 +1,20 @@
 """Skew-safe ordering of each card's swipes.
 
 Path operators need, for every swipe, its 0-based position in the card's
-itinerary and the POIs just before and after it.  A single window partitioned
-by card would put a card's whole history into one task, and service cards can
-hold a large share of all swipes.  The order is therefore computed in two
-levels:
-
-1. a window per ``(card_id, day)`` numbers the swipes of one card-day; a
-   card-day holds at most 86,400 swipes when times have second precision;
-2. one summary row per card-day (size, first and last POI) goes through a
-   window per card, ordered by day, giving each day its offset and the POIs
-   that border it on the neighbouring days.  A card has at most one summary
-   row per calendar day, so this stays small even for the busiest card.
-
-Joining the two gives the exact global position and neighbours.
+itinerary and the POIs just before and after it. Gathering a card's whole
+history would put a service card with a large share of all swipes into one
+task. The order is therefore made in two levels:
+
+1. Loaded rows are grouped by card and day. Copies collapse before this
+   shuffle, which is the only one of all rows; the winning row of each moment is
+   picked inside the group. A card-day holds at most 86,400 moments when times
+   have second precision.
+2. One summary row for each card-day (size, first and last stop) goes through a
+   window per card, ordered by day. It gives each day its offset and the stops
+   that border it on the neighbouring days. A card has one such row for each
+   calendar day, so this stays small even for the busiest card.
+
+Joining the two gives the exact position and neighbours.
 """
 
 from __future__ import annotations
@@ -22,60 +23,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sequence_from_swipes(swipes: DataFrame) -> DataFrame:
-    """``sequence_swipes`` of the clean swipes, straight from loaded rows.
+def _days(swipes: DataFrame, batch_col: str) -> DataFrame:
+    """``card_id, day, stops``: the clean swipes of each card-day as ``(datetime, batch, poi)``, in time order."""
+    rows = swipes.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull() & F.col("poi").isNotNull())
+    loaded = rows.groupBy("card_id", F.to_date("datetime").alias("day")).agg(
+        F.sort_array(F.collect_set(F.struct("datetime", F.col(batch_col).alias("batch"), "poi"))).alias("rows"))
+    # Of the rows of one moment the last wins: the latest load, then the greatest POI.
+    last = lambda row, i: F.coalesce(F.get("rows", i + 1)["datetime"] != row["datetime"], F.lit(True))
+    # The join below implies the filter for one of its sides; stated here, both share one shuffle.
+    return loaded.where(F.col("day").isNotNull()).select("card_id", "day", F.filter("rows", last).alias("stops"))
 
-    Exact copies collapse first in a hash aggregation with map-side combine;
-    the winning row of each ``(card_id, datetime)`` (latest load, then greatest
-    POI) is then picked inside the card-day window's own sort, so cleaning and
-    ordering share one shuffle and one sort.
-    """
-    rows = (swipes.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull() & F.col("poi").isNotNull())
-            .select("card_id", "datetime", "poi", "loaded_at").distinct())
-    rank = Window.partitionBy("card_id", "day").orderBy(F.col("datetime"), F.desc("loaded_at"), F.desc("poi"))
-    winners = (rows.withColumn("day", F.to_date("datetime"))
-               .withColumn("_prev_time", F.lag("datetime").over(rank))
-               .where(F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col("datetime")))
-               .select("card_id", "datetime", "poi", "day"))
-    return _sequence(winners)
 
-
-def sequence_swipes(clean: DataFrame) -> DataFrame:
-    """Clean swipes with ``day``, ``pos``, ``prev_poi``, ``next_poi`` and ``next_time``.
+def sequence_from_swipes(swipes: DataFrame, batch_col: str = "loaded_at") -> DataFrame:
+    """Clean swipes with ``day``, ``pos``, ``prev_poi``, ``next_poi`` and ``next_time``, straight from loaded rows.
 
     ``pos`` is the 0-based index in the card's time-ordered path; ``prev_poi``
     is null at the first stop, ``next_poi`` and ``next_time`` at the last.
     """
-    return _sequence(clean.select("card_id", "datetime", "poi", F.to_date("datetime").alias("day")))
-
-
-def _sequence(clean: DataFrame) -> DataFrame:
-    # The join below implies this filter for one of its sides; stated for both, they share one shuffle.
-    clean = clean.where(F.col("day").isNotNull())
-    in_day = Window.partitionBy("card_id", "day").orderBy("datetime")
-    per_swipe = (clean
-                 .select("*",
-                         (F.row_number().over(in_day) - 1).alias("i_day"),
-                         F.lag("poi").over(in_day).alias("prev_in_day"),
-                         F.lead("poi").over(in_day).alias("next_in_day"),
-                         F.lead("datetime").over(in_day).alias("next_time_in_day"),
-                         F.first("poi").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
-                         .alias("first_in_day"),
-                         F.first("datetime").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
-                         .alias("first_time_in_day")))
-
+    days = _days(swipes, batch_col)
     by_day = Window.partitionBy("card_id").orderBy("day")
-    days = (per_swipe.where(F.col("next_in_day").isNull())
-            .select("card_id", "day",
-                    F.coalesce(F.sum(F.col("i_day") + 1).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
-                               F.lit(0)).alias("offset"),
-                    F.lag("poi").over(by_day).alias("prev_day_last"),
-                    F.lead("first_in_day").over(by_day).alias("next_day_first"),
-                    F.lead("first_time_in_day").over(by_day).alias("next_day_first_time")))
+    borders = (days.select("card_id", "day", F.size("stops").alias("n"), F.get("stops", F.lit(0)).alias("first"), F.element_at("stops", -1)["poi"].alias("last"))
+               .select("card_id", "day", F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+                       F.lag("last").over(by_day).alias("before"), F.lead("first").over(by_day).alias("after")))
+    stop = lambda s, i: F.struct(s["datetime"].alias("datetime"), s["poi"].alias("poi"), i.alias("i"),
+                                 F.when(i > 0, F.get("stops", i - 1)["poi"]).alias("prev"), F.get("stops", i + 1).alias("next"))
+    return (days.select("card_id", "day", F.transform("stops", stop).alias("stops")).join(borders, ["card_id", "day"])
+            # No day is empty; the plain form would check that by making the stops twice.
+            .select("card_id", "day", "offset", "before", "after", F.inline_outer("stops"))
+            .select("card_id", "datetime", "poi", "day", (F.col("offset") + F.col("i")).cast("int").alias("pos"),
+                    F.coalesce("prev", "before").alias("prev_poi"), F.coalesce("next.poi", "after.poi").alias("next_poi"),
+                    F.coalesce("next.datetime", "after.datetime").alias("next_time")))
 
-    return (per_swipe.join(days, ["card_id", "day"])
-            .select("card_id", "datetime", "poi", "day",
-                    (F.col("offset") + F.col("i_day")).cast("int").alias("pos"),
-                    F.coalesce("prev_in_day", "prev_day_last").alias("prev_poi"),
-                    F.coalesce("next_in_day", "next_day_first").alias("next_poi"),
-                    F.coalesce("next_time_in_day", "next_day_first_time").alias("next_time")))
+
+def sequence_swipes(clean: DataFrame) -> DataFrame:
+    """What :func:`sequence_from_swipes` returns, for swipes that are clean already."""
+    return sequence_from_swipes(clean.withColumn("_batch", F.lit(0)), "_batch")

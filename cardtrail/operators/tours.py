@@ -1,8 +1,7 @@
 """Deviation from published itineraries.
 
 ``tour_routes`` is a small lookup table (a handful of itineraries, no
-growth with the swipes).  It is read once on the driver, with its size
-checked, and enters the plan as an array literal of ``(route_id, stops)``;
+growth with the swipes).  It is read once on the driver and enters the plan as an array literal of ``(route_id, stops)``;
 every sequenced swipe is compared with each itinerary by a generator in the
 projection, so there is no join between swipes and routes.
 """

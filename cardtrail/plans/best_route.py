@@ -2,9 +2,10 @@
 
 Start at the POI that begins the most itineraries, then repeatedly move to
 the unvisited POI reached most often from the current one.  All work that
-grows with the data (first stops and transition counts) runs on Spark and
-leaves at most P² rows, P being the number of distinct POIs.  The walk itself
-is sequential: every step is a top-1 query over the written edge counts.
+grows with the data (first stops, transition counts and the ranking of each
+POI's exits) runs on Spark. The walk itself is sequential and only reads the
+ranked exits: one list for each of the P POIs, at most P² entries together, so
+the number of Spark jobs does not depend on P.
 """
 
 from __future__ import annotations
@@ -22,24 +23,26 @@ ROUTE_SCHEMA = T.StructType([
     T.StructField("score", T.LongType(), True),
 ])
 
-def _walk(start: str, edges: DataFrame, vocab: DataFrame, observed_only: bool):
-    route = [(0, start, None)]
-    visited = [start]
-    current = start
-    n_pois = vocab.count()
-    while len(visited) < n_pois:
-        top = (edges.where((F.col("src") == current) & (F.col("cnt") > 0) & ~F.col("dst").isin(visited))
-               .orderBy(F.desc("cnt"), F.asc("dst")).limit(1).collect())
-        if top:
-            nxt, cnt = top[0]["dst"], int(top[0]["cnt"])
-        else:
+
+def ranked_exits(edges: DataFrame) -> DataFrame:
+    """``src, exits``: the observed transitions from each POI to others as ``(cnt, dst)``, busiest first, then by name."""
+    exits = F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("cnt"), "dst")))
+    return (edges.where(F.col("src") != F.col("dst")).groupBy("src").agg(exits.alias("exits"))
+            .select("src", F.transform("exits", lambda x: F.struct((-x["cnt"]).alias("cnt"), x["dst"].alias("dst"))).alias("exits")))
+
+
+def _walk(start: str, exits: dict[str, list], pois: list[str], observed_only: bool) -> list[tuple]:
+    """From ``start``, always to the first exit that is not visited yet, or else to the first POI in the order of ``pois``."""
+    route, visited = [(0, start, None)], {start}
+    left = iter(pois)
+    while len(visited) < len(pois):
+        cnt, to = next(((cnt, dst) for cnt, dst in exits.get(route[-1][1], []) if dst not in visited), (0, None))
+        if to is None:
             if observed_only:
                 break
-            nxt = (vocab.where(~F.col("poi").isin(visited)).agg(F.min("poi")).collect()[0][0])
-            cnt = 0
-        route.append((len(route), nxt, cnt))
-        visited.append(nxt)
-        current = nxt
+            to = next(poi for poi in left if poi not in visited)
+        route.append((len(route), to, cnt))
+        visited.add(to)
     return route
 
 
@@ -71,9 +74,8 @@ def require_full_matrix(edges: DataFrame, vocab: DataFrame) -> None:
 def greedy_route(clean: DataFrame, seq: DataFrame, observed_only: bool = False, check_matrix: bool = False) -> list[tuple]:
     """The route as a list of ``(step, poi, score)``; empty when there are no swipes.
 
-    The counted transitions stay in Spark; each step fetches one row. With
-    ``check_matrix`` the dense transition matrix must hold exactly P² pairs, or
-    the walk is refused.
+    With ``check_matrix`` the dense transition matrix must hold exactly P² pairs,
+    or the walk is refused.
     """
     counted = reliable_checkpoint(route_inputs(seq), "route-inputs")
     edges = counted.where("kind = 'e'").select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("n").alias("cnt"))
@@ -81,7 +83,10 @@ def greedy_route(clean: DataFrame, seq: DataFrame, observed_only: bool = False,
     if check_matrix:
         require_full_matrix(edges, vocab)
     start = counted.where("kind = 'f'").orderBy(F.desc("n"), "a").first()
-    return _walk(start["a"], edges, vocab, observed_only) if start else []
+    if not start:
+        return []
+    exits = {r["src"]: r["exits"] for r in ranked_exits(edges).collect()}
+    return _walk(start["a"], exits, [r["poi"] for r in vocab.orderBy("poi").collect()], observed_only)
 
 
 def route_frame(spark: SparkSession, route: list[tuple]) -> DataFrame:

@@ -23,9 +23,13 @@ def shard_rows(rows: DataFrame, n_shards: int, id_col: str = "row_id") -> DataFr
 
 
 class EnsembleKModesModel(KModesModel):
+    """The final modes, the shard modes ``(shard, cluster, mode)`` they were merged from, and the costs of both levels."""
+
+    STORED = ("centroids", "element_type", "shard_modes", "merge_cost", "avg_cost", "mean_cost")
+
     def __init__(self, centroids, element_type, shard_modes, merge_cost, avg_cost, mean_cost=None):
         super().__init__(centroids, element_type, merge_cost)
-        self.shard_modes = shard_modes
+        self.shard_modes = [(s, c, list(mode)) for s, c, mode in shard_modes]
         self.merge_cost = merge_cost
         self.avg_cost = avg_cost
         self.mean_cost = mean_cost

@@ -108,6 +108,8 @@ def cao_seeds(wv: DataFrame, k: int, etype: str, model=0, cut_lineage: bool = Tr
     """
     vec = wv.where(F.col("model") == model).select("features", "w")
     freqs = km.attribute_frequencies(vec, F.col("w"))
+    if cut_lineage:
+        freqs = reliable_checkpoint(freqs, "frequencies")
     dens = km.density_numerators(vec, freqs, ["features"])
     if cut_lineage:
         dens = reliable_checkpoint(dens, "densities", spread=True)
@@ -208,20 +210,19 @@ class KModesModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.transform(rows)
 
+    STORED = ("centroids", "element_type", "cost", "n_iter")  # what the constructor takes
+
     def save(self, spark, path: str) -> None:
-        """Write the centroids and costs as one JSON line (fails if ``path`` exists)."""
+        """Write the model as one JSON line (fails if ``path`` exists)."""
         import json
-        doc = {"centroids": self.centroids, "element_type": self.element_type, "cost": self.cost,
-               "n_iter": self.n_iter, "mean_cost": getattr(self, "mean_cost", None)}
+        doc = {name: getattr(self, name) for name in self.STORED}
         spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.text(path)
 
     @classmethod
     def load(cls, spark, path: str) -> "KModesModel":
         import json
         doc = json.loads(spark.read.text(path).collect()[0]["value"])
-        model = cls(doc["centroids"], doc["element_type"], doc["cost"], doc["n_iter"])
-        model.mean_cost = doc.get("mean_cost")
-        return model
+        return cls(*(doc[name] for name in cls.STORED))
 
 
 class KModes:

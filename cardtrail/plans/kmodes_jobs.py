@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 
 from cardtrail.functions.matching import json_literal, matching_distance, nearest_centroid
 from cardtrail.operators import kmodes as km
-from cardtrail.plans.ensemble import EnsembleKModes, shard_rows
+from cardtrail.plans.ensemble import EnsembleKModes, EnsembleKModesModel, shard_rows
 from cardtrail.plans.kmodes import KModes, KModesModel, cao_seeds, fit_models, huang_seeds, random_seeds
-from cardtrail.session import reliable_checkpoint
+from cardtrail.session import reliable_checkpoint, scratch_path
 from cardtrail.sources.tables import read_table
 
 # Parameters of the standard fits on the categorical rows.
@@ -58,7 +58,7 @@ def attribute_value_counts(spark, data_dir):
 
 def cao_densities(spark, data_dir):
     rows = load_rows(spark, data_dir)
-    freqs = km.attribute_frequencies(rows)
+    freqs = reliable_checkpoint(km.attribute_frequencies(rows), "frequencies")
     n_rows, width = rows.agg(F.count(F.lit(1)), F.max(F.size("features"))).collect()[0]
     dens = km.density_numerators(rows, freqs, ["row_id"])
     return dens.select("row_id", (F.col("dens") / F.lit(float(width * n_rows))).alias("density"))
@@ -229,7 +229,10 @@ def shard_mode_merge(spark, data_dir):
         F.lit(float(model.avg_cost)).alias("avg_cost"))
 
 
-def ensemble_kmodes(spark, data_dir):
+def ensemble_kmodes(spark, data_dir, model_path: str | None = None):
+    """Fit both levels, keep the model at ``model_path`` (or a new scratch path), and label every row with the kept model."""
     rows = load_rows(spark, data_dir)
-    model = _ensemble().fit(rows)
+    path = model_path or scratch_path(spark, "ensemble-model")
+    _ensemble().fit(rows).save(spark, path)
+    model = EnsembleKModesModel.load(spark, path)
     return model.transform(rows).select("row_id", "cluster", "cost")

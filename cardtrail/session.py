@@ -21,6 +21,9 @@ DEFAULT_CONF = {
 }
 
 
+FILE_ROWS = 10_000  # of tables that are computed on many times: a fraction of a second's work
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "cardtrail", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the package's jobs."""
@@ -70,15 +73,13 @@ def reliable_checkpoint(df, name: str = "checkpoint", spread: bool = False):
     The data survives the loss of the executor that computed it, so iterative
     jobs resume from the table instead of recomputing the input; the read-back
     plan is a plain scan with column pruning and filter pushdown.  With
-    ``spread`` the table is written as at least one file per default task
-    slot, so that every later pass over it (an iterative fit reads it once
-    per round) runs on all cores.
+    ``spread`` no file has more than ``FILE_ROWS`` rows. Every later pass over the
+    table (an iterative fit reads it once per round) deals the files out to the
+    task slots there are at that time.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    if spread:
-        df = df.repartition(spark.sparkContext.defaultParallelism)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", FILE_ROWS if spread else 0).parquet(path)
     return spark.read.parquet(path)
 
 

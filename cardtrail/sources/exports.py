@@ -24,8 +24,9 @@ PROCESSED_SCHEMA = T.StructType([
 PROCESSED_PREFIX = "processed"
 # Spark trims values when it writes CSV unless told otherwise.
 EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-DATE_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{2})$"
-TIME_PATTERN = r"^(\d{1,2}):(\d{2}):(\d{2})$"
+# A dollar sign would also match before a line feed at the end.
+DATE_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{2})\z"
+TIME_PATTERN = r"^(\d{1,2}):(\d{2}):(\d{2})\z"
 # Two-digit years below this value belong to the 2000s, the rest to the 1900s.
 YEAR_PIVOT = 69
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SWIPE_COLUMNS = ["card_id", "datetime", "poi"]
@@ -20,15 +20,11 @@ SWIPE_COLUMNS = ["card_id", "datetime", "poi"]
 def clean_swipes(swipes: DataFrame, batch_col: str = "loaded_at") -> DataFrame:
     """One row per ``(card_id, datetime)``: the latest load wins, then the greatest POI.
 
-    Exact copies of a row, however many, collapse by hash before the first
-    shuffle, so no key can overload one task; only what is left is sorted, once.
+    The winner is kept while rows are grouped, before the shuffle and after it, so
+    each task sends one row for a key, however many copies it has read.
     """
-    rows = (swipes.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull() & F.col("poi").isNotNull())
-            .select("card_id", "datetime", "poi", batch_col).distinct())
-    # A lag instead of a rank: Spark would sort the input of a rank limit before the shuffle too.
-    best_first = Window.partitionBy("card_id", "datetime").orderBy(F.desc(batch_col), F.desc("poi"))
-    return (rows.withColumn("_better", F.lag("poi").over(best_first)).where(F.col("_better").isNull())
-            .select("card_id", "datetime", "poi"))
+    return (swipes.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull() & F.col("poi").isNotNull())
+            .groupBy("card_id", "datetime").agg(F.max_by("poi", F.struct(batch_col, "poi")).alias("poi")))
 
 
 def clean_keys(swipes: DataFrame) -> DataFrame:

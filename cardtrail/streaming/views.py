@@ -9,7 +9,7 @@ parquet file sink and keeping its state and offsets in a checkpoint folder:
 * ``cross_days`` keyed by card, reading the day summaries: transitions from
   one active day to the next (state: one entry per active day of the card);
 * ``deviations`` keyed by card: the first deviation from a fixed route
-  (state: the card's earliest ``len(route) + 1`` swipes).
+  (state: the card's clean swipes).
 
 The views are sums of deltas.  Stopping a query and starting it again with
 the same folders resumes from the checkpoint without counting anything twice.

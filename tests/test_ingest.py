@@ -47,6 +47,12 @@ def test_raw_folder_scan_and_cleaning(spark, export_dir):
         exports.clean_exports(lines, strict=True).collect()
 
 
+@pytest.mark.parametrize("date, time, ok", [("1-2-15", "9:05:00", True), ("1-2-15\n", "9:05:00", False), ("1-2-15", "9:05:00\n", False), ("\n1-2-15", "9:05:00", False)])
+def test_line_feeds_make_a_date_or_time_bad(spark, date, time, ok):
+    raw = spark.createDataFrame([(date, time)], "date string, time string")
+    assert (exports.normalize_datetime(raw).collect()[0]["datetime"] is not None) == ok
+
+
 def test_csv_scan_keeps_leading_zeros(spark, export_dir):
     raw = exports.raw_csv_scan(spark, os.path.join(export_dir, "export_2015.csv"))
     assert raw.where(F.col("date") == "31-12-14").collect()[0]["card_id"] == "007"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardtrail.operators import kmodes as km
 from cardtrail.plans import kmodes_jobs
-from cardtrail.plans.ensemble import EnsembleKModes, shard_rows
+from cardtrail.plans.ensemble import EnsembleKModes, EnsembleKModesModel, shard_rows
 from cardtrail.plans.kmodes import KModes, KModesModel, _reseed, cao_seeds, fit_models, huang_seeds, random_seeds
 from tests import kmodes_plain as ref
 
@@ -135,8 +135,12 @@ def test_restarts_and_ensemble_are_near_the_deterministic_fit(spark, category):
     import tempfile
     path = tempfile.mkdtemp(prefix="model-") + "/model"
     model.save(spark, path)
-    again = KModesModel.load(spark, path)
-    assert again.centroids == model.centroids and abs(again.mean_cost - mean) < 1e-9
+    again = EnsembleKModesModel.load(spark, path)
+    assert vars(again) == vars(model)
+    kept = tempfile.mkdtemp(prefix="model-") + "/model"
+    labels = kmodes_jobs.ensemble_kmodes(spark, data_dir, kept).collect()
+    model = EnsembleKModesModel.load(spark, kept)
+    assert sorted(labels) == sorted(model.transform(kmodes_jobs.load_rows(spark, data_dir)).select("row_id", "cluster", "cost").collect())
     one = EnsembleKModes(k=3, n_shards=1, seed=1).fit(kmodes_jobs.load_rows(spark, data_dir))
     assert len(one.centroids) == 3 and one.merge_cost == 0
 

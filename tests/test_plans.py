@@ -4,8 +4,13 @@ pushed-down filters and pruned columns at the scan."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardtrail.operators.paths import complete_graph, path_edges
+from cardtrail.operators.sequence import sequence_from_swipes
 from cardtrail.plans import kmodes_jobs, swipe_jobs
+from cardtrail.plans.best_route import greedy_route
+from cardtrail.sources.swipes import clean_swipes
 
 
 def plan(df):
@@ -33,3 +38,44 @@ def test_crowd_window_is_an_equi_join(spark, data_dir):
 def test_scan_prunes_and_pushes(spark, data_dir):
     p = plan(swipe_jobs.swipe_total(spark, data_dir))
     assert "IsNotNull(card_id)" in p and "source_file" not in p.split("ReadSchema")[1].split("\n")[0]
+
+
+def final_plan(df):
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    return plan(df).split("== Initial Plan ==")[0]
+
+
+def test_cleaning_shuffles_rows_once(spark, data_dir):
+    swipes = spark.read.parquet(f"{data_dir}/swipes.parquet")
+    p = plan(clean_swipes(swipes))
+    assert p.count("Exchange") == 1 and "partial_max_by" in p
+
+
+def test_edges_scan_and_shuffle_rows_once(spark, data_dir):
+    """The second exchange carries one summary row for each card-day."""
+    p = final_plan(path_edges(sequence_from_swipes(spark.read.parquet(f"{data_dir}/swipes.parquet"))))
+    assert p.count("FileScan parquet") == 1 and p.count("partial_collect_set") == 1 and "ReusedExchange" in p
+
+
+def test_route_takes_the_same_number_of_jobs_for_any_number_of_pois(spark):
+    def jobs(n_pois):
+        swipes = spark.range(n_pois).select(F.lit("c").alias("card_id"), F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_interval(0, 0, 0, 0, cast(id as int))").alias("datetime"),
+                                            F.format_string("P%03d", "id").alias("poi"), F.lit(0).alias("loaded_at"))
+        group = f"route-{n_pois}"
+        spark.sparkContext.setJobGroup(group, group)
+        route = greedy_route(clean_swipes(swipes), sequence_from_swipes(swipes))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [poi for _, poi, _ in route] == [f"P{i:03d}" for i in range(n_pois)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    assert abs(jobs(40) - jobs(4)) <= 1
+
+
+def test_poi_pairs_are_made_in_several_tasks(spark):
+    pairs = complete_graph(spark.range(200).select(F.format_string("P%03d", "id").alias("poi")))
+    p = plan(pairs)
+    assert pairs.count() == 40_000 and p.index("Generate") < p.index("Exchange hashpartitioning(src")
+
+
+def test_frequencies_are_looked_up_without_a_shuffle_of_values(spark, data_dir):
+    assert "BroadcastHashJoin" in plan(kmodes_jobs.cao_densities(spark, data_dir))
