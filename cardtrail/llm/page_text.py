@@ -273,7 +273,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     A null page is empty and has an empty text, as has one without main text.
     """
     ship_package(pages.sparkSession)
-    sample = pages.filter("html is not null").select("html").orderBy(F.xxhash64("html")).limit(TRAINING_PAGES).collect()
+    # The lowest hashes are picked first, so that no other page travels.
+    hashed = pages.filter("html is not null").select("html", F.xxhash64("html").alias("h"))
+    lowest = [r["h"] for r in hashed.select("h").distinct().orderBy("h").limit(TRAINING_PAGES).collect()]
+    sample = hashed.filter(F.col("h") <= max(lowest, default=0)).groupBy("h").agg(F.min("html").alias("html")).orderBy("h").collect()
     model = train([page_blocks(r["html"]) for r in sample])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,7 +80,7 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _gram_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``chunk, term, docs`` as :mod:`postings` wants them, with ``times``: one byte for each position."""
+    """Rows ``chunk, term, docs`` as :mod:`postings` wants them, with ``times``: one byte for each position. Languages are labels."""
     number = 0
     for batch in batches:
         for part in _slices(batch):
@@ -90,7 +90,8 @@ def _gram_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             number += 1
             n = np.maximum(0, np.array([len(t) for t in texts]) - ORDER + 1)
             yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([None], pa.string()), pa.array([head(part["doc_id"], n, np.zeros(len(n)))], pa.binary()),
-                                              pa.array([None], pa.binary())], names=["chunk", "term", "docs", "times"])
+                                              pa.array([None], pa.binary()), pa.array([part["lang"].to_pylist()], pa.list_(pa.string()))],
+                                             names=["chunk", "term", "docs", "times", "labels"])
             # Over 255 occurrences take several entries.
             entries = -(-times // 255)
             gram, text, left = np.repeat(gram, entries), np.repeat(text, entries), np.repeat(times, entries)
@@ -98,7 +99,8 @@ def _gram_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ends = np.concatenate([[0], np.cumsum(np.bincount(gram, minlength=len(names)))]).astype(np.int32)
             lists = [pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(x))])
                      for x in (text.astype("<u2"), np.minimum(255, left - 255 * place).astype(np.uint8))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), chunk)), pa.array(names, pa.string()), *lists], names=["chunk", "term", "docs", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), chunk)), pa.array(names, pa.string()), *lists, pa.nulls(len(names), pa.list_(pa.string()))],
+                                             names=["chunk", "term", "docs", "times", "labels"])
 
 
 def surprise(grams: DataFrame, counts: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def surprise(grams: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def classify(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, n, perplexity, most, kept`` for every row of ``docs`` (``doc_id, text, lang``).
+    """``doc_id, n, perplexity, score, most, kept`` for every row of ``docs`` (``doc_id, text, lang``), one for one.
 
     ``trusted`` has the ``doc_id`` of documents to learn from. ``n`` counts the
     characters that were judged; a text with fewer than three has perplexity
@@ -140,7 +142,7 @@ def classify(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     counts = saved(docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(_gram_counts, "gram string, c long")
                    .groupBy("gram").agg(F.sum("c").alias("c")), "counts")
-    rows = saved(docs.select("doc_id", "text").mapInArrow(_gram_postings, "chunk long, term string, docs binary, times binary"), "grams")
+    rows = saved(docs.select("doc_id", "text", "lang").mapInArrow(_gram_postings, "chunk long, term string, docs binary, times binary, labels array<string>"), "grams")
     terms = rows.filter("term is not null")
     known = saved(surprise(terms.select(F.col("term").alias("gram")).distinct(), counts), "surprise").withColumnRenamed("gram", "term")
 
@@ -148,15 +150,14 @@ def classify(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         return lambda b: b["surprise"].to_numpy()
 
     scored = by_document(added_up(terms.join(known, "term").select("chunk", "docs", "times", "surprise"), weigh), rows.filter("term is null"))
-    scored = saved(scored.select("doc_id", "n", "total"), "scores")
+    scored = saved(scored.select("doc_id", "n", "total", F.col("label").alias("lang")), "scores")
     mean = scored.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
     scored = scored.withColumn("score", (F.col("total") + PRIOR * mean) / (F.col("n") + PRIOR))
-    langs = docs.select("doc_id", "lang")
-    bounds = (scored.join(ids, "doc_id", "left_semi").join(langs, "doc_id").groupBy("lang")
+    bounds = (scored.join(ids, "doc_id", "left_semi").groupBy("lang")
               .agg((F.percentile_approx("score", QUANTILE, 10_000) + MARGIN).alias("most")))
     bounds = saved(bounds.withColumnRenamed("lang", "_lang"), "bounds")
     highest = bounds.agg(F.max("most")).first()[0]
-    judged = scored.distinct().join(langs.distinct(), "doc_id").join(bounds, F.col("lang") == F.col("_lang"), "left")
+    judged = scored.join(bounds, F.col("lang") == F.col("_lang"), "left")
     judged = judged.withColumn("most", F.coalesce("most", F.lit(highest).cast("double")))
     return judged.select("doc_id", "n", F.when(F.col("n") > 0, F.exp(F.col("total") / F.col("n"))).alias("perplexity"), "score", "most",
                          F.coalesce((F.col("n") == 0) | (F.col("score") <= F.col("most")), F.lit(True)).alias("kept"))

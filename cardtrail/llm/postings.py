@@ -39,11 +39,13 @@ def grouped_positions(term: np.ndarray, doc: np.ndarray, n_terms: int) -> tuple[
     return used, pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
 
 
-def added_up(rows: DataFrame, weigh: Callable[[], Callable[[pa.RecordBatch], np.ndarray]]) -> DataFrame:
+def added_up(rows: DataFrame, weigh: Callable[[], Callable[[pa.RecordBatch], np.ndarray]], kind: str = "<f4") -> DataFrame:
     """``chunk, docs, sums`` for rows of ``chunk, docs`` and what ``weigh`` reads.
 
     A column ``times`` says in one byte how often each position counts.
 
+    Sums are sent on as numbers of ``kind``; ``<u4`` keeps whole ones exact.
+
     ``weigh()`` is called once for each task and returns a function that gives
     the weight of each row of a batch.
     """
@@ -55,7 +57,7 @@ def added_up(rows: DataFrame, weigh: Callable[[], Callable[[pa.RecordBatch], np.
             chunk, doc = np.divmod(total.index.to_numpy(), 1 << 16)
             cuts = np.flatnonzero(np.diff(chunk)) + 1
             starts = np.concatenate([[0], cuts]).astype(int)
-            docs, sums = doc.astype("<u2"), total.to_numpy().astype("<f4")
+            docs, sums = doc.astype("<u2"), total.to_numpy().astype(kind)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([names[k] for k in chunk[starts]], pa.int64()), pa.array([x.tobytes() for x in np.split(docs, cuts)], pa.binary()),
                  pa.array([x.tobytes() for x in np.split(sums, cuts)], pa.binary())], names=["chunk", "docs", "sums"])
@@ -90,24 +92,28 @@ def added_up(rows: DataFrame, weigh: Callable[[], Callable[[pa.RecordBatch], np.
     return rows.mapInArrow(run, "chunk long, docs binary, sums binary")
 
 
-def by_document(sums: DataFrame, heads: DataFrame) -> DataFrame:
-    """``doc_id, n, base, total`` for every document of ``heads``.
+def by_document(sums: DataFrame, heads: DataFrame, kind: str = "<f4") -> DataFrame:
+    """``doc_id, n, base, total, label`` for every document of ``heads``; ``kind`` is that of the ``sums``.
 
     ``heads`` has ``chunk, docs``: for each document of the chunk its id (and
     whether it has one), ``n`` and ``base``, as written by :func:`head`; the
-    total is ``base`` and the document's ``sums`` together.
+    total is ``base`` and the document's ``sums`` together. An array ``labels`` in
+    ``heads`` gives each document its ``label``, which is null without it.
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         is_head = rows["sums"].isna()
         ids, there, n, base = np.frombuffer(rows.loc[is_head, "docs"].iloc[0], dtype="<f8").reshape(4, -1)
         total = base.copy()
         for docs, sums in zip(rows.loc[~is_head, "docs"], rows.loc[~is_head, "sums"]):
-            total[np.frombuffer(docs, dtype="<u2")] += np.frombuffer(sums, dtype="<f4")
+            total[np.frombuffer(docs, dtype="<u2")] += np.frombuffer(sums, dtype=kind)
+        labels = rows.loc[is_head, "labels"].iloc[0]
         return pd.DataFrame({"doc_id": pd.array(np.ascontiguousarray(ids).view("<i8"), dtype="Int64").copy(),
-                             "n": n.astype(np.int64), "base": base, "total": total}).assign(
+                             "n": n.astype(np.int64), "base": base, "total": total,
+                             "label": [None] * len(ids) if labels is None else list(labels)}).assign(
             doc_id=lambda f: f["doc_id"].mask(there == 0))
-    both = sums.unionByName(heads.select("chunk", "docs", F.lit(None).cast("binary").alias("sums")))
-    return both.groupBy("chunk").applyInPandas(run, "doc_id long, n long, base double, total double")
+    labels = F.col("labels") if "labels" in heads.columns else F.lit(None).cast("array<string>").alias("labels")
+    both = sums.unionByName(heads.select("chunk", "docs", labels), allowMissingColumns=True)
+    return both.groupBy("chunk").applyInPandas(run, "doc_id long, n long, base double, total double, label string")
 
 
 def head(ids: pa.Array, n: np.ndarray, base: np.ndarray) -> bytes:

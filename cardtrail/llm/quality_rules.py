@@ -19,7 +19,7 @@ from cardtrail.llm.shared import spaced
 from cardtrail.sources.tables import read_table
 
 WINDOW = 5  # words in a window that counts as repeated
-SAMPLE_ROWS = 2_000  # documents on which rules are timed; changes speed only
+SAMPLE_ROWS = 2_000  # documents or so on which rules are timed; changes speed only
 
 # A text is rejected where an expression over its text or counts is true.
 RULES: dict[str, str] = {
@@ -76,7 +76,7 @@ def order_rules(docs: DataFrame, rules: dict[str, str] | None = None) -> list[st
     Only the order, and so the speed, depends on the sample and the clock.
     """
     rules = RULES if rules is None else rules
-    sample = text_counts(docs.sample(0.2, seed=1).limit(SAMPLE_ROWS)).cache()
+    sample = text_counts(docs.sample(min(1.0, SAMPLE_ROWS / max(1, docs.count())), seed=1)).cache()
 
     def timed(rule: Column) -> tuple[int, float]:
         began = time.perf_counter()

@@ -179,7 +179,7 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     # Terms of very many documents are dealt out by chunk as well.
     spread = F.when(F.length("docs") > 2000, F.col("chunk")).otherwise(F.lit(0))
     terms = rows.filter("term is not null").repartition(F.col("term"), spread)
-    totals = by_document(added_up(terms, weigh), rows.filter("term is null"))
+    totals = by_document(added_up(terms, weigh, "<u4"), rows.filter("term is null"), "<u4")
     return totals.select("doc_id", F.col("n").alias("n_bytes"), F.col("total").cast("long").alias("n_tokens"))
 
 

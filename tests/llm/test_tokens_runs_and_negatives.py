@@ -155,3 +155,40 @@ for job in {FIRST_JOBS!r}:
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=400)
     assert done.returncode == 0, done.stderr[-3000:]
+
+
+def test_classifier_gives_one_row_for_each_row(spark):
+    """Also without an id, for repeated rows, and when two texts share an id."""
+    from cardtrail.llm import perplexity
+    rows = [(i, f"some plain words about nothing in particular {i}", "en") for i in range(60)]
+    odd = [rows[0], (None, "no id", "de"), (None, None, None), (7, "another text with the same id", "de")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    got = perplexity.classify(docs, docs.filter("doc_id < 50").select("doc_id")).collect()
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0, r["n"]) for r in got) == sorted(
+        (i is None, i or 0, max(0, len(t or "") - perplexity.ORDER + 1)) for i, t, _ in rows + odd)
+
+
+RULE_EXAMPLES = {  # texts made up for the test, each for one rule
+    "symbols for words": " ".join(f"word{chr(97 + k)} #" for k in range(20)),
+    "words too short or too long": " ".join(f"{'x' * 30}{k}" for k in range(20)),
+    "repeated lines": "\n".join(["one line of words", "another line here", "some third line too"] * 2 + [f"own line {w} ends" for w in ("alpha", "beta", "gamma")]),
+    "mostly capitals": "THESE LOUD WORDS STAND HERE WITHOUT ANY REASON EXCEPT TESTING RULES",
+    "exclamation marks": "buy this now! it is great! you will love it! do it today! really! go on then!",
+    "few letters": " ".join(f"{k}{k}{k}{k}{k}{k}" for k in range(10, 40)),
+    "words said twice": "very very good good texts texts never never say say words words twice twice",
+    "unfinished lines": "\n".join(f"line {w} goes on..." for w in ("alpha", "beta", "gamma", "delta", "epsilon", "zeta", "eta", "theta")) + "\n",
+}
+
+
+def test_each_rule_rejects_its_kind_of_text(spark):
+    from cardtrail.llm import quality_rules
+    plain = "This is an ordinary sentence with enough different words to pass every single rule."
+    assert set(RULE_EXAMPLES) == set(quality_rules.RULES)
+    docs = spark.createDataFrame([(0, plain), *((k + 1, t) for k, t in enumerate(RULE_EXAMPLES.values()))], "doc_id long, text string")
+    counted = quality_rules.text_counts(docs)
+    fired = counted.select("doc_id", "base_failed", *(F.expr(rule).alias(name) for name, rule in quality_rules.RULES.items())).collect()
+    for r in fired:
+        names = [n for n in quality_rules.RULES if r[n]]
+        assert (not names) if r["doc_id"] == 0 else list(RULE_EXAMPLES)[r["doc_id"] - 1] in names, (r, names)
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.quality_cascade(docs).collect()}
+    assert kept == {i: i == 0 for i in range(len(RULE_EXAMPLES) + 1)}
