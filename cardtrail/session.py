@@ -21,7 +21,7 @@ DEFAULT_CONF = {
 }
 
 
-FILE_ROWS = 2_000  # of tables that are computed on many times, so that few rows still keep all cores busy
+FILE_ROWS = 10_000  # of tables that are computed on many times, so that few rows still spread over tasks
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
