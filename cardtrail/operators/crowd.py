@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtrail.functions.timefmt import clock_label, plus_minutes
+from cardtrail.operators.deviations import expected_at
 
 BEFORE, AT, AFTER = 0, 1, 2  # order of what has the same time: a window's start, swipes, a window's end
 
@@ -79,3 +80,27 @@ def crowd_difference(steps: DataFrame, arrivals: DataFrame, clean: DataFrame,
     return (moves.join(sides, "card_id")
             .select("card_id", "from_poi", "dest", clock_label("arrived").alias("time"),
                     (F.col("at_expected") - F.col("at_dest")).cast("long").alias("difference")))
+
+
+def crowd_effect(seq: DataFrame, clean: DataFrame, route: list[str], minutes: int = 30) -> DataFrame:
+    """How often cards leave ``route``, by the number of people at the POI it calls for.
+
+    A card decides at each stop up to the one where it leaves the route. ``people``
+    counts the swipes of other cards at the ``expected`` POI around the card's first
+    arrival at the POI it chose. Returns ``expected, people, decisions, deviations,
+    share``. Only the first stops of a card, as many as the route has, are ordered.
+    """
+    leaves = F.col("poi") != F.col("expected")
+    before = Window.partitionBy("card_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    # All earlier stops of a decision are decisions too, so the first arrival is among them.
+    decisions = (seq.where(F.col("pos") < len(route)).select("card_id", "pos", "datetime", "poi", expected_at(route, F.col("pos")).alias("expected"))
+                 .withColumn("left", F.count(F.when(leaves, 1)).over(before)).where(F.col("left") == 0)
+                 .select("card_id", F.min("datetime").over(Window.partitionBy("card_id", "poi")).alias("probe_time"),
+                         F.col("expected").alias("poi"), leaves.cast("long").alias("leaves"), F.lit(minutes).alias("radius_minutes")))
+    near = F.col("datetime").between(plus_minutes("probe_time", F.lit(-minutes)), plus_minutes("probe_time", F.lit(minutes)))
+    own = (decisions.select("card_id", "poi", "probe_time").join(clean.select("card_id", "poi", "datetime"), ["card_id", "poi"]).where(near)
+           .groupBy("card_id", "poi").agg(F.count(F.lit(1)).alias("own")))
+    return (crowd_in_window(decisions, clean).join(own, ["card_id", "poi"], "left")
+            .groupBy(F.col("poi").alias("expected"), (F.col("people") - F.coalesce("own", F.lit(0))).alias("people"))
+            .agg(F.count(F.lit(1)).alias("decisions"), F.sum("leaves").alias("deviations"))
+            .withColumn("share", F.col("deviations") / F.col("decisions")))

@@ -14,7 +14,7 @@ from cardtrail.session import reliable_checkpoint, scratch_path
 from cardtrail.sources import exports
 from cardtrail.sources.results import EDGE_SCHEMA, result_csv_scan, result_csv_sink
 from cardtrail.sources.store import SwipeStore
-from cardtrail.sources.swipes import clean_swipes
+from cardtrail.sources.swipes import clean_swipes, swipe_versions
 from cardtrail.sources.tables import read_table
 
 
@@ -69,6 +69,16 @@ def swipe_table_load(spark, data_dir, store_path: str | None = None):
     return store.table()
 
 
+def swipe_store_history(spark, data_dir):
+    """Every version of each stored swipe, with the loads between which it was valid."""
+    return swipe_versions(read_table(spark, data_dir, "swipes"))
+
+
+def poi_name_repair(spark, data_dir):
+    """The right name for every spelling of a POI in the raw exports."""
+    return exports.right_names(read_table(spark, data_dir, "swipe_exports"))
+
+
 def result_files_readback(spark, data_dir, output_dir: str | None = None):
     """Write transition counts as headerless CSV, then read the whole folder back."""
     clean = clean_swipes(read_table(spark, data_dir, "swipes"))

@@ -35,3 +35,17 @@ ok AS (SELECT file_name, card_id, make_timestamp(y, m, d, hh, mi, ss) AS datetim
   WHERE dok AND tok AND NOT regexp_full_match(card_id, '\s*') AND NOT regexp_full_match(poi, '\s*'))
 SELECT card_id, datetime, poi FROM ok
 QUALIFY row_number() OVER (PARTITION BY card_id, datetime ORDER BY file_name DESC, poi DESC) = 1"""
+
+POI_NAME_REPAIR_SQL = r"""WITH spelt AS (
+  SELECT poi, regexp_replace(poi, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS bare, count(*) AS lines FROM swipe_exports
+  WHERE NOT starts_with(file_name, 'processed') GROUP BY 1, 2 HAVING bare <> ''),
+named AS (SELECT lower(bare) AS same, bare, sum(lines) AS n FROM spelt GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY lower(bare) ORDER BY sum(lines) DESC, bare) = 1)
+SELECT poi, named.bare AS name, lines FROM spelt JOIN named ON same = lower(spelt.bare)"""
+
+SWIPE_STORE_HISTORY_SQL = """WITH held AS (
+  SELECT card_id, datetime, loaded_at, max(poi) AS poi FROM swipes
+  WHERE card_id IS NOT NULL AND datetime IS NOT NULL AND poi IS NOT NULL GROUP BY 1, 2, 3),
+versions AS (SELECT * FROM held QUALIFY poi IS DISTINCT FROM lag(poi) OVER (PARTITION BY card_id, datetime ORDER BY loaded_at))
+SELECT card_id, datetime, poi, loaded_at AS valid_from,
+  lead(loaded_at) OVER (PARTITION BY card_id, datetime ORDER BY loaded_at) AS valid_to FROM versions"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtrail.functions.matching import json_literal, matching_distance, nearest_centroid
+from cardtrail.functions.matching import centroids_literal, json_literal, matching_distance, nearest_centroid
 from cardtrail.operators import kmodes as km
 from cardtrail.plans.ensemble import EnsembleKModes, EnsembleKModesModel, shard_rows
 from cardtrail.plans.kmodes import KModes, KModesModel, cao_seeds, fit_models, huang_seeds, random_seeds
@@ -236,3 +236,20 @@ def ensemble_kmodes(spark, data_dir, model_path: str | None = None):
     _ensemble().fit(rows).save(spark, path)
     model = EnsembleKModesModel.load(spark, path)
     return model.transform(rows).select("row_id", "cluster", "cost")
+
+
+def profile_completion(spark, data_dir, model_path: str | None = None):
+    """Fill unanswered questions with the answers of the nearest of three typical profiles.
+
+    The ensemble is fitted on complete profiles, kept at ``model_path`` (or a new
+    scratch path) and read back. An unanswered question differs from every answer.
+    """
+    rows = load_rows(spark, data_dir)
+    is_open = F.exists("features", lambda x: x.isNull())
+    path = model_path or scratch_path(spark, "profile-model")
+    _ensemble().fit(rows.where(~is_open)).save(spark, path)
+    model = EnsembleKModesModel.load(spark, path)
+    mode = F.get(centroids_literal(model.centroids, model.element_type), F.col("cluster"))
+    return model.transform(rows.where(is_open)).select(
+        "row_id", F.col("cluster").cast("int").alias("cluster"), F.col("cost").cast("int").alias("cost"), mode.alias("mode"),
+        F.zip_with("features", mode, lambda given, typical: F.coalesce(given, typical)).alias("completed"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.matching import json_literal
 from cardtrail.operators import deviations as dev
-from cardtrail.operators import flags, forecast, patterns
+from cardtrail.operators import archetypes, crowd, flags, forecast, patterns, prediction
 from cardtrail.operators import paths as path_ops
 from cardtrail.operators import usage as usage_ops
+from cardtrail.operators.passes import uncovered_swipes
 from cardtrail.operators.sequence import sequence_from_swipes
 from cardtrail.plans.best_route import greedy_route, route_pois
 from cardtrail.plans.kmodes import KModes, KModesModel
@@ -63,6 +64,29 @@ def poi_demand_forecast(spark, data_dir):
     return forecast.daily_forecast(clean, HISTORY_START, SEASON_START, SEASON_END)
 
 
+def pass_validity_audit(spark, data_dir):
+    """Swipes that no valid pass covers, with the reason."""
+    return uncovered_swipes(clean_swipes(read_table(spark, data_dir, "swipes")), read_table(spark, data_dir, "passes"))
+
+
+def crowd_effect_on_deviation(spark, data_dir):
+    """How often visitors leave the best route, by how many people are at the POI it calls for."""
+    seq = reliable_checkpoint(sequence_from_swipes(read_table(spark, data_dir, "swipes")), "sequence")
+    clean = seq.select("card_id", "datetime", "poi")
+    return crowd.crowd_effect(seq, clean, route_pois(greedy_route(clean, seq)))
+
+
+def next_poi_prediction(spark, data_dir):
+    """Where each visitor of the season should go next, learnt from the years before it, and where they went."""
+    return prediction.next_poi(reliable_checkpoint(sequence_from_swipes(read_table(spark, data_dir, "swipes")), "sequence"), SEASON_START)
+
+
+def itinerary_archetypes(spark, data_dir):
+    """Ten typical itineraries, and for each card the one its path resembles most."""
+    clean = clean_swipes(read_table(spark, data_dir, "swipes"))
+    return archetypes.itinerary_archetypes(reliable_checkpoint(path_ops.card_paths(clean), "paths"))
+
+
 def new_card_cluster_labels(spark, data_dir, model_path: str | None = None):
     """Label new visitors' cards with POI clusters fitted on, and saved from, earlier visitors.
 

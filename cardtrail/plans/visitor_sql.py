@@ -27,3 +27,21 @@ rules AS (
   FROM (SELECT pois, cards, unnest(pois) AS c FROM sets, (SELECT cards AS total FROM n) WHERE len(pois) > 1 AND 100 * cards >= total) t)""",
   body="""SELECT antecedent, consequent, r.cards, r.cards / a.cards AS confidence, r.cards / a.cards / (c.cards / n.cards) AS lift
 FROM rules r JOIN sets a ON a.pois = r.antecedent JOIN sets c ON c.pois = [r.consequent], n""", recursive=True)
+
+PASS_VALIDITY_AUDIT_SQL = with_ctes(*BASE, body="""SELECT * FROM (
+  SELECT c.card_id, datetime, poi, CASE WHEN p.card_id IS NULL THEN 'no_pass'
+    WHEN datetime < activation THEN 'not_active'
+    WHEN datetime >= activation + to_days(CASE duration WHEN '24h' THEN 2 WHEN '48h' THEN 3 WHEN '72h' THEN 4 END) THEN 'expired' END AS reason
+  FROM clean c LEFT JOIN passes p USING (card_id)) t WHERE reason IS NOT NULL""")
+
+CROWD_EFFECT_ON_DEVIATION_SQL = with_ctes(*DEV, """firsts AS (SELECT card_id, poi, min(datetime) AS arrived FROM clean GROUP BY 1, 2),
+decisions AS (
+  SELECT s.card_id, r.stops[s.pos + 1] AS expected, f.arrived, s.poi <> r.stops[s.pos + 1] AS leaves
+  FROM seq s JOIN dev d USING (card_id) JOIN firsts f ON f.card_id = s.card_id AND f.poi = s.poi, r
+  WHERE s.pos < r.p AND (d.i IS NULL OR s.pos <= d.i)),
+crowds AS (
+  SELECT d.card_id, d.expected, d.leaves, count(c.card_id) AS people
+  FROM decisions d LEFT JOIN clean c ON c.poi = d.expected AND c.card_id <> d.card_id
+    AND c.datetime BETWEEN d.arrived - INTERVAL 30 MINUTE AND d.arrived + INTERVAL 30 MINUTE
+  GROUP BY 1, 2, 3)""", body="""SELECT expected, people, count(*) AS decisions, count(*) FILTER (leaves) AS deviations,
+  count(*) FILTER (leaves) / count(*) AS share FROM crowds GROUP BY 1, 2""", recursive=True)

@@ -160,3 +160,19 @@ def processed_csv_sink(records: DataFrame, path: str, lines_per_part: int = 1_00
 
 def quarantine_sink(failures: DataFrame, path: str) -> None:
     failures.write.mode("errorifexists").parquet(path)
+
+
+def right_names(lines: DataFrame) -> DataFrame:
+    """``poi, name, lines``: the right name for every spelling of a POI in raw export lines.
+
+    Spellings that differ only in case and in white space at their ends name the same
+    POI. Its right name is the one that most of its lines have, without that white
+    space; the smallest on ties. Lines of processed files and lines without a POI
+    are left out. Lines are counted by spelling before anything else.
+    """
+    bare = F.regexp_replace("poi", r"(?U)^\s+|\s+\z", "")
+    spelt = (lines.where(~F.col("file_name").startswith("processed") & (bare != "")).groupBy("poi").agg(F.count(F.lit(1)).alias("lines"))
+             .withColumn("bare", bare).withColumn("same", F.lower("bare")))
+    names = (spelt.groupBy("same", "bare").agg(F.sum("lines").alias("n"))
+             .groupBy("same").agg(F.min(F.struct(-F.col("n"), "bare"))["bare"].alias("name")))
+    return spelt.join(names, "same").select("poi", "name", "lines")

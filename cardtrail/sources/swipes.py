@@ -27,6 +27,23 @@ def clean_swipes(swipes: DataFrame, batch_col: str = "loaded_at") -> DataFrame:
             .groupBy("card_id", "datetime").agg(F.max_by("poi", F.struct(batch_col, "poi")).alias("poi")))
 
 
+def swipe_versions(swipes: DataFrame) -> DataFrame:
+    """Every POI the store held for a key, with the loads between which it did.
+
+    Returns ``card_id, datetime, poi, valid_from, valid_to``; ``valid_to`` is null
+    for the current version. Within a load the greatest POI wins; a load that
+    repeats the stored POI, or lacks the key, starts no version. The rows of a key
+    meet in one shuffle, without their copies.
+    """
+    rows = swipes.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull() & F.col("poi").isNotNull())
+    loaded = rows.groupBy("card_id", "datetime").agg(F.sort_array(F.collect_set(F.struct("loaded_at", "poi"))).alias("rows"))
+    last_of_load = lambda row, i: F.coalesce(F.get("rows", i + 1)["loaded_at"] != row["loaded_at"], F.lit(True))
+    changed = lambda row, i: F.coalesce(F.get("held", i - 1)["poi"] != row["poi"], F.lit(True))
+    version = lambda row, i: F.struct(row["poi"].alias("poi"), row["loaded_at"].alias("valid_from"), F.get("versions", i + 1)["loaded_at"].alias("valid_to"))
+    return (loaded.withColumn("held", F.filter("rows", last_of_load)).withColumn("versions", F.filter("held", changed))
+            .select("card_id", "datetime", F.inline(F.transform("versions", version))))
+
+
 def clean_keys(swipes: DataFrame) -> DataFrame:
     """The distinct ``(card_id, datetime)`` keys of the clean swipes.
 

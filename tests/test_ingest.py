@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardtrail.sources import exports
 from cardtrail.sources.results import EDGE_SCHEMA, result_csv_scan, result_csv_sink
 from cardtrail.sources.store import SwipeStore
+from cardtrail.sources.swipes import swipe_versions
 
 # Made-up export lines: valid dates with one- and two-digit fields, the 68/69
 # century pivot, an impossible date and an impossible time.
@@ -139,3 +140,21 @@ def test_two_streams_share_a_store(spark, tmp_path):
         if k == 1:
             store.compact()
     assert {r["card_id"] for r in store.table().collect()} == {"C0", "C1", "C2"}
+
+
+def test_versions_by_hand(spark):
+    # Made-up loads of one key: a, a again, then b and c at once, then a; the rows without a POI count for nothing.
+    loads = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "c"), (4, "a"), (5, None)]
+    rows = spark.createDataFrame([("k", f"2020-01-0{n}", p) for n, p in loads], "card_id string, day string, poi string").select(
+        "card_id", F.lit("2019-05-05 10:00:00").cast("timestamp_ntz").alias("datetime"), "poi", F.col("day").cast("timestamp_ntz").alias("loaded_at"))
+    got = [(r["poi"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in swipe_versions(rows).orderBy("valid_from").collect()]
+    assert got == [("a", 1, 3), ("c", 3, 4), ("a", 4, None)]
+
+
+def test_right_names_by_hand(spark):
+    # Made-up spellings; the no-break space counts as white space.
+    spellings = ["Arena"] * 2 + [" Arena", "ARENA", "ARENA\u00a0", "ARENA\t", "Arèna", "duomo", "Duomo", " ", None]
+    lines = spark.createDataFrame([("e.csv", s) for s in spellings] + [("processed_e.csv", "Arena")] * 5, "file_name string, poi string")
+    got = {r["poi"]: (r["name"], r["lines"]) for r in exports.right_names(lines).collect()}
+    assert got == {"Arena": ("ARENA", 2), " Arena": ("ARENA", 1), "ARENA": ("ARENA", 1), "ARENA\u00a0": ("ARENA", 1), "ARENA\t": ("ARENA", 1),
+                   "Arèna": ("Arèna", 1), "duomo": ("Duomo", 1), "Duomo": ("Duomo", 1)}

@@ -5,9 +5,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardtrail.operators import forecast, patterns
-from cardtrail.plans import swipe_sql, visitor_jobs
+from cardtrail.operators import archetypes, forecast, patterns, prediction
+from cardtrail.operators.sequence import sequence_swipes
+from cardtrail.plans import kmodes_jobs, swipe_sql, visitor_jobs
+from cardtrail.plans.kmodes import KModes
+from cardtrail.sources.tables import read_table
 from tests.compare import duck
 
 
@@ -76,3 +80,78 @@ def test_new_cards_get_the_nearest_saved_mode(spark, sf001, tmp_path):
     for r in rows:
         assert set(r["mode_pois"]) == modes[r["cluster"]] and r["mode_pois"] == sorted(r["mode_pois"])
         assert r["cost"] == len(modes[r["cluster"]] ^ new[r["card_id"]]) == min(len(m ^ new[r["card_id"]]) for m in modes.values())
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        left, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            left, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, left + (x != y))
+    return row[-1]
+
+
+def test_archetypes_are_walked_paths_and_sum_up_better_than_the_most_common(spark, sf001):
+    sql = swipe_sql.with_ctes(*swipe_sql.BASE, body="SELECT card_id, list(poi ORDER BY datetime) FROM clean GROUP BY 1")
+    paths = {card: tuple(p) for card, p in duck(sf001).execute(sql).fetchall()}
+    rows = visitor_jobs.itinerary_archetypes(spark, sf001).collect()
+    chosen = {tuple(r["itinerary"]) for r in rows}
+    assert len(rows) == len(paths) and len(chosen) <= 10 and chosen <= set(paths.values())
+    for r in rows[::10]:
+        assert r["distance"] == _edits(paths[r["card_id"]], r["itinerary"]) == min(_edits(paths[r["card_id"]], c) for c in chosen)
+    walked = Counter(paths.values())
+    common = sorted(walked, key=lambda p: (-walked[p], [x.encode() for x in p]))[:10]
+    plain = sum(n * min(_edits(p, c) for c in common) for p, n in walked.items())
+    assert sum(r["distance"] for r in rows) <= 0.95 * plain
+
+
+def test_few_paths_are_all_archetypes(spark):
+    # Made-up cards: 4 different paths.
+    rows = [(str(k), list(p)) for k, p in enumerate(["ab", "ab", "ba", "c", "abc"])]
+    found = archetypes.itinerary_archetypes(spark.createDataFrame(rows, "card_id string, pois array<string>")).collect()
+    assert {r["card_id"]: (r["itinerary"], r["distance"]) for r in found} == {c: (p, 0) for c, p in rows}
+    assert archetypes.itinerary_archetypes(spark.createDataFrame([], "card_id string, pois array<string>")).count() == 0
+
+
+def test_predictions_beat_the_most_common_successor(spark, sf001):
+    rows = visitor_jobs.next_poi_prediction(spark, sf001).collect()
+    sql = swipe_sql.with_ctes(*swipe_sql.SEQ, body="SELECT card_id, datetime, poi, next_poi, next_time < '2022-01-01', datetime >= '2022-01-01' FROM seq")
+    seq = duck(sf001).execute(sql).fetchall()
+    moves = Counter((poi, after) for _, _, poi, after, learnt, _ in seq if learnt)
+    usual = {}
+    for (poi, after), n in sorted(moves.items(), key=lambda m: (-m[1], m[0][1].encode())):
+        usual.setdefault(poi, after)
+    asked = {(card, at): (poi, after) for card, at, poi, after, _, later in seq if later}
+    assert {(r["card_id"], r["datetime"]): (r["poi"], r["actual"]) for r in rows} == asked and len(rows) == len(asked)
+    plain = sum(after is not None and usual.get(poi) == after for poi, after in asked.values())
+    assert sum(r["predicted"] == r["actual"] for r in rows) >= 0.98 * plain
+    assert all(r["predicted"] for r in rows)
+
+
+def test_predictions_follow_the_way_taken_and_ignore_the_season(spark):
+    # Made-up visits: after b, those who came from a go to c, all others to d. x is new in the season.
+    past = [(f"{w}{k}", w) for k in range(40) for w in ("abc", "ebd", "fbd")]
+    clean = lambda cards: spark.createDataFrame(
+        [(card, f"{year}-05-01 1{i}:00:00", poi) for year, some in cards for card, way in some for i, poi in enumerate(way)],
+        "card_id string, t string, poi string").select("card_id", F.col("t").cast("timestamp_ntz").alias("datetime"), "poi")
+    season = [("new", "abx"), ("other", "eb")]
+    got = lambda *more: {(r["card_id"], r["poi"]): r["predicted"] for r in prediction.next_poi(
+        sequence_swipes(clean([("2021", past), ("2022", season), *more])), "2022-01-01").collect() if r["card_id"] in ("new", "other")}
+    assert got() == {("new", "a"): "b", ("new", "b"): "c", ("new", "x"): "b", ("other", "e"): "b", ("other", "b"): "d"}
+    assert got(("2023", [(f"later{k}", "abd") for k in range(200)])) == got()
+    assert [r["predicted"] for r in prediction.next_poi(sequence_swipes(clean([("2022", season[:1])])), "2022-01-01").collect()] == [None] * 3
+
+
+def test_open_profiles_get_the_answers_of_the_nearest_kept_mode(spark, sf001, tmp_path):
+    rows = kmodes_jobs.profile_completion(spark, sf001, f"{tmp_path}/model").collect()
+    profiles = dict(duck(sf001).execute("SELECT row_id, features FROM category_rows").fetchall())
+    modes = {r["cluster"]: r["mode"] for r in rows}
+    assert {r["row_id"] for r in rows} == {k for k, f in profiles.items() if None in f}
+    differ = lambda a, b: sum(x != y for x, y in zip(a, b))
+    for r in rows:
+        given = profiles[r["row_id"]]
+        assert r["mode"] == modes[r["cluster"]] and (r["cost"], r["cluster"]) == min((differ(given, m), c) for c, m in modes.items())
+        assert r["completed"] == [m if g is None else g for g, m in zip(given, r["mode"])]
+    complete = read_table(spark, sf001, "category_rows").where(~F.exists("features", lambda x: x.isNull()))
+    fitted = KModes(k=3, init="cao", max_iter=10).fit(complete).centroids
+    assert sum(r["cost"] for r in rows) <= 1.10 * sum(min(differ(profiles[r["row_id"]], m) for m in fitted) for r in rows)
