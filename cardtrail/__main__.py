@@ -51,18 +51,19 @@ def main(argv=None) -> int:
         parser.error("unknown job or missing data folder; see 'list'")
     from pyspark.sql import SparkSession
 
-    from cardtrail.session import DEFAULT_CONF
+    from cardtrail.session import DEFAULT_CONF, intermediate_tables_removed
     builder = SparkSession.builder.appName(f"cardtrail-{args.job}")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    result = table[args.job](spark, args.data_dir)
-    if args.out:
-        result.write.mode("errorifexists").format(args.format).option("header", True).save(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    with intermediate_tables_removed(spark):
+        result = table[args.job](spark, args.data_dir)
+        if args.out:
+            result.write.mode("errorifexists").format(args.format).option("header", True).save(args.out)
+        else:
+            result.show(args.show, truncate=False)
     return 0
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,8 @@ DEFAULT_CONF = {
 }
 
 
+_made: ContextVar[list[str] | None] = ContextVar("intermediate_tables", default=None)
+
 FILE_ROWS = 10_000  # of tables that are computed on many times, so that few rows still spread over tasks
 
 
@@ -67,6 +72,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/cardtrail-{name}-{uuid.uuid4().hex}"
 
 
+def intermediate_path(spark: SparkSession, name: str) -> str:
+    """A scratch path for a table that is of no use once the job's result is written."""
+    path = scratch_path(spark, name)
+    if _made.get() is not None:
+        _made.get().append(path)
+    return path
+
+
+@contextmanager
+def intermediate_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate tables that jobs wrote in it.
+
+    Results are computed lazily from these tables, so write or show them inside the
+    block. Models, stores and result files stay, also those in scratch folders, as
+    do tables written by other threads, such as those of streams.
+    """
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        made = _made.get()
+        _made.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def reliable_checkpoint(df, name: str = "checkpoint", spread: bool = False):
     """Cut lineage by writing ``df`` as a parquet table in the shared checkpoint folder.
 
@@ -78,7 +110,7 @@ def reliable_checkpoint(df, name: str = "checkpoint", spread: bool = False):
     task slots there are at that time.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = intermediate_path(spark, name)
     df.write.option("maxRecordsPerFile", FILE_ROWS if spread else 0).parquet(path)
     return spark.read.parquet(path)
 

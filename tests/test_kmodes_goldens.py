@@ -120,6 +120,35 @@ def test_explicit_sets_and_single_pass_match_plain_python(spark, category):
         assert one[0]["moves"] == sum(1 for a, b in zip(lab0, lab1) if a != b)
 
 
+def test_labels_are_the_nearest_centroids_of_the_fit(spark, category):
+    data_dir, _ = category
+    fit = kmodes_jobs.kmodes_fit(spark, data_dir).orderBy("cluster").collect()
+    cents = [list(r["centroid"]) for r in fit]
+    labels = {r["row_id"]: r["cluster"] for r in kmodes_jobs.kmodes_fit_labels(spark, data_dir).collect()}
+    near = {r["row_id"]: ref.nearest(r["features"], cents) for r in kmodes_jobs.load_rows(spark, data_dir).collect()}
+    assert labels == {k: c for k, (_, c) in near.items()} and fit[0]["cost"] == sum(d for d, _ in near.values())
+
+
+def test_only_clusters_without_rows_are_seeded_again(spark, tmp_path):
+    # Made-up vectors: nothing is nearest to the second seed of set 1.
+    spark.createDataFrame([(i, list(v)) for i, v in enumerate(["aa", "aa", "ab", "cc"])], "row_id long, features array<string>").write.parquet(f"{tmp_path}/category_rows.parquet")
+    seeds = [(1, 0, "aa"), (1, 1, "xy"), (1, 2, "cc"), (2, 0, "ab"), (2, 1, "cc")]
+    spark.createDataFrame([(m, c, list(v)) for m, c, v in seeds], "mode_set long, cluster int, centroid array<string>").write.parquet(f"{tmp_path}/start_modes.parquet")
+    got = {(r["mode_set"], r["cluster"]): ("".join(r["centroid"]), r["reseeded"]) for r in kmodes_jobs.empty_cluster_repair(spark, str(tmp_path)).collect()}
+    assert got.pop((1, 1)) in {("aa", True), ("ab", True)}
+    assert got == {(m, c): (v, False) for m, c, v in seeds if (m, c) != (1, 1)}
+
+
+def test_shard_modes_and_their_merge(spark, category):
+    data_dir, _ = category
+    modes = kmodes_jobs.shard_kmodes(spark, data_dir).collect()
+    assert sorted((r["shard"], r["cluster"]) for r in modes) == [(s, c) for s in range(32) for c in range(3)]
+    merged = kmodes_jobs.shard_mode_merge(spark, data_dir).orderBy("cluster").collect()
+    cents = [list(r["centroid"]) for r in merged]
+    cost = sum(ref.nearest(r["centroid"], cents)[0] for r in modes)
+    assert {(r["merge_cost"], r["avg_cost"]) for r in merged} == {(cost, cost / 96)}
+
+
 def test_restarts_and_ensemble_are_near_the_deterministic_fit(spark, category):
     data_dir, rows = category
     _, cost3, _ = ref.fit(rows, ref.cao(rows, 3), 100)
