@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cardtrail.session import scratch_path, ship_package
+from cardtrail.session import intermediate_path, ship_package
 
 # Words are maximal runs of characters other than the six ASCII white-space characters.
 OTHER_BREAKS = "\t\n\x0b\x0c\r"
@@ -18,7 +18,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     ship_package(spark)
-    path = scratch_path(spark, name)
+    path = intermediate_path(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
