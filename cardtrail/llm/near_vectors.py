@@ -2,7 +2,9 @@
 
 Vectors are sorted by one random projection and cut into blocks of equal size.
 Similar vectors lie close on every projection, so only blocks within a window of
-each other are compared. Two vectors collide on a projection when one lies in a
+each other are compared. Blocks grow with the table, so that no vector is sent to
+many more tasks in a large table than in a small one; inside a task, runs of the
+blocks are held against the same window. Two vectors collide on a projection when one lies in a
 window around the other; pairs with enough collisions are verified by their
 cosine. How many collisions are enough follows from the wanted recall at the
 similarity bound.
@@ -28,8 +30,9 @@ from cardtrail.sources.tables import read_table
 
 PROJECTIONS = 16
 RECALL = 0.9999  # of pairs exactly at the bound; closer pairs are found more surely
-BLOCK = 2048  # vectors in a block
-ROWS = 256  # vectors compared with a whole block at once
+BLOCKS = 16  # that a table is cut into, within the sizes below
+LEAST, MOST = 2048, 131_072  # vectors in a block; two blocks fit into a task's memory
+ROWS, COLUMNS = 256, 2048  # vectors compared at once
 
 
 def projections(size: int, count: int, seed: int = 42) -> np.ndarray:
@@ -46,17 +49,24 @@ def collision_rule(size: int, cosine: float) -> tuple[float, int, float]:
     return 2 * spread, max(k for k in range(PROJECTIONS + 1) if chance(k) >= RECALL), 4.5 * spread
 
 
-def similar(a: np.ndarray, b: np.ndarray, directions: np.ndarray, cosine: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For runs of rows of ``a``: the first row, and which rows of ``b`` are similar to which of the run."""
-    width, enough, _ = collision_rule(a.shape[1], cosine)
+def similar(a: np.ndarray, b: np.ndarray, directions: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in ``a`` and in ``b`` of similar vectors, run by run."""
+    width, enough, reach = collision_rule(a.shape[1], cosine)
     pa_, pb = (a @ directions).astype(np.float32), (b @ directions).astype(np.float32)
+    rows, columns = np.argsort(pa_[:, 0], kind="stable"), np.argsort(pb[:, 0], kind="stable")
+    runs = [columns[first:first + COLUMNS] for first in range(0, len(b), COLUMNS)]
     for start in range(0, len(a), ROWS):
-        hits = np.zeros((min(ROWS, len(a) - start), len(b)), dtype=np.uint8)
-        for k in range(PROJECTIONS):
-            hits += np.abs(pa_[start:start + ROWS, k, None] - pb[None, :, k]) <= np.float32(width)
-        passed = hits >= enough
-        if passed.any():
-            yield start, passed & (a[start:start + ROWS] @ b.T >= cosine)
+        x = rows[start:start + ROWS]
+        for y in runs:
+            if pb[y[0], 0] - pa_[x[-1], 0] > reach or pa_[x[0], 0] - pb[y[-1], 0] > reach:
+                continue
+            hits = np.zeros((len(x), len(y)), dtype=np.uint8)
+            for k in range(PROJECTIONS):
+                hits += np.abs(pa_[x, k, None] - pb[None, y, k]) <= np.float32(width)
+            passed = hits >= enough
+            if passed.any():
+                i, j = np.nonzero(passed & (a[x] @ b[y].T >= cosine))
+                yield x[i], y[j]
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -73,44 +83,51 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     size = size["n"]
     directions = projections(size, PROJECTIONS)
     reach = collision_rule(size, cosine)[2]
+    number = vectors.schema["embedding"].dataType.elementType.simpleString()  # vectors travel as they are stored
+    stored = np.dtype(np.float32 if number == "float" else np.float64)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = batch["vec_id"].to_numpy(), batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.float64)
-            norm = np.linalg.norm(rows, axis=1)
+            ids, rows = batch["vec_id"].to_numpy(), batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+            norm = np.linalg.norm(rows.astype(np.float64), axis=1)
             good = np.isfinite(norm) & (norm > 0)
-            unit = rows[good] / norm[good, None]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[good]), pa.array([x.tobytes() for x in unit], pa.binary()), pa.array(unit @ directions[:, 0])],
-                                             names=["vec_id", "unit", "at"])
+            unit = rows[good].astype(np.float64) / norm[good, None]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[good]), pa.array([x.tobytes() for x in rows[good].astype(stored)], pa.binary()), pa.array(unit @ directions[:, 0])],
+                                             names=["vec_id", "vector", "at"])
 
     whole = vectors.filter((F.size("embedding") == size) & F.col("vec_id").isNotNull() & ~F.exists("embedding", lambda x: x.isNull()))
-    placed = saved(ranked(whole.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(project, "vec_id long, unit binary, at double"),
-                          ["at", "vec_id"]).withColumn("block", F.floor(F.col("rank") / BLOCK)), "vectors")
-    ends = placed.groupBy("block").agg(F.min("at").alias("low"), F.max("at").alias("high")).orderBy("block").toPandas()  # a row for each BLOCK vectors
+    placed = saved(ranked(whole.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>" if number == "float" else "array<double>")).mapInArrow(project, "vec_id long, vector binary, at double"),
+                          ["at", "vec_id"]), "vectors")
+    block = min(MOST, max(LEAST, -(-placed.count() // BLOCKS)))
+    placed = placed.withColumn("block", F.floor(F.col("rank") / block))
+    ends = placed.groupBy("block").agg(F.min("at").alias("low"), F.max("at").alias("high")).orderBy("block").toPandas()  # a row for each block
     last = np.searchsorted(ends["low"].to_numpy(), ends["high"].to_numpy() + reach, side="right") - 1
     first = np.searchsorted(ends["high"].to_numpy(), ends["low"].to_numpy() - reach, side="left")
     spans = placed.sparkSession.createDataFrame(pd.DataFrame({"block": ends["block"], "first": first, "last": last}), "block long, first long, last long")
     # Each block meets itself and the blocks in reach after it.
     spread = placed.join(F.broadcast(spans), "block")
-    one = spread.withColumn("other", F.explode(F.sequence("block", "last"))).select(F.col("block").alias("a"), F.col("other").alias("b"), F.lit(0).alias("side"), "vec_id", "unit")
+    one = spread.withColumn("other", F.explode(F.sequence("block", "last"))).select(F.col("block").alias("a"), F.col("other").alias("b"), F.lit(0).alias("side"), "vec_id", "vector")
     two = spread.filter("first < block").withColumn("other", F.explode(F.sequence(F.col("first"), F.col("block") - 1))).select(
-        F.col("other").alias("a"), F.col("block").alias("b"), F.lit(1).alias("side"), "vec_id", "unit")
+        F.col("other").alias("a"), F.col("block").alias("b"), F.lit(1).alias("side"), "vec_id", "vector")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, unit = rows["vec_id"].to_numpy(), np.frombuffer(b"".join(rows["unit"]), dtype=np.float64).reshape(-1, size)
+        ids, unit = rows["vec_id"].to_numpy(), np.frombuffer(b"".join(rows["vector"]), dtype=stored).reshape(-1, size).astype(np.float64)
+        unit /= np.linalg.norm(unit, axis=1)[:, None]
         left = np.flatnonzero(rows["side"] == 0)
         right = left if rows["a"].iloc[0] == rows["b"].iloc[0] else np.flatnonzero(rows["side"] == 1)
-        links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for start, near in similar(unit[left], unit[right], directions, cosine):
-            run = left[start:start + ROWS]
-            if right is left:
-                near[np.arange(len(run)), start + np.arange(len(run))] = False
-            links[run] += near.sum(axis=1)
+        links, every = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+        found, held = [(every, every)], 0  # links not yet joined into components
+        for x, y in similar(unit[left], unit[right], directions, cosine):
+            x, y = left[x], right[y]
+            x, y = x[x != y], y[x != y]
+            links += np.bincount(x, minlength=len(ids))
             if right is not left:
-                links[right] += near.sum(axis=0)
-            x, y = np.nonzero(near)
-            if len(x):
-                root = labels(len(ids), np.concatenate([np.arange(len(ids)), run[x]]), np.concatenate([root, right[y]]))
+                links += np.bincount(y, minlength=len(ids))
+            found.append((x, y))
+            held += len(x)
+            if held > max(len(ids), COLUMNS * ROWS):
+                found, held = [(every, labels(len(ids), *map(np.concatenate, zip(*found))))], 0
+        root = labels(len(ids), *map(np.concatenate, zip(*found)))
         keep = links > 0
         return pd.DataFrame({"vec_id": ids[keep], "links": links[keep], "to": ids[root[keep]]})
 

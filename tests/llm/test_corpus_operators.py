@@ -80,6 +80,25 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(got[i] == (0, i) for i in range(300, 305))
 
 
+def test_vectors_are_sent_to_few_tasks_and_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAST", 16)
+    monkeypatch.setattr(near_vectors, "ROWS", 8)
+    monkeypatch.setattr(near_vectors, "COLUMNS", 16)
+    sent = {}
+    keep = near_vectors.saved
+    monkeypatch.setattr(near_vectors, "saved", lambda df, name: sent.setdefault(name, keep(df, name)))
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((1500, 8)).astype(np.float32)
+    x[1400:] = x[:100] + rng.standard_normal((100, 8)) * 0.05
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors.near_vectors(table).collect()}
+    unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1)[:, None]
+    want = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert [got[i] for i in range(1500)] == want.tolist()
+    # A vector leaves at most one row for each block it met; blocks do not multiply with the table.
+    assert sent["links"].groupBy("vec_id").count().agg({"count": "max"}).first()[0] <= near_vectors.BLOCKS + 1
+
+
 def test_packing_keeps_every_token(docs, rows):
     from tokenizers import Tokenizer
     file = tokenizer("word_bpe_49k.json")
