@@ -1,6 +1,7 @@
 """What visitors share, forecasts and saved clusters, against plain Python on small and stored rows."""
 
 import math
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -105,6 +106,13 @@ def test_archetypes_are_walked_paths_and_sum_up_better_than_the_most_common(spar
     assert sum(r["distance"] for r in rows) <= 0.95 * plain
 
 
+def test_a_path_is_not_held_stop_by_stop_against_a_much_longer_one(spark):
+    # Made-up paths of a service card: comparing all their stops would take minutes.
+    start = time.monotonic()
+    near = spark.createDataFrame([("ab" * 100_000,)], "path string").select(archetypes._nearest("path", ["a", "b" * 400_000]).alias("near")).first()["near"]
+    assert (near["d"], near["i"]) == (199_999, 0) and time.monotonic() - start < 60
+
+
 def test_few_paths_are_all_archetypes(spark):
     # Made-up cards: 4 different paths.
     rows = [(str(k), list(p)) for k, p in enumerate(["ab", "ab", "ba", "c", "abc"])]
