@@ -19,19 +19,22 @@ Joining the two gives the exact position and neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _days(swipes: DataFrame, batch_col: str) -> DataFrame:
+def settled(rows: str) -> Column:
+    """Of the sorted loaded rows of each moment the last: the latest load, then the greatest POI."""
+    return F.filter(rows, lambda row, i: F.coalesce(F.get(rows, i + 1)["datetime"] != row["datetime"], F.lit(True)))
+
+
+def day_stops(swipes: DataFrame, batch_col: str = "loaded_at") -> DataFrame:
     """``card_id, day, stops``: the clean swipes of each card-day as ``(datetime, batch, poi)``, in time order."""
     rows = swipes.where(F.col("card_id").isNotNull() & F.col("datetime").isNotNull() & F.col("poi").isNotNull())
     loaded = rows.groupBy("card_id", F.to_date("datetime").alias("day")).agg(
         F.sort_array(F.collect_set(F.struct("datetime", F.col(batch_col).alias("batch"), "poi"))).alias("rows"))
-    # Of the rows of one moment the last wins: the latest load, then the greatest POI.
-    last = lambda row, i: F.coalesce(F.get("rows", i + 1)["datetime"] != row["datetime"], F.lit(True))
     # The join below implies the filter for one of its sides; stated here, both share one shuffle.
-    return loaded.where(F.col("day").isNotNull()).select("card_id", "day", F.filter("rows", last).alias("stops"))
+    return loaded.where(F.col("day").isNotNull()).select("card_id", "day", settled("rows").alias("stops"))
 
 
 def sequence_from_swipes(swipes: DataFrame, batch_col: str = "loaded_at") -> DataFrame:
@@ -40,7 +43,7 @@ def sequence_from_swipes(swipes: DataFrame, batch_col: str = "loaded_at") -> Dat
     ``pos`` is the 0-based index in the card's time-ordered path; ``prev_poi``
     is null at the first stop, ``next_poi`` and ``next_time`` at the last.
     """
-    days = _days(swipes, batch_col)
+    days = day_stops(swipes, batch_col)
     by_day = Window.partitionBy("card_id").orderBy("day")
     borders = (days.select("card_id", "day", F.size("stops").alias("n"), F.get("stops", F.lit(0)).alias("first"), F.element_at("stops", -1)["poi"].alias("last"))
                .select("card_id", "day", F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),

@@ -8,7 +8,7 @@ projection, so there is no join between swipes and routes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtrail.functions.matching import json_literal
@@ -60,8 +60,38 @@ def conformance_summary(index: DataFrame) -> DataFrame:
     return index.groupBy("route_id", "deviation_index").agg(F.count(F.lit(1)).alias("cards"))
 
 
+def day_deviation_records(days: DataFrame, tours: dict[int, list[str]]) -> DataFrame:
+    """What :func:`tour_deviation_records` returns, from card-days (``card_id, day, stops``).
+
+    A card leaves an itinerary at the latest one stop after its end, so only as many
+    stops of a day are passed on. They are compared inside the day's row.
+    """
+    most = max(map(len, tours.values())) + 1
+    earlier = Window.partitionBy("card_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    heads = (days.select("card_id", "day", F.size("stops").alias("n"), F.slice("stops", 1, most).alias("stops"))
+             .withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where(F.col("offset") < most))
+
+    def first_off(tour: Column) -> Column:
+        stop = lambda s, i: F.struct((F.col("offset") + i).alias("pos"), s["datetime"].alias("datetime"), s["poi"].alias("poi"),
+                                     F.coalesce(F.get(tour["stops"], (F.col("offset") + i).cast("int")), F.lit(END)).alias("expected"))
+        return F.get(F.filter(F.transform("stops", stop), lambda s: s["poi"] != s["expected"]), F.lit(0))
+
+    off = F.transform(tours_literal(tours), lambda t: F.struct(t["route_id"].alias("route_id"), first_off(t).alias("d")))
+    return (heads.select("card_id", F.inline(off)).where(F.col("d").isNotNull())
+            .groupBy("card_id", "route_id").agg(F.min("d").alias("d"))
+            .select("route_id", "card_id", hour_floor(F.col("d.datetime")).alias("deviation_timeslot"),
+                    F.col("d.expected").alias("deviation_original"), F.col("d.poi").alias("deviation_poi")))
+
+
 def tour_deviation_records(seq: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per itinerary and deviating card: hour slot, expected stop, POI visited instead."""
+    """Per itinerary and deviating card: hour slot, expected stop, POI visited instead.
+
+    ``seq`` holds sequenced swipes, or card-days with their ``stops``.
+    """
+    if "stops" in seq.columns:
+        tours = collect_tours(routes)
+        if tours:
+            return day_deviation_records(seq, tours)
     t = _against_tours(seq, routes)
     if t is None:
         return _empty(seq, "route_id long, card_id string, deviation_timeslot timestamp_ntz, "

@@ -17,7 +17,7 @@ from cardtrail.operators import deviations as dev
 from cardtrail.operators import graph as graph_ops
 from cardtrail.operators import paths as path_ops
 from cardtrail.operators import usage as usage_ops
-from cardtrail.operators.sequence import sequence_from_swipes
+from cardtrail.operators.sequence import day_stops, sequence_from_swipes
 from cardtrail.plans.best_route import greedy_route, route_frame, route_inputs, route_pois
 from cardtrail.session import reliable_checkpoint, scratch_path
 from cardtrail.sources.swipes import clean_keys, clean_swipes
@@ -284,10 +284,10 @@ def tour_conformance_summary(spark, data_dir):
 
 def tour_deviation_deltas(spark, data_dir):
     from cardtrail.operators.tours import tour_deviation_records
-    clean, seq = _seq(spark, data_dir)
-    records = tour_deviation_records(seq, read_table(spark, data_dir, "tour_routes"))
+    days = day_stops(read_table(spark, data_dir, "swipes"))  # one shuffle of the rows serves both sides
+    records = tour_deviation_records(days, read_table(spark, data_dir, "tour_routes"))
     counts = dev.deviation_counts(records, ["route_id"] + dev.DEVIATION_KEYS)
-    return dev.deviation_delta(counts, dev.hourly_occupancy(clean))
+    return dev.deviation_delta(counts, dev.hourly_occupancy(days.select(F.inline("stops"))))
 
 
 # ---- graph view -------------------------------------------------------------

@@ -4,10 +4,13 @@ pushed-down filters and pruned columns at the scan."""
 import os
 
 import pytest
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from cardtrail.operators.paths import complete_graph, path_edges
-from cardtrail.operators.sequence import sequence_from_swipes
+from cardtrail.operators.sequence import day_stops, sequence_from_swipes
+from cardtrail.operators.tours import tour_deviation_records
 from cardtrail.plans import kmodes_jobs, swipe_jobs
 from cardtrail.plans.best_route import greedy_route
 from cardtrail.sources.swipes import clean_swipes
@@ -79,3 +82,14 @@ def test_poi_pairs_are_made_in_several_tasks(spark):
 
 def test_frequencies_are_looked_up_without_a_shuffle_of_values(spark, data_dir):
     assert "BroadcastHashJoin" in plan(kmodes_jobs.cao_densities(spark, data_dir))
+
+
+def test_deviations_from_card_days_equal_those_from_single_swipes(spark):
+    # Made-up swipes: cards leave the itineraries within a day, on a later day, after the end, or never.
+    paths = {"a": ["xy", "z"], "b": ["x", "yq"], "c": ["xyz", "x"], "d": ["x"], "e": ["q" * 9, "xyz"], "f": ["x", "y", "", "z", "z"]}
+    rows = [(card, datetime(2020, 5, 1 + day, 9, k), poi, datetime(2021, 1, 1)) for card, days in paths.items()
+            for day, stops in enumerate(days) for k, poi in enumerate(stops)]
+    swipes = spark.createDataFrame(rows, "card_id string, datetime timestamp_ntz, poi string, loaded_at timestamp_ntz")
+    routes = spark.createDataFrame([(1, k, p) for k, p in enumerate("xyz")] + [(2, 0, "x")], "route_id long, step int, poi string")
+    single = tour_deviation_records(sequence_from_swipes(swipes), routes).collect()
+    assert sorted(tour_deviation_records(day_stops(swipes), routes).collect()) == sorted(single) and len(single) == 9
