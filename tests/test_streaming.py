@@ -18,6 +18,7 @@ from cardtrail.operators.tours import collect_tours, tour_deviation_records
 from cardtrail.operators.usage import usage_histogram
 from cardtrail.sources.store import SwipeStore
 from cardtrail.sources.swipes import clean_swipes
+from cardtrail.streaming import views
 from cardtrail.streaming.source import swipe_stream
 from cardtrail.streaming.views import SwipeViews, upsert_stream
 
@@ -106,3 +107,26 @@ def test_upsert_stream_restarts(spark, pieces):
         _add(spark, landing, p)
     upsert_stream(store, stream(), f"{base}/checkpoint").awaitTermination()
     assert rows(store.table()) == rows(clean_swipes(swipes))
+
+
+@pytest.fixture(scope="module")
+def rewritten(spark, pieces):
+    """Views after five micro-batches, the state being written whole at every second one."""
+    data_dir, swipes, parts = pieces
+    landing = _stage(spark, parts, 5)
+    views_ = SwipeViews(spark, tempfile.mkdtemp(prefix="views-"))
+    stream = lambda: swipe_stream(spark, landing, swipes.schema, max_files_per_trigger=1)
+    tours = spark.read.parquet(f"{data_dir}/tour_routes.parquet").where(F.col("route_id") == ROUTE_ID)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(views, "WHOLE", 2)
+        views_.start_card_days(stream()).awaitTermination()
+        views_.start_cross_days().awaitTermination()
+        views_.start_deviations(stream(), collect_tours(tours)[ROUTE_ID]).awaitTermination()
+    return views_, swipes, tours
+
+
+def test_usage_changes_are_summed_before_they_are_written(rewritten):
+    made, swipes, _ = rewritten
+    assert rows(made.usage_histogram()) == rows(usage_histogram(clean_swipes(swipes)))
+    written = made._changes("card_days").where("kind = 'use'")
+    assert written.count() == written.select("epoch", "n").distinct().count()
