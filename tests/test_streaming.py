@@ -130,3 +130,9 @@ def test_usage_changes_are_summed_before_they_are_written(rewritten):
     assert rows(made.usage_histogram()) == rows(usage_histogram(clean_swipes(swipes)))
     written = made._changes("card_days").where("kind = 'use'")
     assert written.count() == written.select("epoch", "n").distinct().count()
+
+
+def test_deviations_after_the_state_was_written_whole(rewritten):
+    made, swipes, tours = rewritten
+    want = dev.deviation_counts(tour_deviation_records(sequence_from_swipes(swipes), tours).drop("route_id", "card_id"))
+    assert rows(made.deviation_counts()) == rows(want)
