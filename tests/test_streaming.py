@@ -136,3 +136,8 @@ def test_deviations_after_the_state_was_written_whole(rewritten):
     made, swipes, tours = rewritten
     want = dev.deviation_counts(tour_deviation_records(sequence_from_swipes(swipes), tours).drop("route_id", "card_id"))
     assert rows(made.deviation_counts()) == rows(want)
+
+
+def test_occupancy_after_the_state_was_written_whole(rewritten):
+    made, swipes, _ = rewritten
+    assert rows(made.hourly_occupancy()) == rows(dev.hourly_occupancy(clean_swipes(swipes)))
