@@ -141,3 +141,8 @@ def test_deviations_after_the_state_was_written_whole(rewritten):
 def test_occupancy_after_the_state_was_written_whole(rewritten):
     made, swipes, _ = rewritten
     assert rows(made.hourly_occupancy()) == rows(dev.hourly_occupancy(clean_swipes(swipes)))
+
+
+def test_transitions_after_the_state_was_written_whole(rewritten):
+    made, swipes, _ = rewritten
+    assert rows(made.transition_counts()) == rows(edge_counts(sequence_from_swipes(swipes)))
