@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardtrail import session
 from cardtrail.operators.paths import edge_counts
 from cardtrail.operators.sequence import sequence_swipes
 from cardtrail.session import reliable_checkpoint, scratch_path
@@ -50,7 +51,7 @@ def export_to_store(spark, data_dir, output_dir: str | None = None):
     an earlier one. Files that are in the store already are left out.
     """
     out = output_dir or scratch_path(spark, "export-store")
-    checked = reliable_checkpoint(exports.checked_lines(read_table(spark, data_dir, "swipe_exports")), "checked-lines")
+    checked = reliable_checkpoint(exports.checked_lines(read_table(spark, data_dir, "swipe_exports")), "checked-lines", file_rows=session.LOADED_ROWS)
     (checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
     place = F.row_number().over(Window.orderBy("file_name"))  # one row for each file

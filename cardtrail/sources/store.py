@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtrail import session
 from cardtrail.sources.swipes import clean_swipes
 
 
@@ -59,7 +60,7 @@ class SwipeStore:
                 .select("card_id", "datetime", "poi", "loaded_at", "batch").distinct())
         # Rebalancing by batch gives each batch few files, while adaptive
         # execution splits a batch too large for one task.
-        (rows.hint("rebalance", "batch").write.mode("overwrite")
+        (rows.hint("rebalance", "batch").write.mode("overwrite").option("maxRecordsPerFile", session.LOADED_ROWS)
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.data_path))
         (self.spark.createDataFrame([(n, None) for n in names], "batch string, superseded_by string")
          .write.mode("append").parquet(self.manifest_path))

@@ -7,6 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cardtrail import session
+from cardtrail.plans import ingest_jobs
 from cardtrail.sources import exports
 from cardtrail.sources.results import EDGE_SCHEMA, result_csv_scan, result_csv_sink
 from cardtrail.sources.store import SwipeStore
@@ -158,3 +160,14 @@ def test_right_names_by_hand(spark):
     got = {r["poi"]: (r["name"], r["lines"]) for r in exports.right_names(lines).collect()}
     assert got == {"Arena": ("ARENA", 2), " Arena": ("ARENA", 1), "ARENA": ("ARENA", 1), "ARENA\u00a0": ("ARENA", 1), "ARENA\t": ("ARENA", 1),
                    "Arèna": ("Arèna", 1), "duomo": ("Duomo", 1), "Duomo": ("Duomo", 1)}
+
+
+def test_stored_swipes_lie_in_files_of_limited_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "LOADED_ROWS", 7)
+    # Made-up export lines.
+    lines = [("a.csv", k, "01-05-20", f"9:{k:02}:00", "poi", "0", f"c{k}", "", "", "", "24h") for k in range(50)]
+    spark.createDataFrame(lines, "file_name string, line_no long, date string, time string, poi string, u1 string, card_id string, "
+                                 "activation string, u2 string, u3 string, duration string").write.parquet(f"{tmp_path}/swipe_exports.parquet")
+    assert ingest_jobs.export_to_store(spark, str(tmp_path), f"{tmp_path}/out").count() == 50
+    files = spark.read.parquet(f"{tmp_path}/out/store/data").groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert files <= 7
