@@ -47,14 +47,18 @@ def _latest(entries: DataFrame, *columns: str) -> DataFrame:
     return entries.groupBy(*KEY).agg(F.max_by(F.struct(*columns), "epoch").alias("s")).select(*KEY, "s.*")
 
 
-def _parts(stops: str) -> Column:
-    """What a card-day adds to the views, as ``(kind, slot, a, b, n)``."""
-    part = lambda kind, slot=None, a=None, b=None, n=None: F.struct(
-        F.lit(kind).alias("kind"), F.lit(slot).cast("timestamp_ntz").alias("slot"), F.lit(a).cast("string").alias("a"),
-        F.lit(b).cast("string").alias("b"), F.lit(n).cast("long").alias("n"))
-    moves = F.slice(F.transform(stops, lambda s, i: part("edge", a=F.get(stops, i - 1)["poi"], b=s["poi"])), F.lit(2), F.size(stops))
-    return F.concat(F.transform(stops, lambda s: part("occ", slot=hour_floor(s["datetime"]), a=s["poi"])),
-                    F.array(part("use", n=F.size(stops))), moves)
+def _parts(sides: DataFrame) -> DataFrame:
+    """What card-days (``stops, delta``) add to the views, as ``kind, slot, a, b, n, delta``: two rows for each stop."""
+    def part(kind: str, **given: Column) -> Column:
+        fields = {"slot": "timestamp_ntz", "a": "string", "b": "string", "n": "long"}
+        return F.struct(F.lit(kind).alias("kind"), *[given.get(c, F.lit(None)).cast(t).alias(c) for c, t in fields.items()])
+
+    size = F.size("stops")
+    before = F.slice(F.concat(F.array(F.lit(None).cast("string")), "stops.poi"), F.lit(1), size)
+    stops = sides.where(F.col("stops").isNotNull()).select("delta", size.alias("n"), F.inline(
+        F.arrays_zip(F.col("stops.datetime").alias("at"), F.col("stops.poi").alias("poi"), before.alias("before"))))
+    day_or_move = F.when(F.col("before").isNull(), part("use", n=F.col("n"))).otherwise(part("edge", a=F.col("before"), b=F.col("poi")))
+    return stops.select("delta", F.inline(F.array(part("occ", slot=hour_floor("at"), a=F.col("poi")), day_or_move)))
 
 
 def _crossings(days: DataFrame, sign: int) -> DataFrame:
@@ -112,8 +116,7 @@ class SwipeViews:
             changed = self._merge_days(batch, "card_days", epoch).where(~F.col("stops").eqNullSafe(F.col("before")))
             sides = changed.select(F.inline(F.array(F.struct(F.col("stops").alias("stops"), F.lit(1).alias("delta")),
                                                     F.struct(F.col("before").alias("stops"), F.lit(-1).alias("delta")))))
-            parts = sides.where(F.col("stops").isNotNull()).select("delta", F.inline(_parts("stops")))
-            self._write_changes(parts, "card_days", epoch)
+            self._write_changes(_parts(sides), "card_days", epoch)
 
         return self._start(stream.select("card_id", "datetime", "poi", "loaded_at"), "card_days", load, **trigger)
 

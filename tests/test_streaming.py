@@ -146,3 +146,11 @@ def test_occupancy_after_the_state_was_written_whole(rewritten):
 def test_transitions_after_the_state_was_written_whole(rewritten):
     made, swipes, _ = rewritten
     assert rows(made.transition_counts()) == rows(edge_counts(sequence_from_swipes(swipes)))
+
+
+def test_a_card_day_adds_two_parts_for_each_stop(spark):
+    day = "array(named_struct('datetime', timestamp_ntz'2020-05-01 09:10:00', 'poi', 'A'), named_struct('datetime', timestamp_ntz'2020-05-01 10:20:00', 'poi', 'B'))"
+    parts = views._parts(spark.sql(f"select {day} as stops, 1 as delta union all select null, -1"))
+    assert sorted(tuple(map(str, r)) for r in parts.select("kind", "slot", "a", "b", "n", "delta").collect()) == [
+        ("edge", "None", "A", "B", "None", "1"), ("occ", "2020-05-01 09:00:00", "A", "None", "None", "1"),
+        ("occ", "2020-05-01 10:00:00", "B", "None", "None", "1"), ("use", "None", "None", "None", "2", "1")]
