@@ -1,5 +1,6 @@
 """Token ids, periodic runs and hard negatives against plain versions, on small rows made up for the tests."""
 
+import json
 import os
 import random
 import re
@@ -7,7 +8,10 @@ import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
+import zstandard
 from pyspark.sql import functions as F
 
 from cardtrail.llm import byte_tokens, hard_negatives, periodic_runs
@@ -39,6 +43,21 @@ def test_ids_equal_the_library_and_decode(spark, ranks, monkeypatch):
     assert sorted(((r["doc_id"], r["ids"], bytes(r["decoded"])) for r in got), key=key) == sorted(want, key=key)
 
 
+def test_ids_return_to_some_documents_at_a_time(monkeypatch):
+    monkeypatch.setattr(byte_tokens, "SLICE", 4)
+    monkeypatch.setattr(byte_tokens, "chunk_name", lambda number: number)
+    texts = ["one two", None, "two three one", "one two three four five six", "six"]
+    docs = pa.RecordBatch.from_pydict({"doc_id": range(5), "text": texts})
+    coded = [r for b in byte_tokens._number_words(byte_tokens.PATTERN, 1)(iter([docs])) for r in b.to_pylist()]
+    words = json.loads(zstandard.decompress(next(r["words"] for r in coded if r["words"])))
+    ids = byte_tokens.packed_lists([np.array([len(w), k], dtype="<u4") for k, w in enumerate(words)])
+    rows = pa.Table.from_pylist([r | {"ids": None if r["bucket"] is None else ids} for r in coded])
+    got = list(byte_tokens._put_back(iter(rows.to_batches())))
+    assert [b["doc_id"].to_pylist() for b in got] == [[0, 1], [2], [3], [4]]
+    split = regex.compile(byte_tokens.PATTERN).findall
+    assert [x for b in got for x in b["ids"].to_pylist()] == [[n for w in split(t or "") for n in (len(w), words.index(w))] for t in texts]
+
+
 def test_long_texts_are_cut_between_words(monkeypatch):
     import regex
     monkeypatch.setattr(byte_tokens, "SLICE", 7)
