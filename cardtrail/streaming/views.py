@@ -122,11 +122,16 @@ class SwipeViews:
 
     def start_cross_days(self, **trigger):
         def load(batch: DataFrame, epoch: int) -> None:
-            new = _latest(batch, "first", "last")
             if not epoch:
+                # One shuffle by card gives the last version of each day and the move to the card's next day.
+                by_day = Window.partitionBy("card_id")
+                newest = F.coalesce(F.lead("day").over(by_day.orderBy("day", "epoch")) != F.col("day"), F.lit(True))
+                new = batch.withColumn("newest", newest).where("newest").select(*KEY, "first", "last", F.lead("first").over(by_day.orderBy("day")).alias("after"))
                 self._write(new, "cross_days", epoch)
-                parts = _crossings(self._read("cross_days", BORDER_STATE).where("epoch = 0"), 1)
+                parts = (self._read("cross_days", BORDER_STATE + ", after string").where("epoch = 0 and after is not null")
+                         .select(F.col("last").alias("a"), F.col("after").alias("b"), F.lit(1).alias("delta")))
             else:
+                new = _latest(batch, "first", "last")
                 held = _held(batch.sparkSession.read.schema(BORDER_STATE).parquet(self._out("cross_days")), epoch)
                 fresh = new.withColumn("epoch", F.lit(epoch).cast("long"))
                 self._write(_latest(held.unionByName(fresh), "first", "last") if epoch % WHOLE == 0 else new, "cross_days", epoch)

@@ -148,6 +148,16 @@ def test_transitions_after_the_state_was_written_whole(rewritten):
     assert rows(made.transition_counts()) == rows(edge_counts(sequence_from_swipes(swipes)))
 
 
+def test_first_micro_batch_keeps_each_day_with_the_next_ones_first_stop(rewritten):
+    """No second shuffle by card is needed to count moves between days."""
+    made, swipes, _ = rewritten
+    day = F.to_date("datetime")
+    want = (sequence_from_swipes(swipes).where(F.col("next_time").isNull() | (F.to_date("next_time") != day))
+            .select("card_id", day.alias("day"), F.col("poi").alias("last"), F.col("next_poi").alias("after")))
+    written = made.spark.read.parquet(f"{made.base}/cross_days/epoch=0").select("card_id", "day", "last", "after")
+    assert sorted(map(str, written.collect())) == sorted(map(str, want.collect()))
+
+
 def test_a_card_day_adds_two_parts_for_each_stop(spark):
     day = "array(named_struct('datetime', timestamp_ntz'2020-05-01 09:10:00', 'poi', 'A'), named_struct('datetime', timestamp_ntz'2020-05-01 10:20:00', 'poi', 'B'))"
     parts = views._parts(spark.sql(f"select {day} as stops, 1 as delta union all select null, -1"))
