@@ -23,37 +23,34 @@ BEFORE, AT, AFTER = 0, 1, 2  # order of what has the same time: a window's start
 
 
 def running_totals(clean: DataFrame, asked: DataFrame) -> DataFrame:
-    """``poi, at, turn, total`` for the distinct rows of ``asked`` (``poi, at, turn``).
+    """The rows of ``asked`` (``poi, at, turn`` and others) with ``total``.
 
     ``total`` counts the swipes at the POI before ``at`` (``turn`` is ``BEFORE``)
     or up to and including it (``AFTER``).
     """
-    swipes = clean.select("poi", F.col("datetime").alias("at"), F.lit(AT).alias("turn"), F.lit(1).alias("n"))
-    moments = (swipes.unionByName(asked.select("poi", "at", "turn", F.lit(0).alias("n")))
-               .groupBy("poi", "at", "turn").agg(F.sum("n").alias("n")).withColumn("day", F.to_date("at")))
+    swipes = clean.groupBy("poi", F.col("datetime").alias("at")).agg(F.count(F.lit(1)).alias("n")).withColumn("turn", F.lit(AT))
+    moments = (swipes.unionByName(asked.withColumn("n", F.lit(0).cast("long")), allowMissingColumns=True)
+               .withColumn("day", F.to_date("at")))
     in_day = F.sum("n").over(Window.partitionBy("poi", "day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0))
     earlier = F.sum("n").over(Window.partitionBy("poi").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
     days = moments.groupBy("poi", "day").agg(F.sum("n").alias("n")).select("poi", "day", F.coalesce(earlier, F.lit(0)).alias("earlier"))
     return (moments.withColumn("in_day", in_day).where(F.col("turn") != AT).join(days, ["poi", "day"])
-            .select("poi", "at", "turn", (F.col("earlier") + F.col("in_day")).alias("total")))
+            .select(*asked.columns, (F.col("earlier") + F.col("in_day")).alias("total")))
 
 
 def crowd_in_window(probes: DataFrame, clean: DataFrame) -> DataFrame:
     """Every probe row with ``people``: swipes at its POI within ``radius_minutes``.
 
     Probe rows with a null POI, time or radius, or at a POI without swipes, get 0.
-    Other probe columns are copied; what several probes ask is counted once.
+    Other probe columns are copied. What several probes ask is counted once, and
+    the totals at both ends of a window come from the same pass over the swipes.
     """
-    ends = probes.select("*", plus_minutes("probe_time", -F.col("radius_minutes")).alias("_start"),
-                         plus_minutes("probe_time", F.col("radius_minutes")).alias("_end"))
-    end = lambda at, turn: F.struct(F.col(at).alias("at"), F.lit(turn).alias("turn"))
-    asked = (ends.where(F.col("poi").isNotNull() & F.col("_start").isNotNull())
-             .select("poi", F.inline(F.array(end("_start", BEFORE), end("_end", AFTER)))))
-    totals = running_totals(clean, asked)
-    side = lambda turn, at, name: totals.where(F.col("turn") == turn).select("poi", F.col("at").alias(at), F.col("total").alias(name))
-    people = F.greatest(F.col("_until") - F.col("_before"), F.lit(0))
-    return (ends.join(side(BEFORE, "_start", "_before"), ["poi", "_start"], "left").join(side(AFTER, "_end", "_until"), ["poi", "_end"], "left")
-            .select(*probes.columns, F.coalesce(people, F.lit(0)).cast("long").alias("people")))
+    window = ["poi", "probe_time", "radius_minutes"]
+    end = lambda sign, turn: F.struct(plus_minutes("probe_time", F.col("radius_minutes") * sign).alias("at"), F.lit(turn).alias("turn"), F.lit(sign).alias("sign"))
+    asked = probes.select(*window).dropna().distinct().select(*window, F.inline(F.array(end(-1, BEFORE), end(1, AFTER))))
+    people = running_totals(clean, asked).groupBy(*window).agg(F.sum(F.col("sign") * F.col("total")).alias("_people"))
+    return (probes.join(people, window, "left")
+            .select(*probes.columns, F.greatest(F.coalesce("_people", F.lit(0)), F.lit(0)).cast("long").alias("people")))
 
 
 def crowd_difference(steps: DataFrame, arrivals: DataFrame, clean: DataFrame,
@@ -66,20 +63,14 @@ def crowd_difference(steps: DataFrame, arrivals: DataFrame, clean: DataFrame,
     the card chose the quieter place.
     """
     arr = arrivals.select("card_id", F.col("poi").alias("dest"), "arrived")
-    moves = steps.join(arr, ["card_id", "dest"])
-    probes = (moves.select("card_id", "arrived", F.lit("x").alias("role"), F.col("expected").alias("poi"))
-              .where(F.col("poi") != "END")
-              .unionByName(moves.select("card_id", "arrived", F.lit("d").alias("role"),
-                                        F.col("dest").alias("poi")))
-              .select("card_id", "role", "poi", F.col("arrived").alias("probe_time"),
-                      F.lit(minutes).cast("int").alias("radius_minutes")))
-    crowds = crowd_in_window(probes, clean)
-    sides = crowds.groupBy("card_id").agg(
-        F.sum(F.when(F.col("role") == "x", F.col("people")).otherwise(0)).alias("at_expected"),
-        F.sum(F.when(F.col("role") == "d", F.col("people")).otherwise(0)).alias("at_dest"))
-    return (moves.join(sides, "card_id")
-            .select("card_id", "from_poi", "dest", clock_label("arrived").alias("time"),
-                    (F.col("at_expected") - F.col("at_dest")).cast("long").alias("difference")))
+    side = lambda poi, part: F.struct(poi.alias("poi"), F.lit(part).alias("part"))
+    expected = F.when(F.col("expected") != "END", F.col("expected"))
+    probes = (steps.join(arr, ["card_id", "dest"])
+              .select("card_id", "from_poi", "dest", F.col("arrived").alias("probe_time"), F.lit(minutes).alias("radius_minutes"),
+                      F.inline(F.array(side(expected, 1), side(F.col("dest"), -1)))))
+    return (crowd_in_window(probes, clean).groupBy("card_id", "from_poi", "dest", "probe_time")
+            .agg(F.sum(F.col("part") * F.col("people")).alias("difference"))
+            .select("card_id", "from_poi", "dest", clock_label("probe_time").alias("time"), "difference"))
 
 
 def crowd_effect(seq: DataFrame, clean: DataFrame, route: list[str], minutes: int = 30) -> DataFrame:

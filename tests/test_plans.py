@@ -38,6 +38,11 @@ def test_crowd_window_is_an_equi_join(spark, data_dir):
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
+def test_both_ends_of_crowd_windows_share_their_running_totals(spark, data_dir):
+    """One window orders each POI's day, one adds up the days before."""
+    assert plan(swipe_jobs.crowd_in_window(spark, data_dir)).count("Window [") == 2
+
+
 def test_scan_prunes_and_pushes(spark, data_dir):
     p = plan(swipe_jobs.swipe_total(spark, data_dir))
     assert "IsNotNull(card_id)" in p and "source_file" not in p.split("ReadSchema")[1].split("\n")[0]
