@@ -238,6 +238,16 @@ def test_repeats_equal_brute_force(docs, rows, hot, monkeypatch):
         assert got[doc_id] == (gone.sum(), spans, hashlib.sha256(bytes(b for b, g in zip(data, gone) if not g)).hexdigest())
 
 
+def test_a_repeated_stretch_is_not_listed_byte_by_byte(spark):
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    again = some(150)
+    docs = spark.createDataFrame([(i, f"{some(200)}{i}{again}{i}{some(200)}") for i in range(2)], "doc long, text string")
+    found = repeats.repeated_places(docs).distinct().collect()
+    assert {d: set().union(*(range(r["place"] >> 8, (r["place"] >> 8) + r["place"] % 256) for r in found if r["doc"] == d)) for d in {r["doc"] for r in found}} == {1: set(range(201, 351))}
+    assert len(found) < 10
+
+
 def test_changed_passages_are_found(spark):
     rng = random.Random(1)
     some = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
