@@ -284,6 +284,16 @@ def test_passages_with_changes_near_their_ends_are_found(spark, changed):
     assert found == {(2 * i + 1, 2 * i) for i in range(100)}
 
 
+def test_one_word_said_over_and_over_is_not_listed_at_every_shift(spark):
+    rng = random.Random(6)
+    some = lambda n: [f"w{rng.randrange(100_000)}" for _ in range(n)]
+    texts = [" ".join(some(30) + ["same"] * 150 + some(30)) for _ in range(2)]
+    found = passages.recurring_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == {(1, 0)}
+    assert set().union(*(range(r["start"], r["start"] + r["length"]) for r in found)) >= set(range(30, 180))
+    assert len(found) < 30
+
+
 OPERATORS = {
     "mix": mixing.mixed_documents,
     "pack": lambda d: packing.packed_documents(d, tokenizer("word_bpe_49k.json")),
