crowd_effect_on_deviation: drop stops after leaving the route before they are shuffled

Symptom: The query wrote 937 MB of shuffle data and read 1,183 MB for 0.04 GB of input.
Evidence: Nearly all swipes were dealt out by card twice to find where cards leave the route, and once more by card and POI to leave out a card's own swipes. Most of these rows come after a card has left the route, or from POIs that the route does not call for yet.
Fix: A stop is kept only if it is a card's first or follows the stop that the route calls for, which each row tells by itself. A card's own swipes are counted before the crowds are looked up, so decisions are joined once less and card ids are not carried on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1347 -> 1101 s, shuffle 9.23 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 1.84 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 5997 -> 4812 s, shuffle 53.60 -> 30.60 GB, spill 0.00 -> 0.00 GB, read 15.60 -> 11.07 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 1227 -> 1046 s, shuffle 8.40 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 1.81 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtrail.functions.timefmt import clock_label, plus_minutes
-from cardtrail.operators.deviations import expected_at
+from cardtrail.operators.deviations import expected_at, route_literal, up_to_leaving
 
 BEFORE, AT, AFTER = 0, 1, 2  # order of what has the same time: a window's start, swipes, a window's end
 
@@ -84,14 +84,18 @@ def crowd_effect(seq: DataFrame, clean: DataFrame, route: list[str], minutes: in
     leaves = F.col("poi") != F.col("expected")
     before = Window.partitionBy("card_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     # All earlier stops of a decision are decisions too, so the first arrival is among them.
-    decisions = (seq.where(F.col("pos") < len(route)).select("card_id", "pos", "datetime", "poi", expected_at(route, F.col("pos")).alias("expected"))
+    decisions = (up_to_leaving(seq.where(F.col("pos") < len(route)), route)
+                 .select("card_id", "pos", "datetime", "poi", expected_at(route, F.col("pos")).alias("expected"))
                  .withColumn("left", F.count(F.when(leaves, 1)).over(before)).where(F.col("left") == 0)
-                 .select("card_id", F.min("datetime").over(Window.partitionBy("card_id", "poi")).alias("probe_time"),
+                 .select("card_id", "pos", F.min("datetime").over(Window.partitionBy("card_id", "poi")).alias("probe_time"),
                          F.col("expected").alias("poi"), leaves.cast("long").alias("leaves"), F.lit(minutes).alias("radius_minutes")))
+    # Before the route calls for a POI, a card that follows it has not been there.
+    stops = (seq.where(F.array_position(route_literal(route), F.col("poi")).between(1, F.col("pos") + 1))
+             .select(F.col("card_id").alias("card"), F.col("poi").alias("place"), "datetime"))
     near = F.col("datetime").between(plus_minutes("probe_time", F.lit(-minutes)), plus_minutes("probe_time", F.lit(minutes)))
-    own = (decisions.select("card_id", "poi", "probe_time").join(clean.select("card_id", "poi", "datetime"), ["card_id", "poi"]).where(near)
-           .groupBy("card_id", "poi").agg(F.count(F.lit(1)).alias("own")))
-    return (crowd_in_window(decisions, clean).join(own, ["card_id", "poi"], "left")
-            .groupBy(F.col("poi").alias("expected"), (F.col("people") - F.coalesce("own", F.lit(0))).alias("people"))
+    asked = (decisions.join(stops, (F.col("card_id") == F.col("card")) & (F.col("poi") == F.col("place")) & near, "left")
+             .groupBy(*decisions.columns).agg(F.count("datetime").alias("own")).drop("card_id", "pos"))
+    return (crowd_in_window(asked, clean)
+            .groupBy(F.col("poi").alias("expected"), (F.col("people") - F.col("own")).alias("people"))
             .agg(F.count(F.lit(1)).alias("decisions"), F.sum("leaves").alias("deviations"))
             .withColumn("share", F.col("deviations") / F.col("decisions")))

@@ -30,6 +30,15 @@ def expected_at(route: list[str], pos: Column) -> Column:
     return F.coalesce(F.get(route_literal(route), pos), F.lit(END))
 
 
+def up_to_leaving(seq: DataFrame, route: list[str]) -> DataFrame:
+    """Every stop of a card up to the one where it leaves ``route``, and some later ones.
+
+    Kept are first stops and stops right after the one the route calls for there, so
+    a card has at most one more of them than the route has. Rows are only filtered.
+    """
+    return seq.where((F.col("pos") == 0) | (F.col("prev_poi") == F.get(route_literal(route), F.col("pos") - 1)))
+
+
 def first_deviation(seq: DataFrame, route: list[str]) -> DataFrame:
     """Per card, the first stop that differs from the route, with its context.
 

@@ -101,6 +101,16 @@ def test_deviation_index(seq):
     assert ends["c1"] == ends["c2"] == ends["c5"] == "END"
 
 
+def test_stops_after_leaving_are_dropped(seq):
+    kept = dev.up_to_leaving(seq, ["A", "C"])
+    assert rows(kept, "card_id", "pos") == [("c1", 0), ("c1", 1), ("c2", 0), ("c2", 1), ("c3", 0), ("c3", 1), ("c4", 0),
+                                            ("c5", 0), ("c5", 1), ("c6", 0), ("c7", 0), ("c7", 1)]
+    for route in (ROUTE, ["A", "B"], ["A", "C"], ["Q"]):
+        few = dev.up_to_leaving(seq, route)
+        assert rows(dev.deviation_steps(few, route), "card_id", "from_poi", "dest", "expected") == rows(
+            dev.deviation_steps(seq, route), "card_id", "from_poi", "dest", "expected")
+
+
 def test_deviation_deltas_and_totals(clean, seq):
     counts = dev.deviation_counts(dev.card_deviations(seq, ROUTE))
     deltas = dev.deviation_delta(counts, dev.hourly_occupancy(clean))

@@ -6,10 +6,11 @@ import random
 import duckdb
 import pytest
 
+from cardtrail.operators import crowd, paths, usage
 from cardtrail.operators import deviations as dev
-from cardtrail.operators import paths, usage
 from cardtrail.operators.sequence import sequence_from_swipes
 from cardtrail.plans import swipe_sql
+from cardtrail.plans.visitor_sql import CROWD_EFFECT_ON_DEVIATION_SQL
 from cardtrail.sources.swipes import clean_keys, clean_swipes
 from tests.compare import duck_rows, spark_rows
 
@@ -53,6 +54,21 @@ def test_skewed_paths_match_sql(skewed):
     assert spark_rows(dev.deviation_index(seq, route)) == duck_rows(con, swipe_sql.ROUTE_DEVIATION_INDEX_SQL)
 
 
+def test_skewed_crowds_at_decisions_match_sql(skewed):
+    df, con = skewed
+    route = [r[1] for r in sorted(con.execute(swipe_sql.BEST_ROUTE_REPORT_SQL).fetchall())]
+    # Made-up cards that follow the route for some stops, swipe again there, and then go back or skip a stop.
+    start, load = dt.datetime(2019, 3, 20, 9), dt.datetime(2020, 1, 1)
+    ways = [route[:k] + route[k - 1:k] * 2 + extra for k in range(1, 6) for extra in ([], route[:1], route[k + 1:k + 3] + route[k:k + 1])]
+    more = [(f"W{c:02d}", start + dt.timedelta(minutes=7 * i + c), poi, "visits_2019.csv", load) for c, way in enumerate(ways) for i, poi in enumerate(way)]
+    both = df.unionByName(df.sparkSession.createDataFrame(more, SCHEMA))
+    other = duckdb.connect()
+    other.register("swipes", both.toPandas())
+    seq = sequence_from_swipes(both)
+    route = [r[1] for r in sorted(other.execute(swipe_sql.BEST_ROUTE_REPORT_SQL).fetchall())]
+    assert spark_rows(crowd.crowd_effect(seq, clean_swipes(both), route)) == duck_rows(other, CROWD_EFFECT_ON_DEVIATION_SQL)
+
+
 def test_skewed_counts_match_sql(skewed):
     df, con = skewed
     assert spark_rows(usage.usage_histogram(clean_keys(df))) == duck_rows(con, swipe_sql.CARD_USAGE_REPORT_SQL)
