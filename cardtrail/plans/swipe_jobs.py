@@ -261,8 +261,9 @@ def crowd_difference_report(spark, data_dir, output_path: str | None = None):
     """Per deviating card, crowd at the skipped POI minus crowd where it went."""
     from cardtrail.sources.results import result_csv_sink
     clean, seq, route = _route_and_seq(spark, data_dir)
+    early = dev.up_to_leaving(seq, route)  # these stops tell where a card leaves the route and when it first came there
     out = reliable_checkpoint(
-        crowd_ops.crowd_difference(dev.deviation_steps(seq, route), dev.first_arrival(clean), clean),
+        crowd_ops.crowd_difference(dev.deviation_steps(early, route), dev.first_arrival(early), clean),
         "crowd-difference")
     result_csv_sink(out.select("from_poi", "dest", "time", "difference"),
                     output_path or scratch_path(spark, "crowd-difference-csv"))

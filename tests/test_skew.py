@@ -9,7 +9,7 @@ import pytest
 from cardtrail.operators import crowd, paths, usage
 from cardtrail.operators import deviations as dev
 from cardtrail.operators.sequence import sequence_from_swipes
-from cardtrail.plans import swipe_sql
+from cardtrail.plans import swipe_jobs, swipe_sql
 from cardtrail.plans.visitor_sql import CROWD_EFFECT_ON_DEVIATION_SQL
 from cardtrail.sources.swipes import clean_keys, clean_swipes
 from tests.compare import duck_rows, spark_rows
@@ -54,19 +54,36 @@ def test_skewed_paths_match_sql(skewed):
     assert spark_rows(dev.deviation_index(seq, route)) == duck_rows(con, swipe_sql.ROUTE_DEVIATION_INDEX_SQL)
 
 
-def test_skewed_crowds_at_decisions_match_sql(skewed):
+@pytest.fixture(scope="module")
+def following(skewed):
+    """The skewed swipes with cards that follow the best route for a while, and that route."""
     df, con = skewed
     route = [r[1] for r in sorted(con.execute(swipe_sql.BEST_ROUTE_REPORT_SQL).fetchall())]
-    # Made-up cards that follow the route for some stops, swipe again there, and then go back or skip a stop.
+    # Made-up cards: after some stops of the route they swipe again at the last, and end there, go back or skip a stop.
     start, load = dt.datetime(2019, 3, 20, 9), dt.datetime(2020, 1, 1)
     ways = [route[:k] + route[k - 1:k] * 2 + extra for k in range(1, 6) for extra in ([], route[:1], route[k + 1:k + 3] + route[k:k + 1])]
+    ways += [route[:k] + extra for k in range(1, 6) for extra in ([], route[:1], route[k + 1:k + 3] + route[k:k + 1])]
     more = [(f"W{c:02d}", start + dt.timedelta(minutes=7 * i + c), poi, "visits_2019.csv", load) for c, way in enumerate(ways) for i, poi in enumerate(way)]
     both = df.unionByName(df.sparkSession.createDataFrame(more, SCHEMA))
-    other = duckdb.connect()
-    other.register("swipes", both.toPandas())
-    seq = sequence_from_swipes(both)
-    route = [r[1] for r in sorted(other.execute(swipe_sql.BEST_ROUTE_REPORT_SQL).fetchall())]
-    assert spark_rows(crowd.crowd_effect(seq, clean_swipes(both), route)) == duck_rows(other, CROWD_EFFECT_ON_DEVIATION_SQL)
+    con = duckdb.connect()
+    con.register("swipes", both.toPandas())
+    return both, con, [r[1] for r in sorted(con.execute(swipe_sql.BEST_ROUTE_REPORT_SQL).fetchall())]
+
+
+def test_skewed_crowds_at_decisions_match_sql(following):
+    df, con, route = following
+    assert spark_rows(crowd.crowd_effect(sequence_from_swipes(df), clean_swipes(df), route)) == duck_rows(con, CROWD_EFFECT_ON_DEVIATION_SQL)
+
+
+def test_skewed_crowd_differences_need_only_arrivals_up_to_leaving(spark, following, tmp_path, monkeypatch):
+    df, con, route = following
+    df.write.parquet(f"{tmp_path}/swipes.parquet")
+    used = []
+    inner = crowd.crowd_difference
+    monkeypatch.setattr(crowd, "crowd_difference", lambda steps, arrivals, clean: used.append(arrivals) or inner(steps, arrivals, clean))
+    assert spark_rows(swipe_jobs.crowd_difference_report(spark, str(tmp_path))) == duck_rows(con, swipe_sql.CROWD_DIFFERENCE_REPORT_SQL)
+    # The service card has been at all 12 POIs.
+    assert used[0].where("card_id = 'HOT'").count() < 12 == dev.first_arrival(clean_swipes(df)).where("card_id = 'HOT'").count()
 
 
 def test_skewed_counts_match_sql(skewed):
