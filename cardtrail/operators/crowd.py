crowd_in_window: clean and count the swipes once for both running totals

Symptom: The query wrote 517 MB of shuffle data and read 520 MB for 0.04 GB of input.
Evidence: The totals within a day and the totals of the days before come from the same counts, but the plan cleaned and counted all swipes twice, with two shuffles of 143 MB and two of 62 MB. A join added the filter "the day is not null" to one side only, so Spark did not see that both sides were equal.
Fix: The filter is stated before the two totals part. It drops no row, as every swipe and every window has a day.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 654 -> 523 s, shuffle 5.09 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.45 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 541 -> 474 MB; at 6 GB of input CPU 3358 -> 2440 s, shuffle 29.81 -> 17.09 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 2.69 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 541 -> 537 MB; with hot keys, at 1 GB of input CPU 721 -> 522 s, shuffle 4.86 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.44 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 541 -> 503 MB.

@@ -30,7 +30,8 @@ def running_totals(clean: DataFrame, asked: DataFrame) -> DataFrame:
     """
     swipes = clean.groupBy("poi", F.col("datetime").alias("at")).agg(F.count(F.lit(1)).alias("n")).withColumn("turn", F.lit(AT))
     moments = (swipes.unionByName(asked.withColumn("n", F.lit(0).cast("long")), allowMissingColumns=True)
-               .withColumn("day", F.to_date("at")))
+               # The join below implies the filter for one of its sides; stated here, both share the shuffle of swipes.
+               .withColumn("day", F.to_date("at")).where(F.col("day").isNotNull()))
     in_day = F.sum("n").over(Window.partitionBy("poi", "day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0))
     earlier = F.sum("n").over(Window.partitionBy("poi").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
     days = moments.groupBy("poi", "day").agg(F.sum("n").alias("n")).select("poi", "day", F.coalesce(earlier, F.lit(0)).alias("earlier"))

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from cardtrail.operators.crowd import crowd_in_window
 from cardtrail.operators.paths import complete_graph, path_edges
 from cardtrail.operators.sequence import day_stops, sequence_from_swipes
 from cardtrail.operators.tours import tour_deviation_records
@@ -43,6 +44,20 @@ def test_both_ends_of_crowd_windows_share_their_running_totals(spark, data_dir):
     assert plan(swipe_jobs.crowd_in_window(spark, data_dir)).count("Window [") == 2
 
 
+def test_crowd_windows_clean_and_count_swipes_once(spark):
+    """The totals of a day and of the days before it come from one shuffle of the swipes, also at POIs of odd names."""
+    at = lambda day, hour: datetime(2020, 5, day, hour)
+    swipes = spark.createDataFrame([("a", at(1, 23), "x", at(9, 0)), ("a", at(1, 23), "x", at(9, 0)), ("b", at(2, 0), "x", at(9, 0)), ("b", at(4, 0), "", at(9, 0)),
+                                    (None, at(2, 0), "x", at(9, 0)), ("c", None, "x", at(9, 0)), ("c", at(2, 0), None, at(9, 0))],
+                                   "card_id string, datetime timestamp_ntz, poi string, loaded_at timestamp_ntz")
+    probes = spark.createDataFrame([(1, "x", at(2, 0), 60), (1, "x", at(2, 0), 60), (2, "x", at(3, 0), 60), (3, "x", at(3, 0), 2000), (4, "", at(4, 0), 0), (5, None, at(2, 0), 60),
+                                    (6, "x", None, 60), (7, "y", at(2, 0), 60)], "probe_id long, poi string, probe_time timestamp_ntz, radius_minutes int")
+    found = crowd_in_window(probes, clean_swipes(swipes))
+    assert sorted((r["probe_id"], r["people"]) for r in found.collect()) == [(1, 2), (1, 2), (2, 0), (3, 2), (4, 1), (5, 0), (6, 0), (7, 0)]
+    p = final_plan(found)
+    assert p.count("partial_max_by") == 1 and p.count("partial_count") == 1 and "ReusedExchange" in p
+
+
 def test_scan_prunes_and_pushes(spark, data_dir):
     p = plan(swipe_jobs.swipe_total(spark, data_dir))
     assert "IsNotNull(card_id)" in p and "source_file" not in p.split("ReadSchema")[1].split("\n")[0]
