@@ -29,4 +29,4 @@ def clock_label(col) -> Column:
 def plus_minutes(col, minutes) -> Column:
     """Wall-clock timestamp shifted by a whole number of minutes (column or int)."""
     m = _c(minutes) if not isinstance(minutes, int) else F.lit(minutes)
-    return _c(col) + F.make_dt_interval(F.lit(0), F.lit(0), m.cast("int"), F.lit(0))
+    return _c(col) + F.expr("INTERVAL '1' MINUTE") * m.cast("int")

@@ -47,9 +47,12 @@ def crowd_in_window(probes: DataFrame, clean: DataFrame) -> DataFrame:
     the totals at both ends of a window come from the same pass over the swipes.
     """
     window = ["poi", "probe_time", "radius_minutes"]
-    end = lambda sign, turn: F.struct(plus_minutes("probe_time", F.col("radius_minutes") * sign).alias("at"), F.lit(turn).alias("turn"), F.lit(sign).alias("sign"))
-    asked = probes.select(*window).dropna().distinct().select(*window, F.inline(F.array(end(-1, BEFORE), end(1, AFTER))))
-    people = running_totals(clean, asked).groupBy(*window).agg(F.sum(F.col("sign") * F.col("total")).alias("_people"))
+    end = lambda turn: F.struct(plus_minutes("probe_time", F.col("radius_minutes") * (turn - AT)).alias("at"), F.lit(turn).alias("turn"))
+    asked = probes.select(*window).dropna().distinct().select("poi", "radius_minutes", F.inline(F.array(end(BEFORE), end(AFTER))))
+    sign = F.col("turn") - AT
+    # An end and the radius give the probe's time back, so it is not shuffled with them.
+    people = (running_totals(clean, asked).withColumn("probe_time", plus_minutes("at", F.col("radius_minutes") * -sign))
+              .groupBy(*window).agg(F.sum(sign * F.col("total")).alias("_people")))
     return (probes.join(people, window, "left")
             .select(*probes.columns, F.greatest(F.coalesce("_people", F.lit(0)), F.lit(0)).cast("long").alias("people")))
 

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from cardtrail.operators.crowd import crowd_in_window
+from cardtrail.operators import crowd
 from cardtrail.operators.paths import complete_graph, path_edges
 from cardtrail.operators.sequence import day_stops, sequence_from_swipes
 from cardtrail.operators.tours import tour_deviation_records
@@ -52,12 +52,26 @@ def test_crowd_windows_clean_and_count_swipes_once(spark):
                                    "card_id string, datetime timestamp_ntz, poi string, loaded_at timestamp_ntz")
     probes = spark.createDataFrame([(1, "x", at(2, 0), 60), (1, "x", at(2, 0), 60), (2, "x", at(3, 0), 60), (3, "x", at(3, 0), 2000), (4, "", at(4, 0), 0), (5, None, at(2, 0), 60),
                                     (6, "x", None, 60), (7, "y", at(2, 0), 60)], "probe_id long, poi string, probe_time timestamp_ntz, radius_minutes int")
-    found = crowd_in_window(probes, clean_swipes(swipes))
+    found = crowd.crowd_in_window(probes, clean_swipes(swipes))
     assert sorted((r["probe_id"], r["people"]) for r in found.collect()) == [(1, 2), (1, 2), (2, 0), (3, 2), (4, 1), (5, 0), (6, 0), (7, 0)]
     p = final_plan(found)
     assert p.count("partial_max_by") == 1 and p.count("partial_count") == 1 and "ReusedExchange" in p
 
 
+def test_ends_of_crowd_windows_are_ordered_without_other_columns(spark, monkeypatch):
+    at = lambda second, micro: datetime(2020, 5, 1, 0, 30, second, micro)
+    swipes = spark.createDataFrame([("a", at(0, 1), "x"), ("b", at(1, 0), "x"), ("c", at(1, 2), "x")], "card_id string, datetime timestamp_ntz, poi string")
+    # Windows that share an end, or reach back over midnight, or end before they start.
+    probes = spark.createDataFrame([(1, "x", at(1, 1), 0), (2, "x", at(1, 0), 0), (3, "x", at(0, 0), 1), (4, "x", datetime(2020, 4, 30, 23, 30, 1), 60), (5, "x", at(0, 0), -1)],
+                                   "probe_id long, poi string, probe_time timestamp_ntz, radius_minutes int")
+    asked = []
+    totals = crowd.running_totals
+    monkeypatch.setattr(crowd, "running_totals", lambda clean, ends: asked.append(ends.columns) or totals(clean, ends))
+    found = crowd.crowd_in_window(probes, swipes).collect()
+    assert {r["probe_id"]: r["people"] for r in found} == {1: 0, 2: 1, 3: 3, 4: 2, 5: 0}
+    assert asked == [["poi", "radius_minutes", "at", "turn"]]
+
+
 def test_scan_prunes_and_pushes(spark, data_dir):
     p = plan(swipe_jobs.swipe_total(spark, data_dir))
     assert "IsNotNull(card_id)" in p and "source_file" not in p.split("ReadSchema")[1].split("\n")[0]
